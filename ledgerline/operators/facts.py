@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.functions.numbers import parse_decimal
@@ -48,14 +48,26 @@ def _session_tz(df: DataFrame) -> str:
     return df.sparkSession.conf.get("spark.sql.session.timeZone") or "UTC"
 
 
-def fact_trades(stg: DataFrame, tz: str = DEFAULT_TZ, loaded_at: dt.datetime | None = None) -> DataFrame:
+def _load_time(df: DataFrame, loaded_at: dt.datetime | Column | None) -> Column:
+    if isinstance(loaded_at, Column):
+        return loaded_at
+    return timestamp_literal(loaded_at or run_time())
+
+
+def batch_time(df: DataFrame) -> Column:
+    """UTC time at which each micro-batch (or batch query) runs, as ``timestamp_ntz``."""
+    return F.convert_timezone(F.lit(_session_tz(df)), F.lit("UTC"), F.localtimestamp())
+
+
+def fact_trades(stg: DataFrame, tz: str = DEFAULT_TZ, loaded_at: dt.datetime | Column | None = None) -> DataFrame:
     """Typed trades from staged trades.
 
     Only a NULL ``trade_id`` drops a row; repeats stay. Unparsable numbers become NULL, value is
     price times quantity with no sign from the side, times are parsed to UTC and also given as
-    wall-clock time in ``tz``. ``loaded_at`` defaults to the time the plan is built.
+    wall-clock time in ``tz``. ``loaded_at`` (a time or a column) defaults to the time the plan
+    is built.
     """
-    loaded = timestamp_literal(loaded_at or run_time())
+    loaded = _load_time(stg, loaded_at)
     session_tz = _session_tz(stg)
     created = to_utc_timestamp_ntz("trade_created_time_raw", stg.schema["trade_created_time_raw"].dataType, session_tz)
     updated = to_utc_timestamp_ntz("trade_updated_time_raw", stg.schema["trade_updated_time_raw"].dataType, session_tz)
@@ -87,13 +99,13 @@ def fact_trades(stg: DataFrame, tz: str = DEFAULT_TZ, loaded_at: dt.datetime | N
     )
 
 
-def fact_p2p(stg: DataFrame, tz: str = DEFAULT_TZ, loaded_at: dt.datetime | None = None) -> DataFrame:
+def fact_p2p(stg: DataFrame, tz: str = DEFAULT_TZ, loaded_at: dt.datetime | Column | None = None) -> DataFrame:
     """Typed transfers from staged transfers.
 
     Only a NULL ``transfer_id`` drops a row. The amount stays in token units. Exactly
     ``SUCCESS`` or ``success`` becomes ``SUCCESS``; every other status is kept as delivered.
     """
-    loaded = timestamp_literal(loaded_at or run_time())
+    loaded = _load_time(stg, loaded_at)
     session_tz = _session_tz(stg)
     created = to_utc_timestamp_ntz(
         "transfer_created_time_raw", stg.schema["transfer_created_time_raw"].dataType, session_tz
