@@ -17,21 +17,18 @@ _TIME_TEXT = r"^([0-9]{4}-[0-9]{2}-[0-9]{2})[ T]([0-9]{2}:[0-9]{2}:[0-9]{2}([.][
 
 
 def _text_to_utc(text: Column) -> Column:
-    matched = text.rlike(_TIME_TEXT)
-    local = F.concat_ws(
-        " ", F.regexp_extract(text, _TIME_TEXT, 1), F.regexp_extract(text, _TIME_TEXT, 2)
-    ).try_cast("timestamp_ntz")
-    offset = F.regexp_extract(text, _TIME_TEXT, 4)
-    sign = F.when(F.substring(offset, 1, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
+    # One anchored pattern check enforces the accepted shapes; Spark's own cast then parses the
+    # local part (an offset is ignored by a cast to timestamp_ntz), and the offset, when the text
+    # ends in one, is read from its last six characters and subtracted.
+    tail = F.substring(text, -6, 6)
+    has_offset = F.substring(tail, 1, 1).isin("+", "-") & (F.substring(tail, 4, 1) == ":")
     offset_seconds = F.when(
-        F.length(offset) == 6,
-        sign
-        * (
-            F.substring(offset, 2, 2).cast("int") * 3600
-            + F.substring(offset, 5, 2).cast("int") * 60
-        ),
+        has_offset,
+        F.when(F.substring(tail, 1, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
+        * (F.substring(tail, 2, 2).cast("int") * 3600 + F.substring(tail, 5, 2).cast("int") * 60),
     ).otherwise(F.lit(0))
-    return F.when(matched, F.timestamp_add("SECOND", -offset_seconds, local))
+    local = text.try_cast("timestamp_ntz")
+    return F.when(text.rlike(_TIME_TEXT), F.timestamp_add("SECOND", -offset_seconds, local))
 
 
 def to_utc_timestamp_ntz(col: Column | str, data_type: T.DataType, session_tz: str = "UTC") -> Column:
