@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions.times import run_time, timestamp_literal
@@ -133,6 +133,20 @@ def funnel_cohorts(first: DataFrame, users: DataFrame, anchor: str = "p2p_then_t
     return _funnel_cohorts(first, users, anchor).drop("first_trade_ts")
 
 
+def _with_first_times(daily: DataFrame) -> DataFrame:
+    """Attach each user's first transfer and first trade to every reduced row of that user.
+
+    A window over the per-day rows of one user (at most a few rows per day) replaces a second
+    aggregation and join, and leaves the rows partitioned by user for the joins that follow.
+    """
+    w = Window.partitionBy("user_id")
+    return daily.select(
+        "*",
+        F.min(F.when(F.col("activity") == "p2p", F.col("first_ts"))).over(w).alias("first_p2p_ts"),
+        F.min(F.when(F.col("activity") == "trade", F.col("first_ts"))).over(w).alias("first_trade_ts"),
+    )
+
+
 def user_retention(
     trades: DataFrame,
     p2p: DataFrame,
@@ -143,22 +157,22 @@ def user_retention(
 ) -> DataFrame:
     """Distinct active users per cohort date, cohort type, region, token category and day offset.
 
-    Events are first reduced to (user, day, category, product) with map-side combining; the
-    reduced rows feed both the first-activity table and the per-user join with cohorts, and Spark
-    reuses that one shuffle for both. Counts are exact unless ``approx_rsd`` asks for
-    HyperLogLog++ estimates with that relative standard deviation.
+    Events are first reduced to (user, day, category, product) with map-side combining. A window
+    over each user's reduced rows gives the first times that define the cohort, so the raw events
+    are scanned once and the join with users reuses the window's partitioning by user. Counts are
+    exact unless ``approx_rsd`` asks for HyperLogLog++ estimates with that relative standard
+    deviation.
     """
     loaded = timestamp_literal(loaded_at or run_time())
     daily = daily_activity(_with_category(user_activity(trades, p2p), tokens), "token_category")
-    cohorts = retention_cohorts(_first_from_daily(daily), users)
-    events = daily.filter(F.col("event_date").isNotNull()).select("user_id", "event_date", "token_category")
-    pairs = cohorts.join(events, on="user_id", how="inner").select(
+    events = _with_first_times(daily).filter(F.col("event_date").isNotNull())
+    pairs = events.join(users.select("user_id", "region"), on="user_id", how="inner").select(
         "user_id",
-        "cohort_date",
-        "cohort_type",
+        _cohort_date("first_activity").alias("cohort_date"),
+        F.when(_p2p_first(), F.lit("p2p_first")).otherwise(F.lit("trade_first")).alias("cohort_type"),
         "region",
         "token_category",
-        F.datediff("event_date", "cohort_date").cast("long").alias("period_offset"),
+        "event_date",
     )
     users_active = (
         F.count_distinct("user_id")
@@ -166,10 +180,26 @@ def user_retention(
         else F.approx_count_distinct("user_id", rsd=approx_rsd)
     )
     return (
-        pairs.filter(F.col("period_offset") >= 0)
+        pairs.select(
+            "user_id",
+            "cohort_date",
+            "cohort_type",
+            "region",
+            "token_category",
+            F.datediff("event_date", "cohort_date").cast("long").alias("period_offset"),
+        )
+        .filter(F.col("period_offset") >= 0)
         .groupBy("cohort_date", "cohort_type", "region", "token_category", "period_offset")
         .agg(users_active.alias("users_active_in_period"))
-        .withColumn("loaded_at", loaded)
+        .select(
+            "cohort_date",
+            "cohort_type",
+            "region",
+            "token_category",
+            "period_offset",
+            "users_active_in_period",
+            loaded.alias("loaded_at"),
+        )
     )
 
 
@@ -189,51 +219,49 @@ def cross_product_funnel(
     date has its first event of that product at or before the window's end, so per-user daily
     first times answer the question exactly without joining raw events. Each cohort row adds 0 or
     1; ``avg_days_to_trade`` averages first-trade date minus cohort date, with no cap.
+
+    Plan: one scan reduced to (user, day, product); a window by user adds the first times; one
+    aggregation per user (on the window's partitioning) yields the flags; then a join with users
+    and the cohort aggregation.
     """
     loaded = timestamp_literal(loaded_at or run_time())
-    daily = daily_activity(user_activity(trades, p2p))
-    first = _first_from_daily(daily)
-    cohorts = _funnel_cohorts(first, users, anchor)
-    starts = first.select("user_id", _cohort_date(anchor).alias("cohort_date")).filter(
-        F.col("cohort_date").isNotNull()
-    )
-    horizon = max(p2p_days, trade_days)
-    cohort_start = F.col("cohort_date").cast("timestamp_ntz")
-    in_window = (
-        starts.join(daily.filter(F.col("event_date").isNotNull()), on="user_id", how="inner")
-        .filter(
-            (F.col("event_date") >= F.col("cohort_date"))
-            & (F.col("event_date") <= F.date_add("cohort_date", horizon))
-        )
-        .groupBy("user_id")
-        .agg(
-            F.max(
-                F.when(
-                    (F.col("activity") == "p2p")
-                    & (F.col("first_ts") <= F.timestamp_add("DAY", F.lit(p2p_days), cohort_start)),
-                    1,
-                ).otherwise(0)
-            ).alias("p2p_hit"),
-            F.max(
-                F.when(
-                    (F.col("activity") == "trade")
-                    & (F.col("first_ts") <= F.timestamp_add("DAY", F.lit(trade_days), cohort_start)),
-                    1,
-                ).otherwise(0)
-            ).alias("trade_hit"),
-        )
+    rows = _with_first_times(daily_activity(user_activity(trades, p2p))).withColumn(
+        "cohort_date", _cohort_date(anchor)
+    )
+    start = F.col("cohort_date").cast("timestamp_ntz")
+    in_range = (
+        F.col("event_date").isNotNull()
+        & (F.col("event_date") >= F.col("cohort_date"))
+        & (F.col("event_date") <= F.date_add("cohort_date", max(p2p_days, trade_days)))
+    )
+
+    def hit(product: str, days: int):
+        cond = in_range & (F.col("activity") == product) & (F.col("first_ts") <= F.timestamp_add("DAY", F.lit(days), start))
+        return F.max(F.when(cond, 1).otherwise(0))
+
+    per_user = rows.groupBy("user_id").agg(
+        F.min("first_p2p_ts").alias("first_p2p_ts"),
+        F.min("first_trade_ts").alias("first_trade_ts"),
+        F.min("cohort_date").alias("cohort_date"),
+        hit("p2p", p2p_days).alias("p2p_hit"),
+        hit("trade", trade_days).alias("trade_hit"),
+    )
+    cohort_type = (
+        F.when(_p2p_first(), F.lit("p2p_first"))
+        .when(F.col("first_trade_ts").isNotNull(), F.lit("trade_first"))
+        .otherwise(F.lit("unknown"))
     )
     days_to_trade = F.when(
         F.col("first_trade_ts").isNotNull() & F.col("cohort_date").isNotNull(),
         F.datediff(F.to_date("first_trade_ts"), F.col("cohort_date")),
     )
     return (
-        cohorts.join(in_window, on="user_id", how="left")
-        .groupBy("cohort_date", "cohort_type", "region")
+        per_user.join(users.select("user_id", "region"), on="user_id", how="inner")
+        .groupBy("cohort_date", cohort_type.alias("cohort_type"), "region")
         .agg(
             F.count_distinct("user_id").alias("cohort_size"),
-            F.sum(F.coalesce(F.col("p2p_hit"), F.lit(0))).cast("long").alias("did_p2p_7d"),
-            F.sum(F.coalesce(F.col("trade_hit"), F.lit(0))).cast("long").alias("did_trade_30d"),
+            F.sum("p2p_hit").cast("long").alias("did_p2p_7d"),
+            F.sum("trade_hit").cast("long").alias("did_trade_30d"),
             F.avg(days_to_trade).alias("avg_days_to_trade"),
         )
         .withColumn("loaded_at_utc", loaded)

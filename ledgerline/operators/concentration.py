@@ -18,14 +18,16 @@ def token_concentration(trades: DataFrame, grain: str = "daily", loaded_at: dt.d
     is its own group. The share is the token's volume over the period's total, NULL when that
     total is zero. Plan: a partial/final aggregation by (period, token), then a window total over
     the aggregated rows only, so raw rows are shuffled once and a dominant token is combined on
-    the map side.
+    the map side. Groups without a time or without any value are dropped after the aggregation,
+    in one predicate that also reads an aggregate, so the time and value parsing of raw text is
+    evaluated once per row rather than again in a pushed-down filter.
     """
     name, period = period_key(grain)
     loaded = timestamp_literal(loaded_at or run_time())
     volumes = (
-        trades.filter(F.col("trade_value_usd").isNotNull() & F.col("event_ts_utc").isNotNull())
-        .groupBy(period.alias(name), F.col("token_id"))
-        .agg(F.sum("trade_value_usd").alias("total_volume_usd"))
+        trades.groupBy(period.alias(name), F.col("token_id"))
+        .agg(F.sum("trade_value_usd").alias("total_volume_usd"), F.count("trade_value_usd").alias("__values"))
+        .filter(F.when(F.col(name).isNotNull(), F.col("__values") > 0).otherwise(F.lit(False)))
     )
     market = F.sum("total_volume_usd").over(Window.partitionBy(name))
     return volumes.select(

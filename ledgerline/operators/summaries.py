@@ -21,11 +21,17 @@ SUMMARY_COLUMNS = [
 
 
 def _summarise(rows: DataFrame, success_status: str) -> DataFrame:
-    return rows.groupBy("user_id", "period_type", "period_id").agg(
-        F.count_distinct("trade_id").alias("total_trades"),
-        F.sum("trade_value_usd").alias("total_value_usd"),
-        F.avg("trade_value_usd").alias("avg_trade_value_usd"),
-        F.count_if(F.col("status") == F.lit(success_status)).alias("successful_trades"),
+    # Rows without an event time form their own groups, dropped after the aggregation by a
+    # predicate that also reads an aggregate; the time parsing is then evaluated once per row.
+    return (
+        rows.groupBy("user_id", "period_type", "period_id", F.col("event_ts_utc").isNotNull().alias("__timed"))
+        .agg(
+            F.count_distinct("trade_id").alias("total_trades"),
+            F.sum("trade_value_usd").alias("total_value_usd"),
+            F.avg("trade_value_usd").alias("avg_trade_value_usd"),
+            F.count_if(F.col("status") == F.lit(success_status)).alias("successful_trades"),
+        )
+        .filter(F.when(F.col("__timed"), F.col("total_trades") > 0).otherwise(F.lit(False)))
     )
 
 
@@ -38,13 +44,14 @@ def user_summary(trades: DataFrame, grain: str = "daily", success_status: str =
     Spark as an aggregation on (user, period, trade) first, so one very active user is spread
     over many tasks.
     """
-    rows = trades.filter(F.col("event_ts_utc").isNotNull()).select(
+    rows = trades.select(
         "user_id",
         F.lit(grain).alias("period_type"),
         period_id(grain).alias("period_id"),
         "trade_id",
         "trade_value_usd",
         "status",
+        "event_ts_utc",
     )
     return _summarise(rows, success_status).select(*SUMMARY_COLUMNS)
 
@@ -58,16 +65,15 @@ def user_summary_all_periods(
     the aggregation, instead of scanning the facts once per grain.
     """
     periods = F.array(*[F.struct(F.lit(g).alias("t"), period_id(g).alias("i")) for g in grains])
-    rows = (
-        trades.filter(F.col("event_ts_utc").isNotNull())
-        .select("user_id", "trade_id", "trade_value_usd", "status", F.explode(periods).alias("p"))
-        .select(
-            "user_id",
-            F.col("p.t").alias("period_type"),
-            F.col("p.i").alias("period_id"),
-            "trade_id",
-            "trade_value_usd",
-            "status",
-        )
+    rows = trades.select(
+        "user_id", "trade_id", "trade_value_usd", "status", "event_ts_utc", F.explode(periods).alias("p")
+    ).select(
+        "user_id",
+        F.col("p.t").alias("period_type"),
+        F.col("p.i").alias("period_id"),
+        "trade_id",
+        "trade_value_usd",
+        "status",
+        "event_ts_utc",
     )
     return _summarise(rows, success_status).select(*SUMMARY_COLUMNS)
