@@ -11,7 +11,7 @@ contain the k-th value:
 3. The remaining few values per group are ranked exactly.
 
 Every pass is a distributed aggregation; only one small row per group (the band) travels
-between passes. Because band choices are verified by exact counts, the result is exact even
+between passes, and the driver only learns whether any band is still too wide. Because band choices are verified by exact counts, the result is exact even
 though the split points are approximate.
 """
 
@@ -20,6 +20,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from fractions import Fraction
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -60,7 +61,6 @@ def discrete_quantile(
     ignored. Agrees with SQL ``percentile_disc(q)``.
     """
     groups = list(groups)
-    shared_folder(values.sparkSession)
     whole = not groups
     if whole:
         values, groups = values.withColumn("__all", F.lit(0)), ["__all"]
@@ -77,7 +77,7 @@ def discrete_quantile(
         F.lit(0).cast("long").alias("below"),
         "s",
     )
-    start = start.withColumn("k", F.greatest(F.col("k"), F.lit(1)))
+    start = start.withColumn("k", F.greatest(F.col("k"), F.lit(1))).cache()
 
     def histogram(rows: DataFrame, splits: DataFrame) -> DataFrame:
         cuts = broadcast_if_small(splits.select(*groups, "s"))
@@ -91,20 +91,30 @@ def discrete_quantile(
         joined = rows.join(band, on=groups, how="inner")
         return joined.filter((F.col("v") >= F.col("lo")) & (F.col("v") <= F.col("hi"))).select(*groups, "v")
 
-    state = _choose_bucket(histogram(vals, start), start, groups).checkpoint()
-    rows = band_rows(vals, state).checkpoint()
+    # The values are read by every pass and the band state is one row per group, so both are
+    # cached; a lost executor recomputes its blocks from the plan.
+    vals = vals.persist(StorageLevel.MEMORY_AND_DISK)
+    state = _choose_bucket(histogram(vals, start), start, groups).cache()
+    cached = [vals, start, state]
+    rows = band_rows(vals, state)
     for _ in range(max_rounds):
         open_groups = state.filter((F.col("inside") > max_exact_rows) & (F.col("lo") < F.col("hi")))
         if open_groups.isEmpty():
             break
+        rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+        cached.append(rows)
         open_rows = band_rows(rows, open_groups)
         cuts = open_rows.groupBy(*groups).agg(
             F.percentile_approx("v", [j / grid for j in range(1, grid)], accuracy).alias("s")
-        )
+        ).cache()
         narrowed = _choose_bucket(histogram(open_rows, cuts), open_groups, groups)
         done = state.join(open_groups.select(*groups), on=groups, how="left_anti")
+        # The new state reads the old one twice; a checkpoint in the shared folder keeps the
+        # plan from doubling with every round.
+        shared_folder(state.sparkSession)
         state = done.unionByName(narrowed).checkpoint()
-        rows = band_rows(rows, state).checkpoint()
+        cached.append(cuts)
+        rows = band_rows(rows, state)
 
     # A band of one distinct value is its answer; only the others are ranked, each holding at
     # most max_exact_rows values.
@@ -117,7 +127,11 @@ def discrete_quantile(
         .filter(F.col("__rank") == F.col("k") - F.col("below"))
         .select(*groups, F.col("v").alias("threshold"))
     )
-    result = single.unionByName(ranked)
+    # The answer is one row per group: materialise it, then release the passes' caches.
+    result = single.unionByName(ranked).cache()
+    result.count()
+    for df in cached:
+        df.unpersist()
     return result.drop("__all") if whole else result
 
 
