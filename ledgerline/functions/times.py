@@ -16,19 +16,33 @@ from pyspark.sql import types as T
 _TIME_TEXT = r"^([0-9]{4}-[0-9]{2}-[0-9]{2})[ T]([0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]+)?)(Z|[+-][0-9]{2}:[0-9]{2})?$"
 
 
+# What may follow the seconds: an optional fraction, then nothing, 'Z' or a '+HH:MM' offset.
+_TIME_SUFFIX = r"^([.][0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})?$"
+
+
 def _text_to_utc(text: Column) -> Column:
-    # One anchored pattern check enforces the accepted shapes; Spark's own cast then parses the
-    # local part (an offset is ignored by a cast to timestamp_ntz), and the offset, when the text
-    # ends in one, is read from its last six characters and subtracted.
-    tail = F.substring(text, -6, 6)
-    has_offset = F.substring(tail, 1, 1).isin("+", "-") & (F.substring(tail, 4, 1) == ":")
-    offset_seconds = F.when(
-        has_offset,
-        F.when(F.substring(tail, 1, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
-        * (F.substring(tail, 2, 2).cast("int") * 3600 + F.substring(tail, 5, 2).cast("int") * 60),
-    ).otherwise(F.lit(0))
+    # Equivalent to matching _TIME_TEXT, checked cheaply: the separators of the fixed 19-character
+    # 'YYYY-MM-DD HH:MM:SS' prefix sit at known positions (Spark's cast then rejects any non-digit
+    # between them), and only the rare text longer than that runs a pattern on its suffix. A cast to
+    # timestamp_ntz ignores an offset, so values that end in one are shifted by it.
+    n = F.length(text)
+    prefix = (
+        (n >= 19)
+        & (F.substring(text, 5, 1) == "-")
+        & (F.substring(text, 8, 1) == "-")
+        & F.substring(text, 11, 1).isin(" ", "T")
+        & (F.substring(text, 14, 1) == ":")
+        & (F.substring(text, 17, 1) == ":")
+    )
+    suffix = F.substring(text, 20, 64)
+    valid = prefix & ((n == 19) | ((n <= 83) & suffix.rlike(_TIME_SUFFIX)))
     local = text.try_cast("timestamp_ntz")
-    return F.when(text.rlike(_TIME_TEXT), F.timestamp_add("SECOND", -offset_seconds, local))
+    sign = F.substring(suffix, -6, 1)
+    offset_seconds = (F.substring(suffix, -5, 2).cast("int") * 3600 + F.substring(suffix, -2, 2).cast("int") * 60) * F.when(
+        sign == "-", F.lit(-1)
+    ).otherwise(F.lit(1))
+    shifted = F.when((n > 19) & sign.isin("+", "-"), F.timestamp_add("SECOND", -offset_seconds, local)).otherwise(local)
+    return F.when(valid, shifted)
 
 
 def to_utc_timestamp_ntz(col: Column | str, data_type: T.DataType, session_tz: str = "UTC") -> Column:

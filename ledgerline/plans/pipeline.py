@@ -11,6 +11,8 @@ stored scan. Quality checks run on the unmerged facts, where repeated rows are s
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,6 +45,17 @@ HIGH_WATER_MARKS = {
 }
 
 
+# Tables built at the same time; independent models share the cluster as concurrent Spark jobs.
+CONCURRENT_MODELS = 4
+
+
+def build_concurrently(steps: dict[str, Callable[[], DataFrame]], workers: int = CONCURRENT_MODELS) -> dict[str, DataFrame]:
+    """Run independent build steps as concurrent Spark jobs; returns each step's stored rows."""
+    with ThreadPoolExecutor(max_workers=workers) as pool:
+        futures = {name: pool.submit(step) for name, step in steps.items()}
+        return {name: f.result() for name, f in futures.items()}
+
+
 def _publish_staging(p: Project, trades_table: str, transfers_table: str) -> None:
     publish_view(p.staged_trades(trades_table), "stg_trades")
     publish_view(p.staged_p2p(transfers_table), "stg_p2p")
@@ -87,10 +100,14 @@ def full_refresh_run(spark: SparkSession, location: str, warehouse: str | None =
     as_of = as_of or run_time()
     _publish_staging(p, TRADES, TRANSFERS)
     raw_trades, raw_p2p = p.trades(TRADES, run_time()), p.p2p(TRANSFERS, run_time())
-    trades = p.write(latest_trades(raw_trades), "fact_trades")
-    transfers = p.write(latest_transfers(raw_p2p), "fact_p2p")
-    for name, mart in _marts(p, trades, transfers, raw_trades, raw_p2p, as_of).items():
-        p.merge(mart, name)
+    facts = build_concurrently(
+        {
+            "fact_trades": lambda: p.write(latest_trades(raw_trades), "fact_trades"),
+            "fact_p2p": lambda: p.write(latest_transfers(raw_p2p), "fact_p2p"),
+        }
+    )
+    marts = _marts(p, facts["fact_trades"], facts["fact_p2p"], raw_trades, raw_p2p, as_of)
+    build_concurrently({name: (lambda n=name, m=mart: p.merge(m, n)) for name, mart in marts.items()})
     return _summary(p, ["fact_trades", "fact_p2p", *MARTS])
 
 
@@ -112,11 +129,19 @@ def incremental_run(
     if full_refresh or not p.store.exists("fact_trades") or not p.store.exists("fact_p2p"):
         full_refresh_run(spark, location, p.store.root, as_of)
     _publish_staging(p, TRADES_NEXT, TRANSFERS_NEXT)
-    trades = p.merge_next_trades(TRADES_NEXT)
-    transfers = p.merge_next_transfers(TRANSFERS_NEXT)
-    for name, mart in _marts(p, trades, transfers, trades, transfers, as_of).items():
+    facts = build_concurrently(
+        {
+            "fact_trades": lambda: p.merge_next_trades(TRADES_NEXT),
+            "fact_p2p": lambda: p.merge_next_transfers(TRANSFERS_NEXT),
+        }
+    )
+    trades, transfers = facts["fact_trades"], facts["fact_p2p"]
+
+    def step(name: str, mart: DataFrame) -> Callable[[], DataFrame]:
         column = HIGH_WATER_MARKS.get(name)
         if column and not full_refresh:
             mart = since_high_water_mark(mart, p.store.read_or_none(name), column)
-        p.merge(mart, name)
+        return lambda: p.merge(mart, name)
+
+    build_concurrently({name: step(name, mart) for name, mart in _marts(p, trades, transfers, trades, transfers, as_of).items()})
     return _summary(p, ["fact_trades", "fact_p2p", *MARTS])
