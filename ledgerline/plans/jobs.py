@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 import threading
+from collections.abc import Callable
 import time
 import uuid
 
@@ -18,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.operators import assertions, cohorts, concentration, quality, summaries
 from ledgerline.operators.facts import latest_trades, latest_transfers
-from ledgerline.plans.project import Project
+from ledgerline.plans.project import Project, build_concurrently
 from ledgerline.sources.incremental import since_high_water_mark
 from ledgerline.sources.raw import publish_view
 
@@ -151,13 +152,23 @@ def token_concentration_monthly(spark: SparkSession, location: str) -> DataFrame
     return _concentration(spark, location, "monthly")
 
 
+def _first_loads_then_next(p: Project, target: Callable[[], DataFrame], transfers: bool = False) -> dict[str, DataFrame]:
+    """Build the target mart and store the first loads concurrently, then merge the next loads."""
+    first = {"target": target, "fact_trades": p.store_first_trades}
+    if transfers:
+        first["fact_p2p"] = p.store_first_transfers
+    built = build_concurrently(first)
+    nxt = {"fact_trades": p.merge_next_trades}
+    if transfers:
+        nxt["fact_p2p"] = p.merge_next_transfers
+    return {"target": built["target"], **build_concurrently(nxt)}
+
+
 def _concentration_incremental(spark: SparkSession, location: str, grain: str) -> DataFrame:
     p = Project(spark, location)
     name = f"token_concentration_{grain}"
-    p.merge(concentration.token_concentration(p.trades(), grain), name)
-    p.store_first_trades()
-    facts = p.merge_next_trades()
-    return p.merge(concentration.token_concentration(facts, grain), name)
+    built = _first_loads_then_next(p, lambda: p.merge(concentration.token_concentration(p.trades(), grain), name))
+    return p.merge(concentration.token_concentration(built["fact_trades"], grain), name)
 
 
 def token_concentration_daily_incremental(spark: SparkSession, location: str) -> DataFrame:
@@ -222,10 +233,8 @@ def user_summary_all_periods(spark: SparkSession, location: str) -> DataFrame:
 def _summary_incremental(spark: SparkSession, location: str, grain: str) -> DataFrame:
     p = Project(spark, location)
     name = f"user_summary_{grain}"
-    p.merge(summaries.user_summary(p.trades(), grain), name)
-    p.store_first_trades()
-    facts = p.merge_next_trades()
-    return p.merge(summaries.user_summary(facts, grain), name)
+    built = _first_loads_then_next(p, lambda: p.merge(summaries.user_summary(p.trades(), grain), name))
+    return p.merge(summaries.user_summary(built["fact_trades"], grain), name)
 
 
 def user_summary_daily_incremental(spark: SparkSession, location: str) -> DataFrame:
@@ -290,12 +299,11 @@ def user_retention_approx(spark: SparkSession, location: str) -> DataFrame:
 def user_retention_incremental(spark: SparkSession, location: str) -> DataFrame:
     """Retention after the next loads, limited to cohorts on or after the stored latest one."""
     p = Project(spark, location)
-    target = p.merge(cohorts.user_retention(p.trades(), p.p2p(), p.users(), p.tokens()), "user_retention")
-    p.store_first_trades()
-    p.store_first_transfers()
-    trades, transfers = p.merge_next_trades(), p.merge_next_transfers()
-    fresh = cohorts.user_retention(trades, transfers, p.users(), p.tokens())
-    return p.merge(since_high_water_mark(fresh, target, "cohort_date"), "user_retention")
+    built = _first_loads_then_next(
+        p, lambda: p.merge(cohorts.user_retention(p.trades(), p.p2p(), p.users(), p.tokens()), "user_retention"), True
+    )
+    fresh = cohorts.user_retention(built["fact_trades"], built["fact_p2p"], p.users(), p.tokens())
+    return p.merge(since_high_water_mark(fresh, built["target"], "cohort_date"), "user_retention")
 
 
 def cross_product_funnel(spark: SparkSession, location: str) -> DataFrame:
@@ -313,12 +321,11 @@ def cross_product_funnel_first_activity(spark: SparkSession, location: str) -> D
 def cross_product_funnel_incremental(spark: SparkSession, location: str) -> DataFrame:
     """The funnel after the next loads, limited to cohorts on or after the stored latest one."""
     p = Project(spark, location)
-    target = p.merge(cohorts.cross_product_funnel(p.trades(), p.p2p(), p.users()), "cross_product_funnel")
-    p.store_first_trades()
-    p.store_first_transfers()
-    trades, transfers = p.merge_next_trades(), p.merge_next_transfers()
-    fresh = cohorts.cross_product_funnel(trades, transfers, p.users())
-    return p.merge(since_high_water_mark(fresh, target, "cohort_date"), "cross_product_funnel")
+    built = _first_loads_then_next(
+        p, lambda: p.merge(cohorts.cross_product_funnel(p.trades(), p.p2p(), p.users()), "cross_product_funnel"), True
+    )
+    fresh = cohorts.cross_product_funnel(built["fact_trades"], built["fact_p2p"], p.users())
+    return p.merge(since_high_water_mark(fresh, built["target"], "cohort_date"), "cross_product_funnel")
 
 
 def daily_active_users_approx(spark: SparkSession, location: str) -> DataFrame:
@@ -380,12 +387,11 @@ def data_quality_report_exact(spark: SparkSession, location: str) -> DataFrame:
 def data_quality_report_incremental(spark: SparkSession, location: str) -> DataFrame:
     """The report after the next loads, limited to dates on or after the stored latest one."""
     p = Project(spark, location)
-    target = p.merge(quality.data_quality_report(p.trades(), p.p2p(), REPORT_AS_OF), "data_quality_check")
-    p.store_first_trades()
-    p.store_first_transfers()
-    trades, transfers = p.merge_next_trades(), p.merge_next_transfers()
-    fresh = quality.data_quality_report(trades, transfers, REPORT_AS_OF)
-    return p.merge(since_high_water_mark(fresh, target, "snapshot_date"), "data_quality_check")
+    built = _first_loads_then_next(
+        p, lambda: p.merge(quality.data_quality_report(p.trades(), p.p2p(), REPORT_AS_OF), "data_quality_check"), True
+    )
+    fresh = quality.data_quality_report(built["fact_trades"], built["fact_p2p"], REPORT_AS_OF)
+    return p.merge(since_high_water_mark(fresh, built["target"], "snapshot_date"), "data_quality_check")
 
 
 # Data assertions

@@ -12,7 +12,6 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +19,7 @@ from pyspark.sql import functions as F
 from ledgerline.functions.times import run_time
 from ledgerline.operators import cohorts, concentration, quality, summaries
 from ledgerline.operators.facts import latest_trades, latest_transfers
-from ledgerline.plans.project import TRADES, TRADES_NEXT, TRANSFERS, TRANSFERS_NEXT, Project
+from ledgerline.plans.project import TRADES, TRADES_NEXT, TRANSFERS, TRANSFERS_NEXT, Project, build_concurrently
 from ledgerline.sources.incremental import since_high_water_mark
 from ledgerline.sources.raw import publish_view
 
@@ -45,17 +44,6 @@ HIGH_WATER_MARKS = {
 }
 
 
-# Tables built at the same time; independent models share the cluster as concurrent Spark jobs.
-CONCURRENT_MODELS = 4
-
-
-def build_concurrently(steps: dict[str, Callable[[], DataFrame]], workers: int = CONCURRENT_MODELS) -> dict[str, DataFrame]:
-    """Run independent build steps as concurrent Spark jobs; returns each step's stored rows."""
-    with ThreadPoolExecutor(max_workers=workers) as pool:
-        futures = {name: pool.submit(step) for name, step in steps.items()}
-        return {name: f.result() for name, f in futures.items()}
-
-
 def _publish_staging(p: Project, trades_table: str, transfers_table: str) -> None:
     publish_view(p.staged_trades(trades_table), "stg_trades")
     publish_view(p.staged_p2p(transfers_table), "stg_p2p")

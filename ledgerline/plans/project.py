@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -35,6 +37,19 @@ KEYS: dict[str, list[str]] = {
 }
 
 
+# Independent tables built at the same time, as concurrent Spark jobs sharing the cluster.
+CONCURRENT_MODELS = 4
+
+
+def build_concurrently(
+    steps: dict[str, Callable[[], DataFrame]], workers: int = CONCURRENT_MODELS
+) -> dict[str, DataFrame]:
+    """Run independent build steps as concurrent Spark jobs; returns each step's stored rows."""
+    with ThreadPoolExecutor(max_workers=workers) as pool:
+        futures = {name: pool.submit(step) for name, step in steps.items()}
+        return {name: f.result() for name, f in futures.items()}
+
+
 class Project:
     """Raw inputs at ``location`` and a :class:`TableStore` at ``warehouse``.
 
