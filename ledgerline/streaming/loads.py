@@ -103,9 +103,7 @@ def stream_fact_p2p(spark: SparkSession, location: str, root: str | None = None,
     return _append(run, _transfer_facts(run), "fact_p2p").select(*FACT_P2P_COLUMNS)
 
 
-def _upsert_batches(
-    run: StreamRun, name: str, keys: list[str], keys_cols: Sequence[str], columns: Sequence[str]
-) -> Callable[[DataFrame, int], None]:
+def _upsert_batches(run: StreamRun, name: str, keys: list[str], columns: Sequence[str]) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function that merges each batch's absolute values into table ``name``."""
 
     def merge(batch: DataFrame, batch_id: int) -> None:
@@ -261,7 +259,7 @@ def stream_failed_trades_daily(spark: SparkSession, location: str, root: str | N
     run = StreamRun(spark, location, root, max_files_per_trigger)
     counts = failed_trades(_trade_facts(run))
     name = "failed_trades_daily"
-    _foreach(run, counts, name, _upsert_batches(run, name, ["snapshot_date"], ["snapshot_date"], ["snapshot_date", "check_name", "cnt"]))
+    _foreach(run, counts, name, _upsert_batches(run, name, ["snapshot_date"], ["snapshot_date", "check_name", "cnt"]))
     return run.store.read(name)
 
 
@@ -283,7 +281,7 @@ def stream_first_activity(spark: SparkSession, location: str, root: str | None =
         F.min(F.when(F.col("activity") == "trade", F.col("event_ts_utc"))).alias("first_trade_ts"),
     )
     name = "first_activity"
-    _foreach(run, firsts, name, _upsert_batches(run, name, ["user_id"], ["user_id"], ["user_id", "first_p2p_ts", "first_trade_ts"]))
+    _foreach(run, firsts, name, _upsert_batches(run, name, ["user_id"], ["user_id", "first_p2p_ts", "first_trade_ts"]))
     return run.store.read(name)
 
 

@@ -1,7 +1,6 @@
 """The versioned store survives interrupted writes; plans stay on the JVM and avoid Cartesian products."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from ledgerline.operators import cohorts, concentration, quality, summaries
 from ledgerline.plans import jobs
