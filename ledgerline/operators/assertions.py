@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerline.operators.joins import broadcast_if_small
+
 ACCEPTED_TRADE_STATUSES = ("FILLED", "FAILED", "CANCELLED", "PENDING")
 
 
@@ -34,10 +36,29 @@ def accepted_values(df: DataFrame, column: str, values: Sequence[str]) -> DataFr
     )
 
 
-def relationships(child: DataFrame, column: str, parent: DataFrame, field: str) -> DataFrame:
-    """Child rows whose non-NULL ``column`` matches no ``field`` of ``parent`` (exact text)."""
+def _missing_keys(child: DataFrame, column: str, parent: DataFrame, field: str) -> DataFrame:
+    # Distinct child keys with their row counts first (combined on the map side), so a key that
+    # owns a large share of the child rows is one row in the anti-join, not a skewed partition.
     keys = parent.select(F.col(field).alias(column)).filter(F.col(column).isNotNull())
-    return child.filter(F.col(column).isNotNull()).join(keys, on=column, how="left_anti")
+    counted = child.filter(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("__rows"))
+    return counted.join(keys, on=column, how="left_anti")
+
+
+def relationships(child: DataFrame, column: str, parent: DataFrame, field: str) -> DataFrame:
+    """Child rows whose non-NULL ``column`` matches no ``field`` of ``parent`` (exact text).
+
+    Missing keys are found per distinct key; the child rows are then picked with a semi-join
+    against those keys, broadcast when their number is checked to be small.
+    """
+    missing = broadcast_if_small(_missing_keys(child, column, parent, field).select(column))
+    return child.join(missing, on=column, how="left_semi")
+
+
+def relationship_failures(child: DataFrame, column: str, parent: DataFrame, field: str) -> DataFrame:
+    """The number of child rows violating :func:`relationships`, from per-key counts alone."""
+    return _missing_keys(child, column, parent, field).agg(
+        F.coalesce(F.sum("__rows"), F.lit(0)).cast("long").alias("failures")
+    )
 
 
 def _result(model: str, test: str, column: str, failures: DataFrame) -> DataFrame:
@@ -77,7 +98,7 @@ def trade_data_tests(staged: DataFrame, facts: DataFrame, users: DataFrame) -> D
                 "fact_trades",
                 "relationships",
                 "user_id",
-                _count(relationships(facts, "user_id", users, "user_id")),
+                relationship_failures(facts, "user_id", users, "user_id"),
             )
         )
     )
