@@ -7,6 +7,8 @@ never depend on the session time zone.
 from __future__ import annotations
 
 import datetime as dt
+import functools
+from zoneinfo import ZoneInfo, ZoneInfoNotFoundError
 
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
@@ -64,10 +66,47 @@ def to_utc_timestamp_ntz(col: Column | str, data_type: T.DataType, session_tz: s
     raise TypeError(f"cannot read a time from a column of type {data_type.simpleString()}")
 
 
+@functools.lru_cache(maxsize=64)
+def fixed_offset_since(tz: str) -> tuple[dt.datetime, int] | None:
+    """``(since, seconds)`` when ``tz`` keeps one UTC offset from ``since`` (UTC) onwards.
+
+    Found by stepping day by day through the zone's rules up to 2200; a zone that still changes
+    offset after 2100 (daylight saving time) gives ``None``, as do unknown zones and systems
+    without a time-zone database.
+    """
+    try:
+        zone = ZoneInfo(tz)
+    except (ZoneInfoNotFoundError, ValueError):
+        return None
+    utc = dt.timezone.utc
+    day = dt.timedelta(days=1)
+    end = dt.datetime(2200, 1, 1, tzinfo=utc)
+    t = dt.datetime(1850, 1, 1, tzinfo=utc)
+    last_offset, since = t.astimezone(zone).utcoffset(), t
+    while t < end:
+        t += day
+        offset = t.astimezone(zone).utcoffset()
+        if offset != last_offset:
+            last_offset, since = offset, t
+    if since >= dt.datetime(2100, 1, 1, tzinfo=utc):
+        return None
+    return since.replace(tzinfo=None), int(last_offset.total_seconds())
+
+
 def local_wall_clock(utc_col: Column | str, tz: str) -> Column:
-    """Wall-clock time in ``tz`` of a UTC ``timestamp_ntz``."""
+    """Wall-clock time in ``tz`` of a UTC ``timestamp_ntz``.
+
+    Where the zone has kept a single offset since some instant (Asia/Jakarta: UTC+7 since the
+    1960s), later times just add that offset, which is far cheaper per row than a zone-rule
+    lookup; earlier times, and zones with daylight saving time, use ``convert_timezone``.
+    """
     c = F.col(utc_col) if isinstance(utc_col, str) else utc_col
-    return F.convert_timezone(F.lit("UTC"), F.lit(tz), c)
+    converted = F.convert_timezone(F.lit("UTC"), F.lit(tz), c)
+    fixed = fixed_offset_since(tz)
+    if fixed is None:
+        return converted
+    since, seconds = fixed
+    return F.when(c >= timestamp_literal(since), F.timestamp_add("SECOND", F.lit(seconds), c)).otherwise(converted)
 
 
 def timestamp_literal(value: dt.datetime) -> Column:

@@ -106,3 +106,15 @@ def test_instants_become_utc_wall_clock(spark):
     tz = spark.conf.get("spark.sql.session.timeZone")
     got = df.select(to_utc_timestamp_ntz("t", T.TimestampType(), tz).alias("u")).collect()[0].u
     assert got == dt.datetime(2024, 5, 1, 10, 0)
+
+
+@pytest.mark.parametrize("tz", ["Asia/Jakarta", "Europe/Berlin", "America/Sao_Paulo", "Asia/Kolkata", "UTC"])
+def test_wall_clock_agrees_with_zone_rules(spark, tz):
+    from ledgerline.functions.times import local_wall_clock
+
+    stamps = [dt.datetime(y, m, d, h) for y in (1950, 1963, 1964, 1990, 2024, 2025, 2150) for m in (1, 3, 7, 10) for d in (1, 27) for h in (0, 1, 23)]
+    df = spark.createDataFrame([(s,) for s in stamps], "t timestamp_ntz")
+    rows = df.select(
+        local_wall_clock("t", tz).alias("fast"), F.convert_timezone(F.lit("UTC"), F.lit(tz), F.col("t")).alias("rules")
+    ).collect()
+    assert all(r.fast == r.rules for r in rows)
