@@ -256,6 +256,25 @@ def cross_product_funnel(
     )
 
 
+def retention_rates(retention: DataFrame, cohorts: DataFrame) -> DataFrame:
+    """Retention counts divided by the size of their cohort (distinct users per cohort date,
+    type and region). Cohort keys match NULL-safely, so a NULL region is its own cohort. The
+    cohort sizes are one row per cohort and are joined on the three keys.
+    """
+    sizes = cohorts.groupBy("cohort_date", "cohort_type", "region").agg(
+        F.count_distinct("user_id").alias("cohort_size")
+    )
+    s = sizes.alias("__s")
+    r = retention.alias("__r")
+    cond = [F.col(f"__r.{k}").eqNullSafe(F.col(f"__s.{k}")) for k in ("cohort_date", "cohort_type", "region")]
+    return r.join(s, on=cond, how="inner").select(
+        *[F.col(f"__r.{c}").alias(c) for c in ("cohort_date", "cohort_type", "region", "token_category", "period_offset")],
+        F.col("__r.users_active_in_period").alias("users_active_in_period"),
+        F.col("__s.cohort_size").alias("cohort_size"),
+        (F.col("__r.users_active_in_period") / F.col("__s.cohort_size")).alias("retention_rate"),
+    )
+
+
 def daily_active_users(trades: DataFrame, p2p: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Approximate distinct active users per UTC day over trades and sent transfers.
 

@@ -39,11 +39,15 @@ def token_concentration(trades: DataFrame, grain: str = "daily", loaded_at: dt.d
     )
 
 
-def concentration_index(daily: DataFrame) -> DataFrame:
-    """Per date with non-zero volume: traded token count, leading share and Herfindahl index."""
+def concentration_index(shares: DataFrame, period: str = "date") -> DataFrame:
+    """Per period with non-zero volume: traded token count, leading share and Herfindahl index.
+
+    ``shares`` is a concentration mart and ``period`` its period column (``date``, ``week_id`` or
+    ``month_id``). A NULL token counts as one token; periods whose total is zero are left out.
+    """
     return (
-        daily.filter(F.col("market_share").isNotNull())
-        .groupBy("date")
+        shares.filter(F.col("market_share").isNotNull())
+        .groupBy(period)
         .agg(
             F.count(F.lit(1)).alias("token_count"),
             F.max("market_share").alias("top_share"),

@@ -189,7 +189,19 @@ def token_concentration_monthly_incremental(spark: SparkSession, location: str)
 def token_concentration_index_daily(spark: SparkSession, location: str) -> DataFrame:
     """Per day: traded token count, leading token's share and Herfindahl index of shares."""
     p = Project(spark, location)
-    return concentration.concentration_index(concentration.token_concentration(p.trades(), "daily"))
+    return concentration.concentration_index(concentration.token_concentration(p.trades(), "daily"), "date")
+
+
+def token_concentration_index_weekly(spark: SparkSession, location: str) -> DataFrame:
+    """Per ISO week: traded token count, leading token's share and Herfindahl index of shares."""
+    p = Project(spark, location)
+    return concentration.concentration_index(concentration.token_concentration(p.trades(), "weekly"), "week_id")
+
+
+def token_concentration_index_monthly(spark: SparkSession, location: str) -> DataFrame:
+    """Per month: traded token count, leading token's share and Herfindahl index of shares."""
+    p = Project(spark, location)
+    return concentration.concentration_index(concentration.token_concentration(p.trades(), "monthly"), "month_id")
 
 
 # User summaries
@@ -290,6 +302,14 @@ def user_retention(spark: SparkSession, location: str) -> DataFrame:
     return p.merge(cohorts.user_retention(p.trades(), p.p2p(), p.users(), p.tokens()), "user_retention")
 
 
+def user_retention_rates(spark: SparkSession, location: str) -> DataFrame:
+    """Retention counts with their cohort's size and the share of the cohort active."""
+    p = Project(spark, location)
+    trades, transfers, users = p.trades(), p.p2p(), p.users()
+    retention = cohorts.user_retention(trades, transfers, users, p.tokens())
+    return cohorts.retention_rates(retention, cohorts.retention_cohorts(cohorts.first_activity(trades, transfers), users))
+
+
 def user_retention_approx(spark: SparkSession, location: str) -> DataFrame:
     """Retention counts with HyperLogLog++ distinct users (1% relative standard deviation)."""
     p = Project(spark, location)
