@@ -39,6 +39,42 @@ def token_concentration(trades: DataFrame, grain: str = "daily", loaded_at: dt.d
     )
 
 
+def token_concentration_all_grains(
+    trades: DataFrame, grains: tuple[str, ...] = ("daily", "weekly", "monthly"), loaded_at: dt.datetime | None = None
+) -> DataFrame:
+    """Every concentration grain from one scan: ``grain``, ``period`` (text id), token, volume, share.
+
+    Each row is expanded into one row per grain before the aggregation, so the facts are read
+    once for all grains; :func:`split_grain` turns the result back into one mart per grain.
+    """
+    loaded = timestamp_literal(loaded_at or run_time())
+    periods = F.array(*[F.struct(F.lit(g).alias("g"), period_key(g)[1].cast("string").alias("p")) for g in grains])
+    volumes = (
+        trades.select("token_id", "trade_value_usd", F.explode(periods).alias("x"))
+        .groupBy(F.col("x.g").alias("grain"), F.col("x.p").alias("period"), "token_id")
+        .agg(F.sum("trade_value_usd").alias("total_volume_usd"), F.count("trade_value_usd").alias("__values"))
+        .filter(F.when(F.col("period").isNotNull(), F.col("__values") > 0).otherwise(F.lit(False)))
+    )
+    market = F.sum("total_volume_usd").over(Window.partitionBy("grain", "period"))
+    return volumes.select(
+        "grain",
+        "period",
+        "token_id",
+        "total_volume_usd",
+        F.when(market != 0, F.col("total_volume_usd") / market).alias("market_share"),
+        loaded.alias("loaded_at_utc"),
+    )
+
+
+def split_grain(all_grains: DataFrame, grain: str) -> DataFrame:
+    """The mart of one grain from :func:`token_concentration_all_grains`, with its own period column."""
+    name, _ = period_key(grain)
+    period = F.col("period").cast("date") if grain == "daily" else F.col("period")
+    return all_grains.filter(F.col("grain") == grain).select(
+        period.alias(name), "token_id", "total_volume_usd", "market_share", "loaded_at_utc"
+    )
+
+
 def concentration_index(shares: DataFrame, period: str = "date") -> DataFrame:
     """Per period with non-zero volume: traded token count, leading share and Herfindahl index.
 

@@ -52,13 +52,25 @@ def _publish_staging(p: Project, trades_table: str, transfers_table: str) -> Non
 
 
 def _marts(p: Project, trades: DataFrame, transfers: DataFrame, raw_trades: DataFrame, raw_p2p: DataFrame, as_of: dt.datetime) -> dict[str, DataFrame]:
+    """The ten marts. Concentration and summary grains are each computed in one pass over the
+    facts and stored once as a working table; each grain's mart is then a filter of it."""
     loaded = run_time()
     users, tokens = p.users(), p.tokens()
+    shared = build_concurrently(
+        {
+            "concentration_all_grains": lambda: p.write(
+                concentration.token_concentration_all_grains(trades, loaded_at=loaded), "concentration_all_grains"
+            ),
+            "user_summary_all_periods": lambda: p.write(
+                summaries.user_summary_all_periods(trades), "user_summary_all_periods"
+            ),
+        }
+    )
     out: dict[str, DataFrame] = {}
     for grain in ("daily", "weekly", "monthly"):
-        out[f"token_concentration_{grain}"] = concentration.token_concentration(trades, grain, loaded)
+        out[f"token_concentration_{grain}"] = concentration.split_grain(shared["concentration_all_grains"], grain)
     for grain in ("daily", "weekly", "monthly", "lifetime"):
-        out[f"user_summary_{grain}"] = summaries.user_summary(trades, grain)
+        out[f"user_summary_{grain}"] = shared["user_summary_all_periods"].filter(F.col("period_type") == grain)
     out["user_retention"] = cohorts.user_retention(trades, transfers, users, tokens, loaded)
     out["cross_product_funnel"] = cohorts.cross_product_funnel(trades, transfers, users, loaded_at=loaded)
     out["data_quality_check"] = quality.data_quality_report(raw_trades, raw_p2p, as_of, loaded_at=loaded)

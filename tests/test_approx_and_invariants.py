@@ -90,3 +90,14 @@ def test_funnel_flags_never_exceed_rows(project):
     for r in df.collect():
         assert 0 <= r.did_p2p_7d and 0 <= r.did_trade_30d
         assert r.cohort_size >= 1
+
+
+@pytest.mark.parametrize("grain", ["daily", "weekly", "monthly"])
+def test_one_pass_grains_equal_single_grain_marts(project, grain):
+    from tests.compare import assert_same_rows, spark_rows
+
+    trades = project.trades()
+    split = concentration.split_grain(concentration.token_concentration_all_grains(trades), grain)
+    single = concentration.token_concentration(trades, grain)
+    assert split.columns == single.columns
+    assert_same_rows(spark_rows(split)[1], spark_rows(single)[1])
