@@ -113,3 +113,25 @@ class TableStore:
         marker = self._Path(f"{self.table_folder(name)}/{_COMMITS}/{version}")
         self._fs.create(marker, False).close()
         return self.spark.read.parquet(folder)
+
+
+def _split(path: str) -> tuple[str, str]:
+    root, _, name = path.rstrip("/").rpartition("/")
+    if not root or not name:
+        raise ValueError(f"expected a table path like <folder>/<table>, got {path!r}")
+    return root, name
+
+
+def write_table(df: DataFrame, path: str) -> DataFrame:
+    """Store ``df`` as the table at ``path``, replacing any earlier version atomically.
+
+    Used for first builds and full refreshes; returns the stored rows.
+    """
+    root, name = _split(path)
+    return TableStore(df.sparkSession, root).write(df, name)
+
+
+def read_table(spark: SparkSession, path: str) -> DataFrame:
+    """The current version of the table at ``path``."""
+    root, name = _split(path)
+    return TableStore(spark, root).read(name)

@@ -73,3 +73,12 @@ def test_scans_read_only_needed_columns(project):
 
 def test_new_run_folders_are_distinct(spark):
     assert new_run_folder(spark, "x") != new_run_folder(spark, "x")
+
+
+def test_write_table_replaces_and_reads_back(spark, tmp_path):
+    from ledgerline.sources import read_table, write_table
+
+    path = str(tmp_path / "tables" / "t")
+    write_table(spark.createDataFrame([(1,)], "x int"), path)
+    write_table(spark.createDataFrame([(2,), (3,)], "x int"), path)
+    assert sorted(r.x for r in read_table(spark, path).collect()) == [2, 3]
