@@ -94,7 +94,7 @@ def restart_fact_trades_merge(spark: SparkSession, location: str, stop_after_sec
     """Recovery drill for the trade merge: cancel a running merge, then run it again.
 
     The first attempt runs under its own job group and is cancelled as soon as one of its Spark
-    jobs is running (or after ``stop_after_seconds``), as a lost driver would stop it. The store
+    jobs is running (or after ``stop_after_seconds``), as losing the Spark driver would stop it. The store
     then still serves a complete version, and the second attempt finishes the load; merging is
     idempotent, so the stored table equals one uninterrupted merge whichever point was reached.
     """
