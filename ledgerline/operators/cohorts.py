@@ -256,6 +256,25 @@ def cross_product_funnel(
     )
 
 
+def funnel_conversion_by_region(funnel: DataFrame) -> DataFrame:
+    """Funnel adoption per region and cohort type across all cohort dates.
+
+    Sums the per-cohort counts of ``cross_product_funnel`` so each rate is weighted by cohort
+    size: ``p2p_7d_rate`` is adopting users over cohort users, not a mean of daily rates. The input
+    is already one row per (cohort date, type, region), so this second aggregation is small and
+    its partial sums combine map-side.
+    """
+    totals = funnel.groupBy("region", "cohort_type").agg(
+        F.count_distinct("cohort_date").alias("cohort_dates"),
+        F.sum("cohort_size").cast("long").alias("cohort_users"),
+        F.sum("did_p2p_7d").cast("long").alias("did_p2p_7d"),
+        F.sum("did_trade_30d").cast("long").alias("did_trade_30d"),
+    )
+    return totals.withColumn("p2p_7d_rate", F.col("did_p2p_7d") / F.col("cohort_users")).withColumn(
+        "trade_30d_rate", F.col("did_trade_30d") / F.col("cohort_users")
+    )
+
+
 def retention_rates(retention: DataFrame, cohorts: DataFrame) -> DataFrame:
     """Retention counts divided by the size of their cohort (distinct users per cohort date,
     type and region). Cohort keys match NULL-safely, so a NULL region is its own cohort. The

@@ -348,6 +348,12 @@ def cross_product_funnel_incremental(spark: SparkSession, location: str) -> Data
     return p.merge(since_high_water_mark(fresh, built["target"], "cohort_date"), "cross_product_funnel")
 
 
+def funnel_conversion_by_region(spark: SparkSession, location: str) -> DataFrame:
+    """Cohort-size-weighted P2P and trade adoption per region and cohort type."""
+    p = Project(spark, location)
+    return cohorts.funnel_conversion_by_region(cohorts.cross_product_funnel(p.trades(), p.p2p(), p.users()))
+
+
 def daily_active_users_approx(spark: SparkSession, location: str) -> DataFrame:
     """Approximate distinct users per UTC day trading or sending transfers."""
     p = Project(spark, location)
