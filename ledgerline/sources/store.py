@@ -18,6 +18,7 @@ The root should be a shared file system on a cluster (the folder named by
 from __future__ import annotations
 
 import datetime as dt
+import re
 import tempfile
 import uuid
 
@@ -41,7 +42,7 @@ def shared_folder(spark: SparkSession) -> str:
     if conf:
         sc.setCheckpointDir(conf)
         return sc.getCheckpointDir() or conf
-    if sc.master.startswith("local"):
+    if re.fullmatch(r"local(\[.*\])?", sc.master):
         sc.setCheckpointDir(tempfile.mkdtemp(prefix="ledgerline-"))
         return sc.getCheckpointDir()
     raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
