@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ledgerline.llm.byte_pairs import decode_tokens, encode_text
 from ledgerline.llm.decontamination import contamination
 from ledgerline.llm.language_id import learn_prototypes, predict_language
+from ledgerline.llm.near_duplicates import near_duplicates
 from ledgerline.llm.sharding import shard_of, with_slots
 from ledgerline.llm.warc import read_archives, write_archives
 from ledgerline.sources.store import new_run_folder
@@ -95,3 +96,8 @@ def archived_pages(spark: SparkSession, location: str) -> DataFrame:
         F.col("refers_to").cast("long").alias("refers_to"),
         "verified",
     )
+
+
+def document_classes(spark: SparkSession, location: str) -> DataFrame:
+    """The class of near-duplicates of every document."""
+    return near_duplicates(read(spark, location, "documents").select("doc_id", "text"))
