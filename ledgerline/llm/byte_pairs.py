@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import json
 import re
+import struct
 from functools import lru_cache
 
 import numpy as np
@@ -49,33 +50,28 @@ class BytePairs(dict):
         super().__init__()
         rules = json.loads(vocabulary_json)
         letters = byte_letters()
-        self.letters = dict(enumerate(letters))
-        self.merges = Tokenizer.from_str(vocabulary_json)
-        self.merges = Tokenizer(self.merges.model)  # the merge rules alone, without any splitting
+        self.letters = str.maketrans(dict(enumerate(letters)))
+        self.merges = Tokenizer.from_str(vocabulary_json).model  # the merge rules alone, without any splitting
         byte_of = {letter: byte for byte, letter in enumerate(letters)}
         self.special = {t["content"]: t["id"] for t in rules["added_tokens"]}
         tokens = {i: bytes(byte_of[c] for c in token) for token, i in rules["model"]["vocab"].items() if token not in self.special}
         tokens |= {i: content.encode() for content, i in self.special.items()}
         self.tokens = [tokens.get(i, b"") for i in range(max(tokens) + 1)]
-        joined = {token[i : i + 2] for token in tokens.values() for i in range(len(token) - 1)}
-        self.joined = np.zeros((256, 256), dtype=bool)
-        for a, b in joined:
-            self.joined[a, b] = True
+        self.joined = {token[i : i + 2] for token in rules["model"]["vocab"] for i in range(len(token) - 1)}
         # Longer special tokens first, so that none hides another that begins with it.
         specials = sorted(self.special, key=len, reverse=True)
         self.specials = re.compile(f"({'|'.join(map(re.escape, specials))})") if specials else None
 
-    def fragments(self, piece: bytes) -> list[bytes]:
-        """``piece`` cut at every byte pair that no vocabulary token holds."""
-        codes = np.frombuffer(piece, np.uint8)
-        cuts = (np.flatnonzero(~self.joined[codes[:-1], codes[1:]]) + 1).tolist()
-        return [piece[a:b] for a, b in zip([0, *cuts], [*cuts, len(piece)])]
+    def fragments(self, letters: str) -> list[str]:
+        """A piece, as the letters of its bytes, cut at every pair that no vocabulary token holds."""
+        joined = self.joined
+        cuts = [i for i in range(1, len(letters)) if letters[i - 1 : i + 1] not in joined]
+        return [letters[a:b] for a, b in zip([0, *cuts], [*cuts, len(letters)])] if cuts else [letters]
 
     def __missing__(self, piece: str) -> bytes:
-        ids: list[int] = []
-        for fragment in self.fragments(piece.encode()):
-            ids += self.merges.encode(fragment.decode("latin-1").translate(self.letters)).ids
-        self[piece] = packed = np.array(ids, "<u4").tobytes()
+        letters = piece.encode().decode("latin-1").translate(self.letters)
+        ids = [token.id for fragment in self.fragments(letters) for token in self.merges.tokenize(fragment)]
+        self[piece] = packed = struct.pack(f"<{len(ids)}I", *ids)
         return packed
 
     def encode(self, text: str | None) -> bytes:
@@ -86,7 +82,7 @@ class BytePairs(dict):
         if self.specials is None or not self.specials.search(text):
             return b"".join(map(self.__getitem__, PIECES.findall(text)))
         return b"".join(
-            np.array([self.special[part]], "<u4").tobytes() if part in self.special else b"".join(map(self.__getitem__, PIECES.findall(part)))
+            struct.pack("<I", self.special[part]) if part in self.special else b"".join(map(self.__getitem__, PIECES.findall(part)))
             for part in self.specials.split(text)
         )
 
