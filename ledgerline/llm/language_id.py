@@ -22,10 +22,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.window import Window
 
 DIMENSIONS = 1024
-# Texts of each language from which its prototype is made, chosen by a hash of their keys.
+# About so many texts of each language make its prototype.
 TEXTS_PER_LANGUAGE = 1000
 UNKNOWN = "und"
 # Texts whose trigrams are turned into vectors together.
@@ -79,23 +78,18 @@ def profiles(texts: list[str | None]) -> np.ndarray:
 def learn_prototypes(
     training: DataFrame, text: str = "text", language: str = "lang", key: str = "doc_id", per_language: int = TEXTS_PER_LANGUAGE
 ) -> dict[str, list[float]]:
-    """Each language's prototype, from at most ``per_language`` of its texts.
+    """Each language's prototype, from about ``per_language`` of its texts, or all if it has fewer.
 
-    The texts with the smallest hashes of their keys are taken, so that the choice does not depend on the
-    order of rows. Rows with a null text or language are left out. Returns one short vector per language.
+    A hash of their keys chooses the texts, so that the choice does not depend on the order of rows. Rows with
+    a null text or language are left out. Returns one short vector per language.
     """
     labelled = training.where(F.col(text).isNotNull() & F.col(language).isNotNull())
-    chance = F.xxhash64(F.col(key).cast("string"))
-    order = Window.partitionBy("language").orderBy("chance")
-    last = (
-        labelled.select(F.col(language).alias("language"), chance.alias("chance"))
-        .withColumn("place", F.row_number().over(order))
-        .where(F.col("place") <= per_language)
-        .groupBy("language")
-        .agg(F.max("chance").alias("last"))
-    ).collect()
-    limits = F.create_map(*[F.lit(x) for row in last for x in (row["language"], row["last"])]) if last else F.lit(None)
-    sample = labelled.where(chance <= limits[F.col(language)]) if last else labelled.limit(0)
+    sizes = labelled.groupBy(F.col(language).alias("language")).count().collect()
+    if not sizes:
+        return {}
+    shares = F.create_map(*[F.lit(x) for row in sizes for x in (row["language"], min(1.0, per_language / row["count"]))])
+    chance = F.shiftrightunsigned(F.xxhash64(F.col(key).cast("string")), 11) / F.lit(2.0**53)
+    sample = labelled.where(chance < shares[F.col(language)])
 
     def bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[str, np.ndarray] = {}
