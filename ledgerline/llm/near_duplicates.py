@@ -39,7 +39,7 @@ SHINGLE = 5
 TREES = 12
 LEVELS = 8
 # Documents of a node that one task compares with each other.
-SMALL_NODE = 1000
+SMALL_NODE = 2000
 # Estimated similarities from which a pair may be linked, and from which it is sure to be.
 POSSIBLE, SURE = 0.55, 0.92
 
@@ -208,6 +208,8 @@ def _branched(sets: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
         if last or large.isEmpty():
             break
         # Pair every document with its node's first; go on with nodes that hold anything but its near copies.
+        sets.join(large.select("doc").distinct(), "doc", "left_semi").write.parquet(f"{folder}/sets-{level}")
+        sets = spark.read.parquet(f"{folder}/sets-{level}")  # few from here on
         models = large.select("node", "first").distinct().join(sets.select(F.col("doc").alias("first"), F.col("tokens").alias("model")), "first")
         beside = large.join(sets.select("doc", "tokens"), "doc").join(models.drop("first"), "node")
         same = [(F.substring("tokens", 4 * k + 1, 4) == F.substring("model", 4 * k + 1, 4)).cast("int") for k in range(TREES * LEVELS)]
@@ -287,7 +289,7 @@ def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text
     mixed = placed.groupBy("cell").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
     contested_cells = stored(_contested_cells(placed.join(mixed.select("cell"), "cell"), sets), "contested")
     joining = _links_across(contested_cells, documents, key, text, threshold)
-    classes = connected_components(connecting.union(joining))
+    classes = connected_components(known.union(joining))
     by_set = sets.select("same", "doc").join(classes.withColumnRenamed("node", "doc"), "doc", "left")
     by_set = by_set.select("same", F.coalesce("component", "doc").alias("component"))
     component = F.coalesce("component", "doc")
