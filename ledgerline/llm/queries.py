@@ -12,6 +12,8 @@ from ledgerline.llm.decontamination import contamination
 from ledgerline.llm.language_id import learn_prototypes, predict_language
 from ledgerline.llm.near_duplicates import near_duplicates
 from ledgerline.llm.sharding import shard_of, with_slots
+from ledgerline.llm.suffix_tree_lm import score_texts
+from ledgerline.llm.vector_search import nearest_vectors
 from ledgerline.llm.warc import read_archives, write_archives
 from ledgerline.sources.store import new_run_folder
 
@@ -101,3 +103,16 @@ def archived_pages(spark: SparkSession, location: str) -> DataFrame:
 def document_classes(spark: SparkSession, location: str) -> DataFrame:
     """The class of near-duplicates of every document."""
     return near_duplicates(read(spark, location, "documents").select("doc_id", "text"))
+
+
+def scored_documents(spark: SparkSession, location: str) -> DataFrame:
+    """The log probability of every document under a language model learnt from four fifths of them."""
+    documents = read(spark, location, "documents").select("doc_id", "text")
+    held_out = part_of("doc_id", 5) == 1
+    scored = score_texts(documents.withColumn("held_out", held_out), ~held_out)
+    return scored.select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def similar_vectors(spark: SparkSession, location: str) -> DataFrame:
+    """The five nearest neighbours of every fiftieth embedding."""
+    return nearest_vectors(read(spark, location, "embeddings"), F.col("vec_id") % 50 == 0)
