@@ -40,6 +40,8 @@ TREES = 12
 LEVELS = 8
 # Documents of a node that one task compares with each other.
 SMALL_NODE = 2000
+# Most bytes of document keys that are sent to every task.
+BROADCAST_BYTES = 32 << 20
 # Estimated similarities from which a pair may be linked, and from which it is sure to be.
 POSSIBLE, SURE = 0.55, 0.92
 
@@ -234,7 +236,11 @@ def _full_sets(documents: DataFrame, wanted: DataFrame, key: str, text: str) ->
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.list_(pa.int64()))], ["doc", "hashes"])
 
     texts = documents.select(F.col(key).alias("doc"), F.col(text).cast("binary").alias("text"))
-    return texts.join(wanted.select("doc").distinct(), "doc", "left_semi").mapInArrow(sets, f"doc {kind}, hashes array<bigint>")
+    keys = wanted.select("doc").distinct()
+    size = keys.agg(F.sum(F.octet_length(F.col("doc").cast("string")) + 16)).first()[0] or 0
+    if size <= BROADCAST_BYTES:  # texts then stay where they are read; otherwise they are shuffled
+        keys = F.broadcast(keys)
+    return texts.join(keys, "doc", "left_semi").mapInArrow(sets, f"doc {kind}, hashes array<bigint>")
 
 
 def _confirmed(pairs: DataFrame, documents: DataFrame, key: str, text: str, threshold: float) -> DataFrame:

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.sources.store import new_run_folder
 
-LONGEST = 7
+LONGEST = 5
 LEAST_GAIN = 2e-6
 HEAD = 200_000
 END = b"\n"
