@@ -36,8 +36,8 @@ def _text_to_utc(text: Column) -> Column:
         & (F.substring(text, 14, 1) == ":")
         & (F.substring(text, 17, 1) == ":")
     )
-    suffix = F.substring(text, 20, 64)
-    valid = prefix & ((n == 19) | ((n <= 83) & suffix.rlike(_TIME_SUFFIX)))
+    suffix = F.substring(text, 20, 2**31 - 1)
+    valid = prefix & ((n == 19) | suffix.rlike(_TIME_SUFFIX))
     local = text.try_cast("timestamp_ntz")
     sign = F.substring(suffix, -6, 1)
     offset_seconds = (F.substring(suffix, -5, 2).cast("int") * 3600 + F.substring(suffix, -2, 2).cast("int") * 60) * F.when(
@@ -58,7 +58,8 @@ def to_utc_timestamp_ntz(col: Column | str, data_type: T.DataType, session_tz: s
     if isinstance(data_type, T.TimestampNTZType):
         return c
     if isinstance(data_type, T.TimestampType):
-        return F.convert_timezone(F.lit(session_tz), F.lit("UTC"), c.cast("timestamp_ntz"))
+        seconds = (F.unix_micros(c).cast("decimal(20,0)") / F.lit(1_000_000)).cast("decimal(18,6)")
+        return timestamp_literal(dt.datetime(1970, 1, 1)) + F.make_dt_interval(secs=seconds)
     if isinstance(data_type, T.DateType):
         return c.cast("timestamp_ntz")
     if isinstance(data_type, T.StringType):

@@ -8,10 +8,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.functions.numbers import parse_decimal
-from ledgerline.functions.times import local_wall_clock, run_time, timestamp_literal, to_utc_timestamp_ntz
+from ledgerline.functions.times import run_time, timestamp_literal, to_utc_timestamp_ntz
 from ledgerline.sources.incremental import latest_per_key
 
-DEFAULT_TZ = "Asia/Jakarta"
+# Jakarta time, for every date: UTC and so many hours.
+JAKARTA_HOURS = 7
 
 FACT_TRADES_COLUMNS = [
     "trade_id",
@@ -59,12 +60,12 @@ def batch_time(df: DataFrame) -> Column:
     return F.convert_timezone(F.lit(_session_tz(df)), F.lit("UTC"), F.localtimestamp())
 
 
-def fact_trades(stg: DataFrame, tz: str = DEFAULT_TZ, loaded_at: dt.datetime | Column | None = None) -> DataFrame:
+def fact_trades(stg: DataFrame, loaded_at: dt.datetime | Column | None = None) -> DataFrame:
     """Typed trades from staged trades.
 
     Only a NULL ``trade_id`` drops a row; repeats stay. Unparsable numbers become NULL, value is
     price times quantity with no sign from the side, times are parsed to UTC and also given as
-    wall-clock time in ``tz``. ``loaded_at`` (a time or a column) defaults to the time the plan
+    Jakarta time. ``loaded_at`` (a time or a column) defaults to the time the plan
     is built.
     """
     loaded = _load_time(stg, loaded_at)
@@ -93,13 +94,13 @@ def fact_trades(stg: DataFrame, tz: str = DEFAULT_TZ, loaded_at: dt.datetime | C
         "status",
         "event_ts_utc",
         "trade_updated_ts_utc",
-        local_wall_clock("event_ts_utc", tz).alias("event_dt_jkt"),
-        local_wall_clock("trade_updated_ts_utc", tz).alias("updated_dt_jkt"),
+        F.timestamp_add("HOUR", F.lit(JAKARTA_HOURS), F.col("event_ts_utc")).alias("event_dt_jkt"),
+        F.timestamp_add("HOUR", F.lit(JAKARTA_HOURS), F.col("trade_updated_ts_utc")).alias("updated_dt_jkt"),
         loaded.alias("loaded_at_utc"),
     )
 
 
-def fact_p2p(stg: DataFrame, tz: str = DEFAULT_TZ, loaded_at: dt.datetime | Column | None = None) -> DataFrame:
+def fact_p2p(stg: DataFrame, loaded_at: dt.datetime | Column | None = None) -> DataFrame:
     """Typed transfers from staged transfers.
 
     Only a NULL ``transfer_id`` drops a row. The amount stays in token units. Exactly
@@ -127,8 +128,8 @@ def fact_p2p(stg: DataFrame, tz: str = DEFAULT_TZ, loaded_at: dt.datetime | Colu
     )
     return typed.select(
         "*",
-        local_wall_clock("event_ts_utc", tz).alias("event_dt_jkt"),
-        local_wall_clock("updated_at_utc", tz).alias("updated_dt_jkt"),
+        F.timestamp_add("HOUR", F.lit(JAKARTA_HOURS), F.col("event_ts_utc")).alias("event_dt_jkt"),
+        F.timestamp_add("HOUR", F.lit(JAKARTA_HOURS), F.col("updated_at_utc")).alias("updated_dt_jkt"),
         loaded.alias("loaded_at_utc"),
     )
 

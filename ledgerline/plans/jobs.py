@@ -349,9 +349,14 @@ def cross_product_funnel_incremental(spark: SparkSession, location: str) -> Data
 
 
 def funnel_conversion_by_region(spark: SparkSession, location: str) -> DataFrame:
-    """Cohort-size-weighted P2P and trade adoption per region and cohort type."""
+    """Cohort-size-weighted P2P and trade adoption per region and cohort type.
+
+    A user counts once per region, and cohorts start at the earliest activity of either product.
+    """
     p = Project(spark, location)
-    return cohorts.funnel_conversion_by_region(cohorts.cross_product_funnel(p.trades(), p.p2p(), p.users()))
+    users = p.users().select("user_id", "region").distinct()
+    funnel = cohorts.cross_product_funnel(p.trades(), p.p2p(), users, anchor="first_activity")
+    return cohorts.funnel_conversion_by_region(funnel)
 
 
 def daily_active_users_approx(spark: SparkSession, location: str) -> DataFrame:

@@ -93,8 +93,8 @@ def _summary(p: Project, names: list[str]) -> DataFrame:
 def full_refresh_run(spark: SparkSession, location: str, warehouse: str | None = None, as_of: dt.datetime | None = None) -> DataFrame:
     """Build the whole project from the first loads; returns each stored table's version and rows.
 
-    Facts are stored with one row per id (the latest version wins) and replace earlier versions;
-    marts are merged into any stored version on their keys.
+    Facts are stored with one row per id (the latest version wins). Every table replaces its earlier version,
+    so nothing of earlier runs remains.
     """
     p = Project(spark, location, warehouse)
     as_of = as_of or run_time()
@@ -107,7 +107,7 @@ def full_refresh_run(spark: SparkSession, location: str, warehouse: str | None =
         }
     )
     marts = _marts(p, facts["fact_trades"], facts["fact_p2p"], raw_trades, raw_p2p, as_of)
-    build_concurrently({name: (lambda n=name, m=mart: p.merge(m, n)) for name, mart in marts.items()})
+    build_concurrently({name: (lambda n=name, m=mart: p.write(m, n)) for name, mart in marts.items()})
     return _summary(p, ["fact_trades", "fact_p2p", *MARTS])
 
 

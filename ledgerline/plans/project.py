@@ -62,12 +62,10 @@ class Project:
         location: str,
         warehouse: str | None = None,
         fmt: str = "parquet",
-        tz: str = "Asia/Jakarta",
     ):
         self.spark = spark
         self.location = location
         self.fmt = fmt
-        self.tz = tz
         self.store = TableStore(spark, warehouse or new_run_folder(spark, "project"))
 
     def raw(self, table: str) -> DataFrame:
@@ -87,11 +85,11 @@ class Project:
 
     def trades(self, table: str = TRADES, loaded_at: dt.datetime | None = None) -> DataFrame:
         """Fact trades of one load, repeats kept."""
-        return fact_trades(self.staged_trades(table), self.tz, loaded_at)
+        return fact_trades(self.staged_trades(table), loaded_at)
 
     def p2p(self, table: str = TRANSFERS, loaded_at: dt.datetime | None = None) -> DataFrame:
         """Fact transfers of one load, repeats kept."""
-        return fact_p2p(self.staged_p2p(table), self.tz, loaded_at)
+        return fact_p2p(self.staged_p2p(table), loaded_at)
 
     def write(self, df: DataFrame, name: str) -> DataFrame:
         """Replace table ``name`` with ``df``; returns the stored rows."""

@@ -118,3 +118,27 @@ def test_wall_clock_agrees_with_zone_rules(spark, tz):
         local_wall_clock("t", tz).alias("fast"), F.convert_timezone(F.lit("UTC"), F.lit(tz), F.col("t")).alias("rules")
     ).collect()
     assert all(r.fast == r.rules for r in rows)
+
+
+def test_times_of_any_date_and_length(spark):
+    from ledgerline.operators.facts import fact_trades
+    from ledgerline.operators.staging import stage_trades
+
+    long_fraction = "2024-05-01 10:00:00." + "1234567" * 10
+    rows = [("T1", "1900-01-01 00:00:00"), ("T2", long_fraction)]
+    names = ["trade_id", "trade_created_time", "user_id", "token_id", "side", "price_usd", "quantity", "status", "trade_updated_time"]
+    raw = spark.createDataFrame([(*r, *[None] * 7) for r in rows], ", ".join(f"{n} string" for n in names))
+    found = {r["trade_id"]: (r["event_ts_utc"], r["event_dt_jkt"]) for r in fact_trades(stage_trades(raw)).collect()}
+    assert found["T1"] == (dt.datetime(1900, 1, 1), dt.datetime(1900, 1, 1, 7))
+    assert found["T2"][0] == dt.datetime(2024, 5, 1, 10, 0, 0, 123456)
+
+
+def test_instants_in_a_repeated_hour_keep_their_utc_time(spark):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        instants = spark.sql("SELECT timestamp_seconds(s) AS t FROM VALUES (1730611800), (1730615400) AS v(s)")
+        found = [r[0] for r in instants.select(to_utc_timestamp_ntz("t", instants.schema["t"].dataType, "America/New_York")).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert found == [dt.datetime(2024, 11, 3, 5, 30), dt.datetime(2024, 11, 3, 6, 30)]
