@@ -17,7 +17,8 @@ are looked up by a join, in which no token is frequent.
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from functools import lru_cache
 from math import log10
 
 import numpy as np
@@ -29,7 +30,7 @@ from pyspark.sql import functions as F
 from ledgerline.sources.store import new_run_folder
 
 LONGEST = 5
-LEAST_GAIN = 2e-6
+LEAST_GAIN = 5e-6
 HEAD = 200_000
 END = b"\n"
 # Different tokens, or bytes of text, that a task counts before it hands on what it has.
@@ -123,7 +124,8 @@ class State(dict):
 
 
 class SuffixTree:
-    def __init__(self, rows: list[tuple[int, int, int, int]]):
+    def __init__(self, rows: Iterable[tuple[int, int, int, int]]):
+        """rows: size, context, next byte and count."""
         self.counts: dict[bytes, dict[int, int]] = {b"": {}}
         for size, context, byte, n in rows:
             self.counts.setdefault(context.to_bytes(size, "big"), {})[byte] = n
@@ -171,10 +173,8 @@ def score_texts(documents: DataFrame, training: Column, text: str = "text", leas
     learnt = documents.where(training).select(F.col(text).cast("binary"))
     vocabulary = stored(count_tokens(learnt), "vocabulary")
     size, total = vocabulary.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
-    context_rows = kept_contexts(stored(count_contexts(learnt), "contexts"), least_gain).collect()
-    tree_rows = spark.sparkContext.broadcast([tuple(row) for row in context_rows])
-    frequent = vocabulary.orderBy(F.desc("n"), "token").limit(HEAD).collect()
-    head = spark.sparkContext.broadcast({bytes(row["token"]): row["n"] for row in frequent})
+    tree_rows = spark.sparkContext.broadcast(kept_contexts(stored(count_contexts(learnt), "contexts"), least_gain).toArrow())
+    head = spark.sparkContext.broadcast(vocabulary.orderBy(F.desc("n"), "token").limit(HEAD).toArrow())
 
     below = log10(total + 0.5 * (size + 1))
     places = documents.withColumn("_row", F.monotonically_increasing_id())
@@ -195,16 +195,23 @@ def score_texts(documents: DataFrame, training: Column, text: str = "text", leas
     )
 
 
+# A Python worker keeps these from task to task.
+@lru_cache(maxsize=1)
+def _tree(rows: Broadcast) -> SuffixTree:
+    return SuffixTree(zip(*(rows.value[name].to_numpy().tolist() for name in ("size", "context", "next", "n"))))
+
+
+@lru_cache(maxsize=1)
+def _counts(head: Broadcast) -> dict[bytes, int]:
+    return dict(zip(head.value["token"].to_pylist(), head.value["n"].to_pylist()))
+
+
 def _scorer(tree_rows: Broadcast, head: Broadcast, below: float):
     kind = pa.struct([("n_tokens", pa.int64()), ("n_known", pa.int64()), ("base", pa.float64()), ("score", pa.float64()), ("rare", pa.list_(pa.binary()))])
 
-    trees: list[SuffixTree] = []  # one for each task, made when it meets its first text
-
     @F.arrow_udf("struct<n_tokens:bigint,n_known:bigint,base:double,score:double,rare:array<binary>>")
     def score(texts: pa.Array) -> pa.Array:
-        if not trees:
-            trees.append(SuffixTree(tree_rows.value))
-        tree, known = trees[0], head.value
+        tree, known = _tree(tree_rows), _counts(head)
         out = []
         for text in texts:
             tokens = tokens_of(text.as_py())
