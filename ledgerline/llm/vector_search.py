@@ -3,8 +3,9 @@
 The tree is fitted to a bounded sample; then every vector is put into one of its leaves. A query goes through
 the tree with a priority queue of branches, nearest centre first, and so meets leaves in a good order. How many
 leaves it visits is calibrated: some queries are compared with all vectors, and visits are widened until the
-leaves hold ``RECALL`` of their true neighbours. Large leaves are cut into blocks that are searched apart, so
-one very common vector does not land in one task.
+leaves hold ``RECALL`` of their true neighbours. The tree has about ``LEAVES`` leaves however many vectors there
+are, so that a query is sent to equally many places at every size. Large leaves are cut into blocks that are
+searched apart, so one very common vector does not land in one task.
 
 Vectors that are null or zero, hold a null or a non-finite component, or differ in length from most others take
 no part. Equal scores go to the smaller id; scores that agree to 12 decimals are equal.
@@ -25,11 +26,12 @@ from ledgerline.sources.store import new_run_folder
 
 SAMPLE = 20_000
 BRANCHES = 8
-# Vectors of a leaf that the tree aims at, and its least number in the sample.
-LEAF, LEAST_SAMPLED = 250, 8
+# Leaves that the tree aims at, and the least number of sampled vectors in one.
+LEAVES, LEAST_SAMPLED = 64, 8
 CALIBRATION_QUERIES = 200
 RECALL = 0.97
-BLOCK = 5_000
+# Vectors of a leaf that one task searches at a time, and queries that are scored together.
+BLOCK, TOGETHER = 20_000, 200
 
 
 def unit(vectors) -> np.ndarray:
@@ -40,9 +42,9 @@ def unit(vectors) -> np.ndarray:
 class Tree:
     """Centres of nested clusters; a leaf has a number."""
 
-    def __init__(self, vectors: np.ndarray, least: int):
+    def __init__(self, vectors: np.ndarray):
         self.leaves = 0
-        self.root = self._grown(vectors, max(least, LEAST_SAMPLED), np.random.default_rng(0))
+        self.root = self._grown(vectors, max(len(vectors) // LEAVES, LEAST_SAMPLED), np.random.default_rng(0))
 
     def _grown(self, vectors: np.ndarray, least: int, random: np.random.Generator):
         if len(vectors) > BRANCHES * 2 and len(vectors) > 2 * least:
@@ -91,11 +93,15 @@ def _best(queries: pd.DataFrame, rows: pd.DataFrame, k: int) -> pd.DataFrame:
     rows = rows.sort_values("id")
     ids, vectors, asked = rows["id"].to_numpy(), unit(rows["vector"]), unit(queries["vector"])
     found = []
-    for at in range(0, len(queries) if len(rows) else 0, 500):
-        scores = asked[at : at + 500] @ vectors.T
-        for query, row in zip(queries["id"].to_numpy()[at : at + 500], scores):
-            order = np.argsort(-row.round(12), kind="stable")[: k + np.count_nonzero(ids == query)]
-            found += [(query, ids[j], row[j]) for j in order if ids[j] != query][:k]
+    for at in range(0, len(queries) if len(rows) else 0, TOGETHER):
+        scores = asked[at : at + TOGETHER] @ vectors.T
+        for query, row in zip(queries["id"].to_numpy()[at : at + TOGETHER], scores):
+            others = (ids != query).nonzero()[0]
+            rounded = row[others].round(12)
+            if len(others) > k:  # ties with the last one stay until the ids decide
+                near = rounded >= np.partition(rounded, -k)[-k]
+                others, rounded = others[near], rounded[near]
+            found += [(query, ids[j], row[j]) for j in others[np.argsort(-rounded, kind="stable")[:k]]]
     return pd.DataFrame(found, columns=["query_id", "id", "score"])
 
 
@@ -119,7 +125,7 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 5, key: str =
     usable = usable.where(F.size("vector") == length)
     chance = F.shiftrightunsigned(F.xxhash64("id", F.lit("sample")), 11) / F.lit(2.0**53)
     share = min(1.0, SAMPLE / max(count, 1))
-    tree = Tree(unit(usable.where(chance < share).select("vector").toPandas()["vector"]), round(LEAF * share))
+    tree = Tree(unit(usable.where(chance < share).select("vector").toPandas()["vector"]))
     kind = vectors.schema[key].dataType.simpleString()
     found_kind = f"query_id {kind}, id {kind}, score double"
 
