@@ -98,15 +98,21 @@ def count_contexts(texts: DataFrame) -> DataFrame:
 
 
 def kept_contexts(counts: DataFrame, least_gain: float) -> DataFrame:
-    """The rows of ``counts`` whose contexts pass the divergence test, and those of the empty context."""
+    """The rows of ``counts`` whose contexts pass the divergence test, and those of the empty context.
+
+    A context met ``total`` times gains at most total * ln(all / total), as its suffix has met each next byte at
+    least as often. Contexts whose bound is too low, nearly all of them, are left out before anything is joined.
+    """
+    all_bytes = counts.where("size = 0").agg(F.sum("n")).first()[0] or 0
     suffix = F.expr("context & (shiftleft(1L, 8 * (size - 1)) - 1)")
     totals = counts.groupBy("size", "context").agg(F.sum("n").alias("total"))
-    with_totals = counts.join(totals, ["size", "context"])
+    possible = (F.col("size") == 0) | (F.col("total") * F.log(all_bytes / F.col("total")) >= least_gain * all_bytes * (1 - 1e-9))
+    # The bound grows with the total up to all / e; beyond, a context is frequent enough to be tried anyway.
+    with_totals = counts.join(totals.where(possible | (F.col("total") > all_bytes / 3)), ["size", "context"])
     shorter = with_totals.select((F.col("size") + 1).alias("size"), F.col("context").alias("suffix"), "next", (F.col("n") / F.col("total")).alias("expected"))
     longer = with_totals.where("size > 0").withColumn("suffix", suffix)
     gain = F.sum(F.col("n") * F.log(F.col("n") / F.col("total") / F.col("expected")))
     gains = longer.join(shorter, ["size", "suffix", "next"]).groupBy("size", "context").agg(gain.alias("gain"))
-    all_bytes = counts.where("size = 0").agg(F.sum("n")).first()[0] or 0
     kept = gains.where(F.col("gain") >= least_gain * all_bytes).select("size", "context")
     return counts.join(kept, ["size", "context"], "left_semi").union(counts.where("size = 0"))
 
