@@ -7,7 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.operators.joins import broadcast_if_small
 
 ACCEPTED_TRADE_STATUSES = ("FILLED", "FAILED", "CANCELLED", "PENDING")
 
@@ -48,9 +47,9 @@ def relationships(child: DataFrame, column: str, parent: DataFrame, field: str)
     """Child rows whose non-NULL ``column`` matches no ``field`` of ``parent`` (exact text).
 
     Missing keys are found per distinct key; the child rows are then picked with a semi-join
-    against those keys, broadcast when their number is checked to be small.
+    against those keys; adaptive execution picks the join from their real size.
     """
-    missing = broadcast_if_small(_missing_keys(child, column, parent, field).select(column))
+    missing = _missing_keys(child, column, parent, field).select(column)
     return child.join(missing, on=column, how="left_semi")
 
 

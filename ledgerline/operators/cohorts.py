@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions.times import run_time, timestamp_literal
-from ledgerline.operators.joins import broadcast_if_small
 
 ANCHORS = ("p2p_then_trade", "first_activity")
 
@@ -30,7 +29,7 @@ def user_activity(trades: DataFrame, p2p: DataFrame) -> DataFrame:
 
 
 def _with_category(events: DataFrame, tokens: DataFrame) -> DataFrame:
-    dims = broadcast_if_small(tokens.select("token_id", F.col("category").alias("__category")))
+    dims = tokens.select("token_id", F.col("category").alias("__category"))
     return events.join(dims, on="token_id", how="left").withColumn(
         "token_category", F.coalesce(F.col("__category"), F.lit("unknown"))
     )

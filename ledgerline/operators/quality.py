@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.functions.times import run_time, timestamp_literal
-from ledgerline.operators.joins import broadcast_if_small
 from ledgerline.operators.quantiles import approx_quantile, discrete_quantile
 
 CHECK_NAMES = ("duplicate_trades", "failed_trades", "high_value_trades", "high_p2p_transfers")
@@ -92,14 +91,14 @@ def high_p2p_transfers(
     """Transfers of any time whose amount exceeds their token's recent q-quantile.
 
     Thresholds are computed per token from the last ``days``; tokens without recent transfers and
-    NULL tokens are never flagged. The threshold table has one row per token and is broadcast
-    after a size check, so a token holding most transfers causes no skewed join partition. One
-    row dated ``as_of``.
+    NULL tokens are never flagged. The transfers are first counted per token and amount, so a token
+    holding most transfers brings only its distinct amounts to the join. One row dated ``as_of``.
     """
     recent = _recent(p2p.filter(F.col("token_id").isNotNull()), as_of, days).select("token_id", "amount")
-    thresholds = broadcast_if_small(_thresholds(recent, "amount", ["token_id"], q, exact, accuracy))
-    flagged = p2p.join(thresholds, on="token_id", how="inner")
-    counted = flagged.agg(F.count_if(F.col("amount") > F.col("threshold")).alias("c"))
+    thresholds = _thresholds(recent, "amount", ["token_id"], q, exact, accuracy)
+    amounts = p2p.groupBy("token_id", "amount").agg(F.count(F.lit(1)).alias("n"))
+    flagged = amounts.join(thresholds, on="token_id", how="inner").filter(F.col("amount") > F.col("threshold"))
+    counted = flagged.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("c"))
     return _report(counted, F.lit(as_of.date()), "high_p2p_transfers", F.col("c"))
 
 

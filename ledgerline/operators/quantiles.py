@@ -7,7 +7,8 @@ contain the k-th value:
 1. Split points from ``percentile_approx`` around q, then an exact histogram of the values
    against them, give a band holding the target and the exact count of values below it.
 2. While a band still holds more than ``max_exact_rows`` values, new split points are taken
-   inside the band and the histogram is repeated on the band's rows alone.
+   inside the band and the histogram is repeated on the band's rows alone. A band of one
+   repeated value is final whatever its size.
 3. The remaining few values per group are ranked exactly.
 
 Every pass is a distributed aggregation; only one small row per group (the band) travels
@@ -24,7 +25,6 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerline.operators.joins import broadcast_if_small
 from ledgerline.sources.store import shared_folder
 
 
@@ -53,7 +53,6 @@ def discrete_quantile(
     accuracy: int = 10_000,
     grid: int = 32,
     max_exact_rows: int = 100_000,
-    max_rounds: int = 12,
 ) -> DataFrame:
     """Per group, the smallest value with at least ``q`` of the group's values at or below it.
 
@@ -80,14 +79,16 @@ def discrete_quantile(
     start = start.withColumn("k", F.greatest(F.col("k"), F.lit(1))).cache()
 
     def histogram(rows: DataFrame, splits: DataFrame) -> DataFrame:
-        cuts = broadcast_if_small(splits.select(*groups, "s"))
+        cuts = splits.select(*groups, "s")
         joined = rows.join(cuts, on=groups, how="inner")
-        return joined.groupBy(*groups, F.size(F.filter("s", lambda x: x < F.col("v"))).alias("b")).agg(
+        # A split's own value has a bucket to itself, so every round narrows every open band.
+        below = 2 * F.size(F.filter("s", lambda x: x < F.col("v")))
+        return joined.groupBy(*groups, (below + F.exists("s", lambda x: x == F.col("v")).cast("int")).alias("b")).agg(
             F.count(F.lit(1)).alias("c"), F.min("v").alias("mn"), F.max("v").alias("mx")
         )
 
     def band_rows(rows: DataFrame, state: DataFrame) -> DataFrame:
-        band = broadcast_if_small(state.select(*groups, "lo", "hi"))
+        band = state.select(*groups, "lo", "hi")
         joined = rows.join(band, on=groups, how="inner")
         return joined.filter((F.col("v") >= F.col("lo")) & (F.col("v") <= F.col("hi"))).select(*groups, "v")
 
@@ -97,7 +98,7 @@ def discrete_quantile(
     state = _choose_bucket(histogram(vals, start), start, groups).cache()
     cached = [vals, start, state]
     rows = band_rows(vals, state)
-    for _ in range(max_rounds):
+    while True:
         open_groups = state.filter((F.col("inside") > max_exact_rows) & (F.col("lo") < F.col("hi")))
         if open_groups.isEmpty():
             break

@@ -2,14 +2,15 @@
 
 Every job takes ``(spark, location)``, where ``location`` holds ``raw_trades``,
 ``raw_trades_next``, ``raw_p2p_transfers``, ``raw_p2p_transfers_next``, ``raw_users`` and
-``raw_tokens``, and returns a DataFrame. Jobs that store tables write to a fresh project folder
-under the session's shared folder and return the stored rows, read back from storage.
+``raw_tokens``, and returns a DataFrame. Jobs that store tables return the stored rows, read back from
+storage. Those that take a ``warehouse`` keep their tables there from run to run: a fact build replaces the
+earlier fact, a mart is merged into the stored one on its keys. Without one, and in the other jobs, tables
+go to a fresh folder under the session's shared folder.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import threading
 from collections.abc import Callable
 import time
 import uuid
@@ -54,15 +55,15 @@ def stg_tokens(spark: SparkSession, location: str) -> DataFrame:
 # Facts
 
 
-def build_fact_trades(spark: SparkSession, location: str) -> DataFrame:
+def build_fact_trades(spark: SparkSession, location: str, warehouse: str | None = None) -> DataFrame:
     """First build of the trade fact: clean and type raw trades, store, replacing any earlier one."""
-    p = Project(spark, location)
+    p = Project(spark, location, warehouse)
     return p.write(p.trades(), "fact_trades")
 
 
-def build_fact_p2p(spark: SparkSession, location: str) -> DataFrame:
+def build_fact_p2p(spark: SparkSession, location: str, warehouse: str | None = None) -> DataFrame:
     """First build of the transfer fact: type raw transfers and store."""
-    p = Project(spark, location)
+    p = Project(spark, location, warehouse)
     return p.write(p.p2p(), "fact_p2p")
 
 
@@ -76,80 +77,80 @@ def dedup_fact_p2p(spark: SparkSession, location: str) -> DataFrame:
     return latest_transfers(Project(spark, location).p2p())
 
 
-def merge_fact_trades_next(spark: SparkSession, location: str) -> DataFrame:
-    """Store the first trade load, then upsert the next load into it on ``trade_id``."""
-    p = Project(spark, location)
-    p.store_first_trades()
+def merge_fact_trades_next(spark: SparkSession, location: str, warehouse: str | None = None) -> DataFrame:
+    """Upsert the next trade load on ``trade_id`` into the stored fact, which the first load starts if there is none."""
+    p = Project(spark, location, warehouse)
+    if not p.store.exists("fact_trades"):
+        p.store_first_trades()
     return p.merge_next_trades()
 
 
-def merge_fact_p2p_next(spark: SparkSession, location: str) -> DataFrame:
-    """Store the first transfer load, then upsert the next load into it on ``transfer_id``."""
-    p = Project(spark, location)
-    p.store_first_transfers()
+def merge_fact_p2p_next(spark: SparkSession, location: str, warehouse: str | None = None) -> DataFrame:
+    """Upsert the next transfer load on ``transfer_id`` into the stored fact, which the first load starts if there is none."""
+    p = Project(spark, location, warehouse)
+    if not p.store.exists("fact_p2p"):
+        p.store_first_transfers()
     return p.merge_next_transfers()
 
 
 def restart_fact_trades_merge(spark: SparkSession, location: str, stop_after_seconds: float = 0.0) -> DataFrame:
     """Recovery drill for the trade merge: cancel a running merge, then run it again.
 
-    The first attempt runs under its own job group and is cancelled as soon as one of its Spark
-    jobs is running (or after ``stop_after_seconds``), as losing the Spark driver would stop it. The store
-    then still serves a complete version, and the second attempt finishes the load; merging is
-    idempotent, so the stored table equals one uninterrupted merge whichever point was reached.
+    The first attempt runs under its own job group and is cancelled once one of its Spark jobs is running and
+    ``stop_after_seconds`` have passed, as losing the Spark driver would stop it. The store then still serves a
+    complete version, and the second attempt finishes the load; merging is idempotent, so the stored table
+    equals one uninterrupted merge whichever point was reached. An attempt that fails without being cancelled
+    raises its error.
     """
     p = Project(spark, location)
     p.store_first_trades()
     sc = spark.sparkContext
     group = f"ledgerline-merge-{uuid.uuid4().hex[:8]}"
-    finished = threading.Event()
+    errors: list[Exception] = []
 
     def attempt() -> None:
         sc.setJobGroup(group, "trade merge, first attempt", interruptOnCancel=True)
         try:
             p.merge_next_trades()
-        except Exception:
-            # The cancelled attempt fails; the store still serves its last committed version.
-            pass
-        finally:
-            finished.set()
+        except Exception as error:
+            errors.append(error)
 
     worker = InheritableThread(target=attempt)
-    worker.start()
-    deadline = time.monotonic() + 120
     started = time.monotonic()
-    while not finished.is_set() and time.monotonic() < deadline:
-        running = sc.statusTracker().getJobIdsForGroup(group)
-        if running and time.monotonic() - started >= stop_after_seconds:
+    worker.start()
+    cancelled = False
+    while worker.is_alive() and not cancelled:
+        if time.monotonic() - started >= stop_after_seconds and sc.statusTracker().getActiveJobsIds() and sc.statusTracker().getJobIdsForGroup(group):
             sc.cancelJobGroup(group)
-            break
+            cancelled = True
         time.sleep(0.05)
     worker.join()
-    p.store.read("fact_trades")
+    if errors and not (cancelled and "cancel" in str(errors[0]).lower()):
+        raise errors[0]
     return p.merge_next_trades()
 
 
 # Token concentration
 
 
-def _concentration(spark: SparkSession, location: str, grain: str) -> DataFrame:
-    p = Project(spark, location)
+def _concentration(spark: SparkSession, location: str, grain: str, warehouse: str | None) -> DataFrame:
+    p = Project(spark, location, warehouse)
     return p.merge(concentration.token_concentration(p.trades(), grain), f"token_concentration_{grain}")
 
 
-def token_concentration_daily(spark: SparkSession, location: str) -> DataFrame:
+def token_concentration_daily(spark: SparkSession, location: str, warehouse: str | None = None) -> DataFrame:
     """USD volume and market share per token and UTC day, merged into the stored mart."""
-    return _concentration(spark, location, "daily")
+    return _concentration(spark, location, "daily", warehouse)
 
 
-def token_concentration_weekly(spark: SparkSession, location: str) -> DataFrame:
+def token_concentration_weekly(spark: SparkSession, location: str, warehouse: str | None = None) -> DataFrame:
     """USD volume and market share per token and ISO week, merged into the stored mart."""
-    return _concentration(spark, location, "weekly")
+    return _concentration(spark, location, "weekly", warehouse)
 
 
-def token_concentration_monthly(spark: SparkSession, location: str) -> DataFrame:
+def token_concentration_monthly(spark: SparkSession, location: str, warehouse: str | None = None) -> DataFrame:
     """USD volume and market share per token and month, merged into the stored mart."""
-    return _concentration(spark, location, "monthly")
+    return _concentration(spark, location, "monthly", warehouse)
 
 
 def _first_loads_then_next(p: Project, target: Callable[[], DataFrame], transfers: bool = False) -> dict[str, DataFrame]:
@@ -207,29 +208,29 @@ def token_concentration_index_monthly(spark: SparkSession, location: str) -> Dat
 # User summaries
 
 
-def _summary(spark: SparkSession, location: str, grain: str) -> DataFrame:
-    p = Project(spark, location)
+def _summary(spark: SparkSession, location: str, grain: str, warehouse: str | None) -> DataFrame:
+    p = Project(spark, location, warehouse)
     return p.merge(summaries.user_summary(p.trades(), grain), f"user_summary_{grain}")
 
 
-def user_summary_daily(spark: SparkSession, location: str) -> DataFrame:
+def user_summary_daily(spark: SparkSession, location: str, warehouse: str | None = None) -> DataFrame:
     """Per user and UTC day: distinct trades, total and mean value, SUCCESS count; stored."""
-    return _summary(spark, location, "daily")
+    return _summary(spark, location, "daily", warehouse)
 
 
-def user_summary_weekly(spark: SparkSession, location: str) -> DataFrame:
+def user_summary_weekly(spark: SparkSession, location: str, warehouse: str | None = None) -> DataFrame:
     """Per user and ISO week; stored."""
-    return _summary(spark, location, "weekly")
+    return _summary(spark, location, "weekly", warehouse)
 
 
-def user_summary_monthly(spark: SparkSession, location: str) -> DataFrame:
+def user_summary_monthly(spark: SparkSession, location: str, warehouse: str | None = None) -> DataFrame:
     """Per user and month; stored."""
-    return _summary(spark, location, "monthly")
+    return _summary(spark, location, "monthly", warehouse)
 
 
-def user_summary_lifetime(spark: SparkSession, location: str) -> DataFrame:
+def user_summary_lifetime(spark: SparkSession, location: str, warehouse: str | None = None) -> DataFrame:
     """Per user over all time; stored."""
-    return _summary(spark, location, "lifetime")
+    return _summary(spark, location, "lifetime", warehouse)
 
 
 def user_summary_lifetime_filled(spark: SparkSession, location: str) -> DataFrame:
@@ -296,9 +297,9 @@ def activity_events(spark: SparkSession, location: str) -> DataFrame:
     return cohorts.activity_events(p.trades(), p.p2p(), p.tokens())
 
 
-def user_retention(spark: SparkSession, location: str) -> DataFrame:
+def user_retention(spark: SparkSession, location: str, warehouse: str | None = None) -> DataFrame:
     """Distinct active users per cohort, region, category and day offset; stored."""
-    p = Project(spark, location)
+    p = Project(spark, location, warehouse)
     return p.merge(cohorts.user_retention(p.trades(), p.p2p(), p.users(), p.tokens()), "user_retention")
 
 
@@ -326,9 +327,9 @@ def user_retention_incremental(spark: SparkSession, location: str) -> DataFrame:
     return p.merge(since_high_water_mark(fresh, built["target"], "cohort_date"), "user_retention")
 
 
-def cross_product_funnel(spark: SparkSession, location: str) -> DataFrame:
+def cross_product_funnel(spark: SparkSession, location: str, warehouse: str | None = None) -> DataFrame:
     """Cohort size, 7-day P2P and 30-day trade adoption, mean days to trade; stored."""
-    p = Project(spark, location)
+    p = Project(spark, location, warehouse)
     return p.merge(cohorts.cross_product_funnel(p.trades(), p.p2p(), p.users()), "cross_product_funnel")
 
 
@@ -403,16 +404,22 @@ def dq_high_p2p_transfers_exact(spark: SparkSession, location: str) -> DataFrame
     return quality.high_p2p_transfers(Project(spark, location).p2p(), REPORT_AS_OF, exact=True)
 
 
-def data_quality_report(spark: SparkSession, location: str) -> DataFrame:
+def _typed_once(p: Project) -> tuple[DataFrame, DataFrame]:
+    """The columns that the checks read, stored, so that four checks parse the raw text only once."""
+    trades = p.trades().select("trade_id", "event_ts_utc", "status", "trade_value_usd")
+    return p.write(trades, "checked_trades"), p.write(p.p2p().select("token_id", "event_ts_utc", "amount"), "checked_transfers")
+
+
+def data_quality_report(spark: SparkSession, location: str, warehouse: str | None = None) -> DataFrame:
     """The four checks in one long table; stored, merged on date and check."""
-    p = Project(spark, location)
-    return p.merge(quality.data_quality_report(p.trades(), p.p2p(), REPORT_AS_OF), "data_quality_check")
+    p = Project(spark, location, warehouse)
+    return p.merge(quality.data_quality_report(*_typed_once(p), REPORT_AS_OF), "data_quality_check")
 
 
 def data_quality_report_exact(spark: SparkSession, location: str) -> DataFrame:
     """The report with exact percentile thresholds."""
     p = Project(spark, location)
-    return quality.data_quality_report(p.trades(), p.p2p(), REPORT_AS_OF, exact=True)
+    return quality.data_quality_report(*_typed_once(p), REPORT_AS_OF, exact=True)
 
 
 def data_quality_report_incremental(spark: SparkSession, location: str) -> DataFrame:

@@ -99,7 +99,14 @@ def full_refresh_run(spark: SparkSession, location: str, warehouse: str | None =
     p = Project(spark, location, warehouse)
     as_of = as_of or run_time()
     _publish_staging(p, TRADES, TRANSFERS)
-    raw_trades, raw_p2p = p.trades(TRADES, run_time()), p.p2p(TRANSFERS, run_time())
+    # Typed once and stored, repeats included: the facts and the quality checks all read these.
+    typed = build_concurrently(
+        {
+            "trades": lambda: p.write(p.trades(TRADES, run_time()), "typed_trades"),
+            "transfers": lambda: p.write(p.p2p(TRANSFERS, run_time()), "typed_transfers"),
+        }
+    )
+    raw_trades, raw_p2p = typed["trades"], typed["transfers"]
     facts = build_concurrently(
         {
             "fact_trades": lambda: p.write(latest_trades(raw_trades), "fact_trades"),

@@ -216,3 +216,11 @@ def test_high_water_mark(spark):
     empty = spark.createDataFrame([], "d date")
     assert len(since_high_water_mark(source, empty, "d").collect()) == 3
     assert len(since_high_water_mark(source, None, "d").collect()) == 3
+
+
+def test_transfers_above_their_tokens_threshold_are_counted(spark):
+    when = AS_OF - dt.timedelta(days=1)
+    rows = [("a", when, 1.0)] * 999 + [("a", when, 50.0), ("a", AS_OF - dt.timedelta(days=90), 50.0), ("b", when, 70.0), (None, when, 9e9)]
+    transfers = spark.createDataFrame(rows, "token_id string, event_ts_utc timestamp_ntz, amount double")
+    for exact in (False, True):
+        assert quality.high_p2p_transfers(transfers, AS_OF, exact=exact).first()["cnt"] == 2

@@ -72,3 +72,10 @@ def test_approx_quantile_rank_error_is_bounded(spark):
     k = math.ceil(0.999 * len(values))
     rank = ranks.index(t) + 1
     assert abs(rank - k) <= 0.001 * len(values)
+
+
+def test_exact_quantile_where_most_values_are_equal(spark):
+    values = [5.0] * 3000 + [float(i) / 1000 for i in range(40)]
+    df = spark.createDataFrame([(v,) for v in values], "v double")
+    for q in (0.5, 0.01):
+        assert [r.threshold for r in discrete_quantile(df, "v", q=q, max_exact_rows=10, grid=4).collect()] == [brute(values, q)]

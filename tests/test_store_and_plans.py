@@ -82,3 +82,13 @@ def test_write_table_replaces_and_reads_back(spark, tmp_path):
     write_table(spark.createDataFrame([(1,)], "x int"), path)
     write_table(spark.createDataFrame([(2,), (3,)], "x int"), path)
     assert sorted(r.x for r in read_table(spark, path).collect()) == [2, 3]
+
+
+def test_a_lasting_warehouse_replaces_facts_and_merges_marts(spark, sf0001, tmp_path):
+    warehouse = f"file://{tmp_path}/warehouse"
+    for _ in range(2):
+        fact = jobs.build_fact_trades(spark, sf0001, warehouse).count()
+        mart = jobs.token_concentration_daily(spark, sf0001, warehouse).count()
+    assert fact == jobs.build_fact_trades(spark, sf0001).count()
+    assert mart == jobs.token_concentration_daily(spark, sf0001).count()
+    assert len(TableStore(spark, warehouse).committed_versions("fact_trades")) == 2
