@@ -8,6 +8,7 @@ a large share of all events costs one small group per day, not one huge join par
 from __future__ import annotations
 
 import datetime as dt
+from math import ceil, log2
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -147,7 +148,7 @@ def user_retention(
     Events are first reduced to (user, day, category, product) with map-side combining. A window
     over each user's reduced rows gives the first times that define the cohort, so the raw events
     are scanned once and the join with users reuses the window's partitioning by user. Counts are
-    exact unless ``approx_rsd`` asks for HyperLogLog++ estimates with that relative standard
+    exact unless ``approx_rsd`` asks for HyperLogLog estimates with that relative standard
     deviation.
     """
     loaded = timestamp_literal(loaded_at or run_time())
@@ -164,7 +165,8 @@ def user_retention(
     users_active = (
         F.count_distinct("user_id")
         if approx_rsd is None
-        else F.approx_count_distinct("user_id", rsd=approx_rsd)
+        # A sketch of few users is small; hashing first lets an empty id count too.
+        else F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64("user_id"), ceil(2 * log2(1.04 / approx_rsd))))
     )
     return (
         pairs.select(
