@@ -2,36 +2,40 @@
 
 The tree predicts the next byte of a text from the longest context it has kept, of at most ``LONGEST`` bytes. A
 context is kept if its next bytes diverge enough from those of its own suffix: its count times the Kullback-
-Leibler divergence must reach ``LEAST_GAIN`` of all bytes. As the bytes of a corpus hold at most ln 256 each,
-that bounds the contexts of every length by 5.6 / ``LEAST_GAIN``, whatever the size of the corpus. A context's
-distribution is smoothed with that of its longest kept suffix, by the number of different bytes it has seen.
+Leibler divergence must reach ``LEAST_GAIN``, in nats. That bar is the same for every corpus, so the tree grows
+with what there is to learn from. A context's distribution is smoothed with that of its longest kept suffix, by
+the number of different bytes it has seen.
+
+The tree is never in one place. Every window of the texts, ``LONGEST`` bytes and the next, is a row; so is each
+of its shorter ends. Chances are worked out from the shortest ends to whole windows, each from the one before by a
+join in which no key has more than 256 rows.
 
 Texts are lower-cased (A-Z) and read as words between single spaces, then one end. The plain model gives each
 token, the end included, the probability (c + 0.5) / (N + 0.5 (V + 1)), where c is the token's count in
 training, N all counts and V the number of different tokens. A null text is empty: only the end.
 
-All training texts are counted. The counts of the ``HEAD`` most frequent tokens go to every task; the others
-are looked up by a join, in which no token is frequent.
+All training texts are counted. The counts of the ``HEAD`` most frequent tokens and the chances of the
+``HEAD_WINDOWS`` most frequent windows go to every task; the others are looked up by joins, in which none is frequent.
 """
 
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 from math import log10
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.sources.store import new_run_folder
 
-LONGEST = 5
-LEAST_GAIN = 5e-6
-HEAD = 200_000
+LONGEST = 7  # with the next byte, a window fills 64 bits
+LEAST_GAIN = 5.0
+HEAD, HEAD_WINDOWS = 200_000, 4_000_000
 END = b"\n"
 # Different tokens, or bytes of text, that a task counts before it hands on what it has.
 _FLUSH_TOKENS, _FLUSH_BYTES = 300_000, 4 << 20
@@ -62,8 +66,8 @@ def count_tokens(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(count, "token binary, n bigint").groupBy("token").agg(F.sum("n").alias("n"))
 
 
-def _windows(bodies: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Every byte of the texts with the ``LONGEST`` before it, packed into one number, and the counts."""
+def _windows(bodies: list[bytes]) -> np.ndarray:
+    """Every byte of the texts, in order, packed into one number with the ``LONGEST`` before it."""
     start = END * LONGEST + b" "
     data = np.frombuffer(b"".join(start + body for body in bodies), np.uint8)
     predicted = np.ones(len(data), bool)
@@ -73,71 +77,69 @@ def _windows(bodies: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     packed = np.zeros(len(data) - LONGEST, np.uint64)
     for k in range(LONGEST + 1):
         packed = (packed << np.uint64(8)) | data[k : len(data) - LONGEST + k]
-    return np.unique(packed.view(np.int64)[predicted[LONGEST:]], return_counts=True)
+    return packed.view(np.int64)[predicted[LONGEST:]]
+
 
+def count_windows(texts: DataFrame) -> DataFrame:
+    """(packed, n, met) over ``texts`` (text, learnt): how often each window is in learnt texts, and in all."""
 
-def count_contexts(texts: DataFrame) -> DataFrame:
-    """(size, context, next, n) for contexts of every size, over the only column of ``texts``."""
+    def counted(bodies: list[bytes], learnt: bool) -> pa.RecordBatch:
+        packed, met = np.unique(_windows(bodies), return_counts=True)
+        return pa.RecordBatch.from_arrays([pa.array(x) for x in (packed, met * learnt, met)], ["packed", "n", "met"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bodies, size = [], 0
+        bodies, size = {True: [], False: []}, {True: 0, False: 0}
         for batch in batches:
-            for text in batch.column(0):
-                bodies.append(_body(tokens_of(text.as_py())))
-                size += len(bodies[-1])
-                if size >= _FLUSH_BYTES:
-                    yield pa.RecordBatch.from_arrays([pa.array(x) for x in _windows(bodies)], ["packed", "n"])
-                    bodies, size = [], 0
-        if bodies:
-            yield pa.RecordBatch.from_arrays([pa.array(x) for x in _windows(bodies)], ["packed", "n"])
+            for text, learnt in zip(batch.column(0), batch.column(1).to_pylist()):
+                bodies[learnt].append(_body(tokens_of(text.as_py())))
+                size[learnt] += len(bodies[learnt][-1])
+                if size[learnt] >= _FLUSH_BYTES:
+                    yield counted(bodies[learnt], learnt)
+                    bodies[learnt], size[learnt] = [], 0
+        for learnt, rest in bodies.items():
+            if rest:
+                yield counted(rest, learnt)
 
-    longest = texts.mapInArrow(count, "packed bigint, n bigint").groupBy("packed").agg(F.sum("n").alias("n"))
-    sizes = longest.select("packed", "n", F.explode(F.sequence(F.lit(0), F.lit(LONGEST))).alias("size"))
-    context = F.expr("shiftrightunsigned(packed, 8) & (shiftleft(1L, 8 * size) - 1)")
-    return sizes.groupBy("size", context.alias("context"), F.expr("packed & 255").alias("next")).agg(F.sum("n").alias("n"))
+    found = texts.mapInArrow(count, "packed bigint, n bigint, met bigint")
+    return found.groupBy("packed").agg(F.sum("n").alias("n"), F.sum("met").alias("met"))
 
 
-def kept_contexts(counts: DataFrame, least_gain: float) -> DataFrame:
-    """The rows of ``counts`` whose contexts pass the divergence test, and those of the empty context.
+def window_chances(windows: DataFrame, least_gain: float, stored: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
+    """(packed, chance) of every window: the tree's probability of its last byte after the others.
 
-    A context met ``total`` times gains at most total * ln(all / total), as its suffix has met each next byte at
-    least as often. Contexts whose bound is too low, nearly all of them, are left out before anything is joined.
+    ``stored`` keeps a table under a name and returns it.
     """
-    all_bytes = counts.where("size = 0").agg(F.sum("n")).first()[0] or 0
-    suffix = F.expr("context & (shiftleft(1L, 8 * (size - 1)) - 1)")
-    totals = counts.groupBy("size", "context").agg(F.sum("n").alias("total"))
-    possible = (F.col("size") == 0) | (F.col("total") * F.log(all_bytes / F.col("total")) >= least_gain * all_bytes * (1 - 1e-9))
-    # The bound grows with the total up to all / e; beyond, a context is frequent enough to be tried anyway.
-    with_totals = counts.join(totals.where(possible | (F.col("total") > all_bytes / 3)), ["size", "context"])
-    shorter = with_totals.select((F.col("size") + 1).alias("size"), F.col("context").alias("suffix"), "next", (F.col("n") / F.col("total")).alias("expected"))
-    longer = with_totals.where("size > 0").withColumn("suffix", suffix)
-    gain = F.sum(F.col("n") * F.log(F.col("n") / F.col("total") / F.col("expected")))
-    gains = longer.join(shorter, ["size", "suffix", "next"]).groupBy("size", "context").agg(gain.alias("gain"))
-    kept = gains.where(F.col("gain") >= least_gain * all_bytes).select("size", "context")
-    return counts.join(kept, ["size", "context"], "left_semi").union(counts.where("size = 0"))
-
-
-class State(dict):
-    """A context with, for each next byte met so far, its log10 probability and the state that follows."""
-
-    def __init__(self, tree: SuffixTree, context: bytes):
-        super().__init__()
-        self.tree, self.context = tree, context
-
-    def __missing__(self, byte: int) -> tuple[float, State]:
-        self[byte] = step = log10(self.tree.chance(self.context, byte)), self.tree.state(self.context + bytes([byte]))
-        return step
+    ends = {LONGEST: windows.select("packed", "n")}
+    for size in range(LONGEST - 1, -1, -1):
+        end = F.col("packed").bitwiseAND(F.lit((1 << 8 * (size + 1)) - 1))
+        ends[size] = stored(ends[size + 1].groupBy(end.alias("packed")).agg(F.sum("n").alias("n")), f"ends-{size}")
+    total = ends[0].agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    share = F.try_divide(F.col("n"), F.lit(total))
+    chances = ends[0].select("packed", ((F.col("n") + 0.5) / (total + 128)).alias("chance"), share.alias("share"))
+    for size in range(1, LONGEST + 1):
+        suffix = F.col("packed").bitwiseAND(F.lit((1 << 8 * size) - 1))
+        shorter = chances.select(F.col("packed").alias("suffix"), F.col("chance").alias("before"), F.col("share").alias("expected"))
+        context = Window.partitionBy(F.shiftrightunsigned("packed", 8))
+        both = ends[size].withColumn("suffix", suffix).join(shorter, "suffix").withColumns(
+            {"total": F.sum("n").over(context), "kinds": F.count_if(F.col("n") > 0).over(context)}
+        )
+        share = F.try_divide("n", "total")
+        gain = F.sum(F.when(F.col("n") > 0, F.col("n") * F.log(share / F.col("expected")))).over(context)
+        smoothed = (F.col("n") + F.col("kinds") * F.col("before")) / (F.col("total") + F.col("kinds"))
+        chance = F.when(gain >= least_gain, smoothed).otherwise(F.col("before"))
+        chances = stored(both.select("packed", chance.alias("chance"), share.alias("share")), f"chances-{size}")
+    return chances.select("packed", "chance")
 
 
 class SuffixTree:
+    """A tree small enough for memory; it defines the chances."""
+
     def __init__(self, rows: Iterable[tuple[int, int, int, int]]):
         """rows: size, context, next byte and count."""
         self.counts: dict[bytes, dict[int, int]] = {b"": {}}
         for size, context, byte, n in rows:
             self.counts.setdefault(context.to_bytes(size, "big"), {})[byte] = n
         self.totals = {context: sum(found.values()) for context, found in self.counts.items()}
-        # A context is reached through its beginnings, so each of these is a state too.
-        self.states = {context[:k]: None for context in self.counts for k in range(len(context) + 1)}
 
     def chance(self, context: bytes, byte: int) -> float:
         while context not in self.counts:
@@ -147,21 +149,6 @@ class SuffixTree:
             return (found.get(byte, 0) + 0.5) / (total + 128)
         return (found.get(byte, 0) + len(found) * self.chance(context[1:], byte)) / (total + len(found))
 
-    def state(self, history: bytes) -> State:
-        while history not in self.states:
-            history = history[1:]
-        if self.states[history] is None:
-            self.states[history] = State(self, history)
-        return self.states[history]
-
-    def score(self, body: bytes) -> float:
-        """The log10 probability of a text's bytes."""
-        state, total = self.state(END * LONGEST + b" "), 0.0
-        for byte in body:
-            chance, state = state[byte]
-            total += chance
-        return total
-
 
 def score_texts(documents: DataFrame, training: Column, text: str = "text", least_gain: float = LEAST_GAIN) -> DataFrame:
     """``documents`` with n_tokens, n_known, train_tokens, base_score and score.
@@ -179,52 +166,78 @@ def score_texts(documents: DataFrame, training: Column, text: str = "text", leas
     learnt = documents.where(training).select(F.col(text).cast("binary"))
     vocabulary = stored(count_tokens(learnt), "vocabulary")
     size, total = vocabulary.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
-    tree_rows = spark.sparkContext.broadcast(kept_contexts(stored(count_contexts(learnt), "contexts"), least_gain).toArrow())
+    windows = stored(count_windows(documents.select(F.col(text).cast("binary"), F.coalesce(training, F.lit(False)))), "windows")
+    chances = window_chances(windows, least_gain, stored)
+    frequent = windows.orderBy(F.desc("met"), "packed").limit(HEAD_WINDOWS).select("packed")
+    known_windows = spark.sparkContext.broadcast(_sorted(chances.join(frequent, "packed").toArrow()))
     head = spark.sparkContext.broadcast(vocabulary.orderBy(F.desc("n"), "token").limit(HEAD).toArrow())
 
     below = log10(total + 0.5 * (size + 1))
     places = documents.withColumn("_row", F.monotonically_increasing_id())
-    scored = places.withColumn("_found", _scorer(tree_rows, head, below)(F.col(text).cast("binary"))).drop(text)
+    scored = places.withColumn("_found", _scorer(known_windows, head, below)(F.col(text).cast("binary"))).drop(text)
     scored = stored(scored, "scored")
     rare = scored.select("_row", F.explode("_found.rare").alias("token")).join(vocabulary, "token", "left")
     rare = rare.groupBy("_row").agg(
         F.count("n").alias("_known"), F.sum(F.log10(F.coalesce("n", F.lit(0)) + 0.5) - below).alias("_base")
     )
-    whole = scored.join(rare, "_row", "left")
+    others = scored.select("_row", F.explode("_found.windows").alias("packed")).join(chances, "packed")
+    others = others.groupBy("_row").agg(F.sum(F.log10("chance")).alias("_score"))
+    whole = scored.join(rare, "_row", "left").join(others, "_row", "left")
     return (
         whole.withColumn("n_tokens", F.col("_found.n_tokens"))
         .withColumn("n_known", F.col("_found.n_known") + F.coalesce("_known", F.lit(0)))
         .withColumn("train_tokens", F.lit(total).cast("long"))
         .withColumn("base_score", F.col("_found.base") + F.coalesce("_base", F.lit(0.0)))
-        .withColumn("score", F.col("_found.score"))
-        .drop("_row", "_found", "_known", "_base")
+        .withColumn("score", F.col("_found.score") + F.coalesce("_score", F.lit(0.0)))
+        .drop("_row", "_found", "_known", "_base", "_score")
     )
 
 
-# A Python worker keeps these from task to task.
-@lru_cache(maxsize=1)
-def _tree(rows: Broadcast) -> SuffixTree:
-    return SuffixTree(zip(*(rows.value[name].to_numpy().tolist() for name in ("size", "context", "next", "n"))))
+def _sorted(chances: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """Windows in ascending order and the log10 of their chances."""
+    packed = chances["packed"].to_numpy()
+    order = np.argsort(packed)
+    return packed[order], np.log10(chances["chance"].to_numpy()[order])
 
 
+# A Python worker keeps these from task to task.
 @lru_cache(maxsize=1)
 def _counts(head: Broadcast) -> dict[bytes, int]:
     return dict(zip(head.value["token"].to_pylist(), head.value["n"].to_pylist()))
 
 
-def _scorer(tree_rows: Broadcast, head: Broadcast, below: float):
-    kind = pa.struct([("n_tokens", pa.int64()), ("n_known", pa.int64()), ("base", pa.float64()), ("score", pa.float64()), ("rare", pa.list_(pa.binary()))])
+def _score_windows(bodies: list[bytes], known: np.ndarray, chances: np.ndarray) -> Iterator[tuple[float, np.ndarray]]:
+    """For each text, the sum over its known windows and the windows that are not known."""
+    windows = _windows(bodies)
+    distinct, inverse = np.unique(windows, return_inverse=True)
+    at = np.minimum(np.searchsorted(known, distinct), len(known) - 1)
+    found = known[at] == distinct
+    scores, missing = np.where(found, chances[at], 0.0)[inverse], ~found[inverse]
+    ends = np.cumsum([len(body) for body in bodies])
+    for start, end in zip([0, *ends[:-1]], ends):
+        yield float(scores[start:end].sum()), windows[start:end][missing[start:end]]
+
+
+def _scorer(known_windows: Broadcast, head: Broadcast, below: float):
+    kind = pa.struct(
+        [("n_tokens", pa.int64()), ("n_known", pa.int64()), ("base", pa.float64()), ("rare", pa.list_(pa.binary())), ("score", pa.float64()), ("windows", pa.list_(pa.int64()))]
+    )
 
-    @F.arrow_udf("struct<n_tokens:bigint,n_known:bigint,base:double,score:double,rare:array<binary>>")
+    @F.arrow_udf("struct<n_tokens:bigint,n_known:bigint,base:double,rare:array<binary>,score:double,windows:array<bigint>>")
     def score(texts: pa.Array) -> pa.Array:
-        tree, known = _tree(tree_rows), _counts(head)
-        out = []
-        for text in texts:
+        known, out, bodies, size = _counts(head), [], [], 0
+        for row, text in enumerate(texts, 1):
             tokens = tokens_of(text.as_py())
             counts = [known[t] for t in tokens if t in known]
             rare = [t for t in tokens if t not in known]
             base = float(np.log10(np.array(counts) + 0.5).sum()) - len(counts) * below
-            out.append({"n_tokens": len(tokens), "n_known": len(counts), "base": base, "score": tree.score(_body(tokens)), "rare": rare})
+            out.append({"n_tokens": len(tokens), "n_known": len(counts), "base": base, "rare": rare})
+            bodies.append(_body(tokens))
+            size += len(bodies[-1])
+            if size >= _FLUSH_BYTES or row == len(texts):
+                for found, (total, windows) in zip(out[-len(bodies) :], _score_windows(bodies, *known_windows.value)):
+                    found |= {"score": total, "windows": windows}
+                bodies, size = [], 0
         return pa.array(out, kind)
 
     return score

@@ -3,12 +3,14 @@
 import os
 import random
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from ledgerline.llm import suffix_tree_lm
 from ledgerline.llm.byte_pairs import decode_tokens, encode_text
 from ledgerline.llm.decontamination import contamination, words_of
 from ledgerline.llm.language_id import learn_prototypes, predict_language
@@ -111,3 +113,27 @@ def test_suffix_tree_chances_sum_to_one_and_base_is_exact(spark):
         assert (row["n_tokens"], row["n_known"], row["train_tokens"]) == (len(own), sum(t in learnt for t in own), len(learnt))
         assert row["base_score"] == pytest.approx(base) and row["score"] < 0
     assert zlib.crc32(b"1") == spark.range(1, 2).select(F.crc32(F.col("id").cast("string").cast("binary"))).first()[0]
+
+
+def test_suffix_tree_keeps_every_context_with_enough_evidence(spark, monkeypatch):
+    """Against the tree in memory; most windows are looked up by the join."""
+    monkeypatch.setattr(suffix_tree_lm, "HEAD_WINDOWS", 50)
+    texts = [*ODD, *(sentence(60) for _ in range(30)), *["xabcdef1 yabcdef2"] * 20]
+    bodies = [b" ".join((t or "").encode().lower().split()) + END for t in texts]
+    counts = {}
+    for body in (b for i, b in enumerate(bodies) if i % 5):
+        data = END * 7 + b" " + body
+        for at in range(8, len(data)):
+            for size in range(8):
+                counts.setdefault(data[at - size : at], Counter())[data[at]] += 1
+
+    def gain(context):
+        own, shorter = counts[context], counts[context[1:]]
+        return sum(n * np.log(n / own.total() / (shorter[b] / shorter.total())) for b, n in own.items())
+
+    kept = [c for c in counts if not c or gain(c) >= 4.001]
+    assert max(map(len, kept)) == 7
+    tree = SuffixTree((len(c), int.from_bytes(c, "big"), b, n) for c in kept for b, n in counts[c].items())
+    for row in score_texts(table(spark, texts), F.col("doc_id") % 5 != 0, least_gain=4.001).collect():
+        data = END * 7 + b" " + bodies[row["doc_id"]]
+        assert row["score"] == pytest.approx(sum(np.log10(tree.chance(data[at - 7 : at], data[at])) for at in range(8, len(data))))
