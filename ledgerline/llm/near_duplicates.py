@@ -4,10 +4,13 @@ A document's set holds its distinct shingles of five words. Documents are linked
 similarity is at least 0.75; a class is what chains of links connect.
 
 Documents with equal sets are one node from the start, so exact copies cost nothing further. The others go
-down ``TREES`` independent trees. At every level a document follows one selected token: the smallest of its
+down at least ``TREES`` independent trees. At every level a document follows one selected token: the smallest of its
 shingles under a hash that belongs to the tree and level. Two documents stay together with a probability equal
 to their similarity. A node of few documents is a cell, to be compared exhaustively; a larger one branches
-again. At threshold similarity, one level of 12 trees misses a pair with a probability of 0.25^12. In a larger
+again. After d levels a tree has kept a pair of threshold similarity together with a probability of 0.75^d, so the
+deeper a document went, the more trees it needs: documents go down ``TREES`` new trees, with hashes of their own,
+until (1 - 0.75^d)^trees is at most ``MOST_MISSED``, where d is the deepest that they went in any tree. That bounds
+the share of such pairs that never meet, whatever the size of the nodes. In a larger
 node every document is paired with the first one, and a node of nothing but its near copies is done with that.
 What is still large after the last level is compared in blocks, so that no document or partner is left out.
 
@@ -25,6 +28,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import reduce
+from math import log, log1p
 
 import numpy as np
 import pyarrow as pa
@@ -36,8 +40,10 @@ from ledgerline.operators.components import connected_components
 from ledgerline.sources.store import new_run_folder
 
 SHINGLE = 5
+LINKED = 0.75
 TREES = 12
 LEVELS = 8
+MOST_MISSED = 1e-4
 # Documents of a node that one task compares with each other.
 SMALL_NODE = 2000
 # Most bytes of document keys that are sent to every task.
@@ -46,7 +52,14 @@ BROADCAST_BYTES = 32 << 20
 POSSIBLE, SURE = 0.55, 0.92
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
-_FACTORS = np.random.default_rng(1).integers(0, 2**63, TREES * LEVELS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+
+
+def _factors(group: int) -> np.ndarray:
+    """The hashes of a group of ``TREES`` trees."""
+    return np.random.default_rng(1 + group).integers(0, 2**63, TREES * LEVELS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+
+
+_FACTORS = _factors(0)
 
 
 def shingles(text: bytes | None) -> np.ndarray:
@@ -65,11 +78,11 @@ def shingles(text: bytes | None) -> np.ndarray:
     return np.unique(mixed * _ODD)
 
 
-def minwise_tokens(hashes: np.ndarray) -> np.ndarray:
+def minwise_tokens(hashes: np.ndarray, factors: np.ndarray = _FACTORS) -> np.ndarray:
     """The smallest shingle under each tree's and level's hash, in 32 bits."""
-    least = np.full(len(_FACTORS), np.iinfo(np.uint64).max, np.uint64)
+    least = np.full(len(factors), np.iinfo(np.uint64).max, np.uint64)
     for at in range(0, len(hashes), 4096):
-        np.minimum(least, (hashes[at : at + 4096, None] * _FACTORS).min(axis=0), out=least)
+        np.minimum(least, (hashes[at : at + 4096, None] * factors).min(axis=0), out=least)
     return (least >> np.uint64(32)).astype("<u4")
 
 
@@ -188,11 +201,16 @@ def _contested_cells(cells: DataFrame, sets: DataFrame) -> DataFrame:
     return nodes.mapInArrow(compare, f"cell bigint, doc {kind}, component {kind}")
 
 
-def _branched(sets: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
-    """Cells (cell, doc) of documents to compare with each other, and pairs of large nodes' documents with their first."""
+def _branched(sets: DataFrame, group: int, folder: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """What a group of trees makes of ``sets``.
+
+    Returns cells (cell, doc) of documents to compare with each other, pairs of large nodes' documents with their
+    first, and (doc, depth) of documents that were in large nodes: the most tokens they followed in a tree.
+    """
     spark = sets.sparkSession
     trees = F.explode(F.sequence(F.lit(0), F.lit(TREES - 1)))
-    nodes = sets.select("doc", "tokens", trees.alias("tree")).select("doc", "tree", F.xxhash64("tree", _token(F.col("tree"), 0)).alias("node"))
+    nodes = sets.select("doc", "tokens", trees.alias("tree")).select("doc", "tree", F.xxhash64(F.lit(group), "tree", _token(F.col("tree"), 0)).alias("node"))
+    deeper = [sets.select("doc", F.lit(0).alias("depth")).limit(0)]
     cells, firsts = [], [sets.select(F.col("doc").alias("a"), F.col("doc").alias("b")).limit(0)]
     for level in range(LEVELS):
         last = level == LEVELS - 1
@@ -220,6 +238,28 @@ def _branched(sets: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
         firsts.append(beside.where((F.col("alike") >= POSSIBLE) & (F.col("doc") != F.col("first"))).select(F.col("first").alias("a"), F.col("doc").alias("b")))
         mixed = beside.groupBy("node").agg(F.min("alike").alias("least")).where(F.col("least") < SURE).select("node")
         nodes = beside.join(mixed, "node").select("doc", "tree", F.xxhash64("node", _token(F.col("tree"), level + 1)).alias("node"))
+        deeper.append(nodes.select("doc", F.lit(level + 2).alias("depth")))
+    return reduce(DataFrame.union, cells), reduce(DataFrame.union, firsts), reduce(DataFrame.union, deeper)
+
+
+def _candidates(sets: DataFrame, documents: DataFrame, key: str, text: str, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Cells (cell, doc) and pairs with firsts of as many trees as every document needs."""
+    spark = sets.sparkSession
+    cells, firsts, deeper = _branched(sets, 0, f"{folder}/trees-0")
+    cells, firsts, group = [cells], [firsts], 0
+    while True:
+        group += 1
+        enough = [d for d in range(1, LEVELS + 1) if group * TREES * log1p(-(LINKED**d)) <= log(MOST_MISSED)]
+        depths = deeper.groupBy("doc").agg(F.max("depth").alias("depth"))
+        depths.where(F.col("depth") > max(enough, default=0)).write.parquet(f"{folder}/open-{group}")
+        left = spark.read.parquet(f"{folder}/open-{group}")
+        if left.isEmpty():
+            break
+        _new_tokens(documents, left, group, key, text).write.parquet(f"{folder}/tokens-{group}")
+        more_cells, more_firsts, deeper = _branched(spark.read.parquet(f"{folder}/tokens-{group}"), group, f"{folder}/trees-{group}")
+        cells.append(more_cells)
+        firsts.append(more_firsts)
+        deeper = left.union(deeper)
     # Copies meet in most trees: equal cells are compared once.
     members = reduce(DataFrame.union, cells).groupBy("cell").agg(F.array_sort(F.collect_set("doc")).alias("docs")).where(F.size("docs") > 1)
     unique = members.select("docs").distinct().select(F.xxhash64("docs").alias("cell"), F.explode("docs").alias("doc"))
@@ -243,6 +283,19 @@ def _full_sets(documents: DataFrame, wanted: DataFrame, key: str, text: str) ->
     return texts.join(keys, "doc", "left_semi").mapInArrow(sets, f"doc {kind}, hashes array<bigint>")
 
 
+def _new_tokens(documents: DataFrame, wanted: DataFrame, group: int, key: str, text: str) -> DataFrame:
+    """(doc, tokens) of the documents in ``wanted`` under the hashes of another group of trees."""
+
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        factors = _factors(group)
+        for batch in batches:
+            tokens = [minwise_tokens(hashes.values.to_numpy().view(np.uint64), factors).tobytes() for hashes in batch.column(1)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(tokens, pa.binary())], ["doc", "tokens"])
+
+    kind = documents.schema[key].dataType.simpleString()
+    return _full_sets(documents, wanted, key, text).mapInArrow(sign, f"doc {kind}, tokens binary")
+
+
 def _confirmed(pairs: DataFrame, documents: DataFrame, key: str, text: str, threshold: float) -> DataFrame:
     """The pairs (a, b) whose full sets are similar enough."""
     ends = pairs.select(F.col("a").alias("doc")).union(pairs.select("b"))
@@ -270,7 +323,7 @@ def _links_across(cells: DataFrame, documents: DataFrame, key: str, text: str, t
     return nodes.select("docs").mapInArrow(compare, f"a {kind}, b {kind}")
 
 
-def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text", threshold: float = 0.75) -> DataFrame:
+def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text", threshold: float = LINKED) -> DataFrame:
     """One row (key, n_shingles, component_id, kept) per document.
 
     ``component_id`` is the smallest key of the document's class, and ``kept`` marks the row that has it.
@@ -286,7 +339,7 @@ def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text
     signed = stored(_signed(documents, key, text), "signed")
     sets = signed.where("n_shingles > 0").groupBy("same").agg(F.min("doc").alias("doc"), F.first("tokens").alias("tokens"))
     sets = stored(sets, "sets")
-    cells, firsts = _branched(sets, folder)
+    cells, firsts = _candidates(sets, documents, key, text, folder)
     cells = stored(cells, "cells")
     pairs = stored(_connecting_pairs(cells, sets).union(firsts).distinct(), "pairs")
     connecting = stored(_confirmed(pairs, documents, key, text, threshold), "connecting")

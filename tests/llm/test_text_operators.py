@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from ledgerline.llm import near_duplicates as near_duplicates_module
 from ledgerline.llm import suffix_tree_lm
 from ledgerline.llm.byte_pairs import decode_tokens, encode_text
 from ledgerline.llm.decontamination import contamination, words_of
@@ -99,6 +100,17 @@ def test_near_duplicate_classes_match_brute_force(spark):
     assert near_duplicates(table(spark, texts).limit(0)).count() == 0
 
 
+def test_near_duplicates_that_share_a_large_template_are_found(spark, monkeypatch):
+    """Pairs at similarity 0.754 among documents at 0.67, in nodes that branch several times."""
+    monkeypatch.setattr(near_duplicates_module, "SMALL_NODE", 120)
+    template, texts = [f"t{i}" for i in range(84)], []
+    for pair in range(200):
+        shared = [f"s{pair}-{i}" for i in range(6)]
+        texts += [" ".join([*template, *shared, *(f"o{pair}-{side}-{i}" for i in range(14))]) for side in range(2)]
+    found = near_duplicates(table(spark, texts)).collect()
+    assert {r["doc_id"]: r["component_id"] for r in found} == {i: i - i % 2 for i in range(400)}
+
+
 def test_suffix_tree_chances_sum_to_one_and_base_is_exact(spark):
     tree = SuffixTree([(0, 0, 97, 5), (0, 0, 98, 3), (1, 97, 98, 3), (2, 24930, 97, 2)])
     for context in (b"", b"a", b"ab", b"zzab"):
