@@ -8,16 +8,22 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.llm.byte_pairs import decode_tokens, encode_text
+from ledgerline.llm.centroids import cluster_vectors
 from ledgerline.llm.decontamination import contamination
 from ledgerline.llm.language_id import learn_prototypes, predict_language
 from ledgerline.llm.near_duplicates import near_duplicates
 from ledgerline.llm.sharding import shard_of, with_slots
 from ledgerline.llm.suffix_tree_lm import score_texts
+from ledgerline.llm.toxicity import toxicity, train_toxicity
 from ledgerline.llm.vector_search import nearest_vectors
 from ledgerline.llm.warc import read_archives, write_archives
 from ledgerline.sources.store import new_run_folder
 
 SHARDS = 24
+# Texts this likely to be toxic are reported as such.
+TOXIC_FROM = 0.7
+# Embeddings have so many components, which are clustered in steps of 1/64.
+EMBEDDING_SIZE, STEPS = 64, 64
 
 
 def read(spark: SparkSession, location: str, table: str) -> DataFrame:
@@ -116,3 +122,19 @@ def scored_documents(spark: SparkSession, location: str) -> DataFrame:
 def similar_vectors(spark: SparkSession, location: str) -> DataFrame:
     """The five nearest neighbours of every fiftieth embedding."""
     return nearest_vectors(read(spark, location, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def document_toxicity(spark: SparkSession, location: str) -> DataFrame:
+    """How likely every document is toxic, learnt from the labels of two thirds of them."""
+    documents = read(spark, location, "documents").select("doc_id", "text")
+    held_out = part_of("doc_id", 3) == 1
+    labelled = documents.where(~held_out).join(read(spark, location, "labels").select("doc_id", "toxic"), "doc_id")
+    scored = documents.select("doc_id", held_out.alias("held_out"), toxicity(F.col("text"), train_toxicity(labelled)).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= TOXIC_FROM).cast("int"))
+
+
+def vector_clusters(spark: SparkSession, location: str) -> DataFrame:
+    """The cluster of every embedding, its distance to the centroid, and a digest of the centroid."""
+    clustered = cluster_vectors(read(spark, location, "embeddings"), EMBEDDING_SIZE, STEPS)
+    digest = F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ",").cast("binary"), 256)
+    return clustered.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", digest.alias("centroid_sha256"))
