@@ -128,8 +128,8 @@ def document_toxicity(spark: SparkSession, location: str) -> DataFrame:
     """How likely every document is toxic, learnt from the labels of two thirds of them."""
     documents = read(spark, location, "documents").select("doc_id", "text")
     held_out = part_of("doc_id", 3) == 1
-    labelled = documents.where(~held_out).join(read(spark, location, "labels").select("doc_id", "toxic"), "doc_id")
-    scored = documents.select("doc_id", held_out.alias("held_out"), toxicity(F.col("text"), train_toxicity(labelled)).alias("score"))
+    weights = train_toxicity(documents, read(spark, location, "labels").where(~held_out))
+    scored = documents.select("doc_id", held_out.alias("held_out"), toxicity(F.col("text"), weights).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= TOXIC_FROM).cast("int"))
 
 

@@ -6,8 +6,8 @@ to one of ``2**BITS`` weights and counts once however often it occurs. FTRL-prox
 one by one with a learning rate of its own for each weight, and keeps weights with little evidence at exactly 0, so
 that the model stays small enough to send to every task.
 
-Training is distributed: the labelled texts are dealt out at random in parts of about ``PART_BYTES``, each part trains
-its own weights in one task, and the weights are averaged. Every labelled text takes part, however many there are.
+Training is distributed: up to about ``LABELLED_TEXTS`` labelled texts are dealt out at random in parts of about
+``PART_BYTES``, each part trains its own weights in one task, and the weights are averaged.
 """
 
 from __future__ import annotations
@@ -24,6 +24,8 @@ from pyspark.sql import functions as F
 BITS = 22
 STEMS = (4, 5, 6)
 GAPS = (1, 2, 3)
+# A model learns from about so many labelled texts, or all if there are fewer.
+LABELLED_TEXTS = 100_000
 PART_BYTES = 32 << 20
 PASSES = 3
 # Texts of a part that must share a feature before it gets a weight.
@@ -148,13 +150,20 @@ def _train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_pydict({"feature": kept.astype(np.int32), "weight": weights[kept]})
 
 
-def train_toxicity(labelled: DataFrame, text: str = "text", label: str = "toxic", key: str = "doc_id") -> np.ndarray:
-    """Weights learnt from texts with a label of 1 (toxic) or 0.
+def train_toxicity(
+    documents: DataFrame, labels: DataFrame, text: str = "text", label: str = "toxic", key: str = "doc_id", most: int = LABELLED_TEXTS
+) -> np.ndarray:
+    """Weights learnt from ``documents`` that ``labels`` marks with 1 (toxic) or 0, found by ``key``.
 
-    Rows with a null label are left out, null texts count as empty, and repeated rows count each time. Without
-    labelled rows all weights are 0, so that every text scores 0.5.
+    A hash of their keys chooses about ``most`` labels if there are more. A key with both labels counts as toxic.
+    Rows with a null key or label are left out, null texts count as empty, and repeated documents count each time.
+    Without labelled documents all weights are 0, so that every text scores 0.5.
     """
-    rows = labelled.where(F.col(label).isNotNull()).select(F.col(key).alias("id"), F.col(text).alias("text"), (F.col(label) > 0).alias("label"))
+    marked = labels.where(F.col(key).isNotNull() & F.col(label).isNotNull()).groupBy(F.col(key).alias("id")).agg((F.max(label) > 0).alias("label"))
+    chance = F.shiftrightunsigned(F.xxhash64("id", F.lit("toxicity")), 11) / F.lit(2.0**53)
+    # The chosen labels are few, so the texts of all other documents stay where they are.
+    chosen = F.broadcast(marked.where(chance < min(1.0, most / max(marked.count(), 1))))
+    rows = documents.select(F.col(key).alias("id"), F.col(text).alias("text")).join(chosen, "id")
     size = rows.agg(F.sum(F.octet_length("text").cast("bigint"))).first()[0] or 0
     dealt = rows.withColumn("order", F.xxhash64("id", "text")).repartition(int(size // PART_BYTES) + 1, "order").sortWithinPartitions("order")
     trained = dealt.select("text", "label").mapInArrow(_train, "feature int, weight double")

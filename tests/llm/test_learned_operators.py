@@ -118,7 +118,7 @@ def test_toxic_texts_are_told_from_others(spark):
 
     rows = [(i, text(i % 5 == 0), int(i % 5 == 0)) for i in range(600)] + [(9000, None, 0), (9001, "unlabelled", None), (9002, "", 0)]
     labelled = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
-    weights = train_toxicity(labelled)
+    weights = train_toxicity(labelled.drop("toxic"), labelled.drop("text"))
     assert 0 < np.count_nonzero(weights) < 2000
     fresh = [(i, text(i % 2), i % 2) for i in range(200)] + [(500, None, 0), (501, "", 0), (502, "!? " * 50_000, 0)]
     scored = spark.createDataFrame(fresh, "doc_id long, text string, toxic int").withColumn("score", toxicity(F.col("text"), weights)).collect()
@@ -127,6 +127,7 @@ def test_toxic_texts_are_told_from_others(spark):
 
 
 def test_without_labels_every_text_scores_a_half(spark):
-    weights = train_toxicity(spark.createDataFrame([], "doc_id long, text string, toxic int"))
+    nothing = spark.createDataFrame([], "doc_id long, text string, toxic int")
+    weights = train_toxicity(nothing, nothing)
     texts = spark.createDataFrame([("a b c",), (None,)], "text string")
     assert [r["s"] for r in texts.select(toxicity(F.col("text"), weights).alias("s")).collect()] == [0.5, 0.5]
