@@ -14,18 +14,14 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# 'YYYY-MM-DD HH:MM:SS[.fraction]' with a space or 'T', then nothing, 'Z' or a '+HH:MM' offset.
-_TIME_TEXT = r"^([0-9]{4}-[0-9]{2}-[0-9]{2})[ T]([0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]+)?)(Z|[+-][0-9]{2}:[0-9]{2})?$"
-
-
 # What may follow the seconds: an optional fraction, then nothing, 'Z' or a '+HH:MM' offset.
-_TIME_SUFFIX = r"^([.][0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})?$"
+_TIME_SUFFIX = r"^([.][0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})?\z"
 
 
 def _text_to_utc(text: Column) -> Column:
-    # Equivalent to matching _TIME_TEXT, checked cheaply: the separators of the fixed 19-character
-    # 'YYYY-MM-DD HH:MM:SS' prefix sit at known positions (Spark's cast then rejects any non-digit
-    # between them), and only the rare text longer than that runs a pattern on its suffix. A cast to
+    # 'YYYY-MM-DD HH:MM:SS[.fraction]' with a space or 'T', checked cheaply: the separators of the first 19
+    # characters sit at known positions, Spark's cast rejects any non-digit between them, a digit in the last
+    # place leaves no white space that the cast would trim, and only the rare text longer than that runs a pattern on its suffix. A cast to
     # timestamp_ntz ignores an offset, so values that end in one are shifted by it.
     n = F.length(text)
     prefix = (
@@ -35,6 +31,7 @@ def _text_to_utc(text: Column) -> Column:
         & F.substring(text, 11, 1).isin(" ", "T")
         & (F.substring(text, 14, 1) == ":")
         & (F.substring(text, 17, 1) == ":")
+        & F.substring(text, 19, 1).between("0", "9")
     )
     suffix = F.substring(text, 20, 2**31 - 1)
     valid = prefix & ((n == 19) | suffix.rlike(_TIME_SUFFIX))
@@ -117,6 +114,11 @@ def timestamp_literal(value: dt.datetime) -> Column:
     return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
 
 
+def whole_seconds(time: Column) -> Column:
+    """Seconds since 1970 of a ``timestamp_ntz``, fraction dropped, whatever the session's time zone."""
+    return F.unix_date(F.to_date(time)).cast("bigint") * 86_400 + F.hour(time) * 3600 + F.minute(time) * 60 + F.second(time)
+
+
 def run_time() -> dt.datetime:
     """The current UTC time, fixed once per job so every task stamps the same load time."""
     return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)

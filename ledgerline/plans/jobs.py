@@ -4,7 +4,8 @@ Every job takes ``(spark, location)``, where ``location`` holds ``raw_trades``,
 ``raw_trades_next``, ``raw_p2p_transfers``, ``raw_p2p_transfers_next``, ``raw_users`` and
 ``raw_tokens``, and returns a DataFrame. Jobs that store tables return the stored rows, read back from
 storage. Those that take a ``warehouse`` keep their tables there from run to run: a fact build replaces the
-earlier fact, a mart is merged into the stored one on its keys. Without one, and in the other jobs, tables
+earlier fact, a mart is merged into the stored one on its keys, and an ``*_incremental`` job merges the next loads
+into what is stored, building only what isn't there yet. Without one, and in the other jobs, tables
 go to a fresh folder under the session's shared folder.
 """
 
@@ -153,38 +154,37 @@ def token_concentration_monthly(spark: SparkSession, location: str, warehouse: s
     return _concentration(spark, location, "monthly", warehouse)
 
 
-def _first_loads_then_next(p: Project, target: Callable[[], DataFrame], transfers: bool = False) -> dict[str, DataFrame]:
-    """Build the target mart and store the first loads concurrently, then merge the next loads."""
-    first = {"target": target, "fact_trades": p.store_first_trades}
-    if transfers:
-        first["fact_p2p"] = p.store_first_transfers
-    built = build_concurrently(first)
+def _first_loads_then_next(p: Project, mart: str, build: Callable[[], DataFrame], transfers: bool = False) -> dict[str, DataFrame]:
+    """Merge the next loads into the stored facts; the first loads build the mart and the facts that aren't stored yet."""
+    first = {mart: lambda: p.merge(build(), mart), "fact_trades": p.store_first_trades}
     nxt = {"fact_trades": p.merge_next_trades}
     if transfers:
+        first["fact_p2p"] = p.store_first_transfers
         nxt["fact_p2p"] = p.merge_next_transfers
-    return {"target": built["target"], **build_concurrently(nxt)}
+    build_concurrently({name: step for name, step in first.items() if not p.store.exists(name)})
+    return {"target": p.store.read(mart), **build_concurrently(nxt)}
 
 
-def _concentration_incremental(spark: SparkSession, location: str, grain: str) -> DataFrame:
-    p = Project(spark, location)
+def _concentration_incremental(spark: SparkSession, location: str, grain: str, warehouse: str | None) -> DataFrame:
+    p = Project(spark, location, warehouse)
     name = f"token_concentration_{grain}"
-    built = _first_loads_then_next(p, lambda: p.merge(concentration.token_concentration(p.trades(), grain), name))
+    built = _first_loads_then_next(p, name, lambda: concentration.token_concentration(p.trades(), grain))
     return p.merge(concentration.token_concentration(built["fact_trades"], grain), name)
 
 
-def token_concentration_daily_incremental(spark: SparkSession, location: str) -> DataFrame:
+def token_concentration_daily_incremental(spark: SparkSession, location: str, warehouse: str | None = None) -> DataFrame:
     """Daily concentration after the next trade load, recomputed and merged on date and token."""
-    return _concentration_incremental(spark, location, "daily")
+    return _concentration_incremental(spark, location, "daily", warehouse)
 
 
-def token_concentration_weekly_incremental(spark: SparkSession, location: str) -> DataFrame:
+def token_concentration_weekly_incremental(spark: SparkSession, location: str, warehouse: str | None = None) -> DataFrame:
     """Weekly concentration after the next trade load, merged on week and token."""
-    return _concentration_incremental(spark, location, "weekly")
+    return _concentration_incremental(spark, location, "weekly", warehouse)
 
 
-def token_concentration_monthly_incremental(spark: SparkSession, location: str) -> DataFrame:
+def token_concentration_monthly_incremental(spark: SparkSession, location: str, warehouse: str | None = None) -> DataFrame:
     """Monthly concentration after the next trade load, merged on month and token."""
-    return _concentration_incremental(spark, location, "monthly")
+    return _concentration_incremental(spark, location, "monthly", warehouse)
 
 
 def token_concentration_index_daily(spark: SparkSession, location: str) -> DataFrame:
@@ -243,31 +243,31 @@ def user_summary_all_periods(spark: SparkSession, location: str) -> DataFrame:
     return summaries.user_summary_all_periods(Project(spark, location).trades())
 
 
-def _summary_incremental(spark: SparkSession, location: str, grain: str) -> DataFrame:
-    p = Project(spark, location)
+def _summary_incremental(spark: SparkSession, location: str, grain: str, warehouse: str | None) -> DataFrame:
+    p = Project(spark, location, warehouse)
     name = f"user_summary_{grain}"
-    built = _first_loads_then_next(p, lambda: p.merge(summaries.user_summary(p.trades(), grain), name))
+    built = _first_loads_then_next(p, name, lambda: summaries.user_summary(p.trades(), grain))
     return p.merge(summaries.user_summary(built["fact_trades"], grain), name)
 
 
-def user_summary_daily_incremental(spark: SparkSession, location: str) -> DataFrame:
+def user_summary_daily_incremental(spark: SparkSession, location: str, warehouse: str | None = None) -> DataFrame:
     """Daily user summary after the next trade load, merged on its key."""
-    return _summary_incremental(spark, location, "daily")
+    return _summary_incremental(spark, location, "daily", warehouse)
 
 
-def user_summary_weekly_incremental(spark: SparkSession, location: str) -> DataFrame:
+def user_summary_weekly_incremental(spark: SparkSession, location: str, warehouse: str | None = None) -> DataFrame:
     """Weekly user summary after the next trade load, merged on its key."""
-    return _summary_incremental(spark, location, "weekly")
+    return _summary_incremental(spark, location, "weekly", warehouse)
 
 
-def user_summary_monthly_incremental(spark: SparkSession, location: str) -> DataFrame:
+def user_summary_monthly_incremental(spark: SparkSession, location: str, warehouse: str | None = None) -> DataFrame:
     """Monthly user summary after the next trade load, merged on its key."""
-    return _summary_incremental(spark, location, "monthly")
+    return _summary_incremental(spark, location, "monthly", warehouse)
 
 
-def user_summary_lifetime_incremental(spark: SparkSession, location: str) -> DataFrame:
+def user_summary_lifetime_incremental(spark: SparkSession, location: str, warehouse: str | None = None) -> DataFrame:
     """Lifetime user summary after the next trade load, merged on its key."""
-    return _summary_incremental(spark, location, "lifetime")
+    return _summary_incremental(spark, location, "lifetime", warehouse)
 
 
 # Cohorts, retention and funnel
@@ -317,11 +317,11 @@ def user_retention_approx(spark: SparkSession, location: str) -> DataFrame:
     return cohorts.user_retention(p.trades(), p.p2p(), p.users(), p.tokens(), approx_rsd=0.01)
 
 
-def user_retention_incremental(spark: SparkSession, location: str) -> DataFrame:
+def user_retention_incremental(spark: SparkSession, location: str, warehouse: str | None = None) -> DataFrame:
     """Retention after the next loads, limited to cohorts on or after the stored latest one."""
-    p = Project(spark, location)
+    p = Project(spark, location, warehouse)
     built = _first_loads_then_next(
-        p, lambda: p.merge(cohorts.user_retention(p.trades(), p.p2p(), p.users(), p.tokens()), "user_retention"), True
+        p, "user_retention", lambda: cohorts.user_retention(p.trades(), p.p2p(), p.users(), p.tokens()), True
     )
     fresh = cohorts.user_retention(built["fact_trades"], built["fact_p2p"], p.users(), p.tokens())
     return p.merge(since_high_water_mark(fresh, built["target"], "cohort_date"), "user_retention")
@@ -339,11 +339,11 @@ def cross_product_funnel_first_activity(spark: SparkSession, location: str) -> D
     return cohorts.cross_product_funnel(p.trades(), p.p2p(), p.users(), anchor="first_activity")
 
 
-def cross_product_funnel_incremental(spark: SparkSession, location: str) -> DataFrame:
+def cross_product_funnel_incremental(spark: SparkSession, location: str, warehouse: str | None = None) -> DataFrame:
     """The funnel after the next loads, limited to cohorts on or after the stored latest one."""
-    p = Project(spark, location)
+    p = Project(spark, location, warehouse)
     built = _first_loads_then_next(
-        p, lambda: p.merge(cohorts.cross_product_funnel(p.trades(), p.p2p(), p.users()), "cross_product_funnel"), True
+        p, "cross_product_funnel", lambda: cohorts.cross_product_funnel(p.trades(), p.p2p(), p.users()), True
     )
     fresh = cohorts.cross_product_funnel(built["fact_trades"], built["fact_p2p"], p.users())
     return p.merge(since_high_water_mark(fresh, built["target"], "cohort_date"), "cross_product_funnel")
@@ -422,11 +422,11 @@ def data_quality_report_exact(spark: SparkSession, location: str) -> DataFrame:
     return quality.data_quality_report(*_typed_once(p), REPORT_AS_OF, exact=True)
 
 
-def data_quality_report_incremental(spark: SparkSession, location: str) -> DataFrame:
+def data_quality_report_incremental(spark: SparkSession, location: str, warehouse: str | None = None) -> DataFrame:
     """The report after the next loads, limited to dates on or after the stored latest one."""
-    p = Project(spark, location)
+    p = Project(spark, location, warehouse)
     built = _first_loads_then_next(
-        p, lambda: p.merge(quality.data_quality_report(p.trades(), p.p2p(), REPORT_AS_OF), "data_quality_check"), True
+        p, "data_quality_check", lambda: quality.data_quality_report(p.trades(), p.p2p(), REPORT_AS_OF), True
     )
     fresh = quality.data_quality_report(built["fact_trades"], built["fact_p2p"], REPORT_AS_OF)
     return p.merge(since_high_water_mark(fresh, built["target"], "snapshot_date"), "data_quality_check")

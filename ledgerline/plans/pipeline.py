@@ -51,7 +51,9 @@ def _publish_staging(p: Project, trades_table: str, transfers_table: str) -> Non
     publish_view(p.tokens(), "stg_tokens")
 
 
-def _marts(p: Project, trades: DataFrame, transfers: DataFrame, raw_trades: DataFrame, raw_p2p: DataFrame, as_of: dt.datetime) -> dict[str, DataFrame]:
+def compute_marts(
+    p: Project, trades: DataFrame, transfers: DataFrame, raw_trades: DataFrame, raw_p2p: DataFrame, as_of: dt.datetime, exact: bool = False
+) -> dict[str, DataFrame]:
     """The ten marts. Concentration and summary grains are each computed in one pass over the
     facts and stored once as a working table; each grain's mart is then a filter of it."""
     loaded = run_time()
@@ -73,7 +75,7 @@ def _marts(p: Project, trades: DataFrame, transfers: DataFrame, raw_trades: Data
         out[f"user_summary_{grain}"] = shared["user_summary_all_periods"].filter(F.col("period_type") == grain)
     out["user_retention"] = cohorts.user_retention(trades, transfers, users, tokens, loaded)
     out["cross_product_funnel"] = cohorts.cross_product_funnel(trades, transfers, users, loaded_at=loaded)
-    out["data_quality_check"] = quality.data_quality_report(raw_trades, raw_p2p, as_of, loaded_at=loaded)
+    out["data_quality_check"] = quality.data_quality_report(raw_trades, raw_p2p, as_of, exact=exact, loaded_at=loaded)
     return out
 
 
@@ -113,7 +115,7 @@ def full_refresh_run(spark: SparkSession, location: str, warehouse: str | None =
             "fact_p2p": lambda: p.write(latest_transfers(raw_p2p), "fact_p2p"),
         }
     )
-    marts = _marts(p, facts["fact_trades"], facts["fact_p2p"], raw_trades, raw_p2p, as_of)
+    marts = compute_marts(p, facts["fact_trades"], facts["fact_p2p"], raw_trades, raw_p2p, as_of)
     build_concurrently({name: (lambda n=name, m=mart: p.write(m, n)) for name, mart in marts.items()})
     return _summary(p, ["fact_trades", "fact_p2p", *MARTS])
 
@@ -128,8 +130,9 @@ def incremental_run(
     """Merge the next loads into the stored project; returns each stored table's version and rows.
 
     Without stored facts (or with ``full_refresh=True``) the first loads are built first. Marts
-    are recomputed over the merged facts; the three marts in ``HIGH_WATER_MARKS`` keep only rows
-    on or after their stored latest date unless ``full_refresh`` is set.
+    are recomputed over the merged facts and merged into the stored ones; the three marts in
+    ``HIGH_WATER_MARKS`` keep only rows on or after their stored latest date. With ``full_refresh`` the
+    recomputed marts replace the stored ones, so that nothing of earlier runs remains.
     """
     p = Project(spark, location, warehouse)
     as_of = as_of or run_time()
@@ -145,10 +148,12 @@ def incremental_run(
     trades, transfers = facts["fact_trades"], facts["fact_p2p"]
 
     def step(name: str, mart: DataFrame) -> Callable[[], DataFrame]:
+        if full_refresh:
+            return lambda: p.write(mart, name)
         column = HIGH_WATER_MARKS.get(name)
-        if column and not full_refresh:
+        if column:
             mart = since_high_water_mark(mart, p.store.read_or_none(name), column)
         return lambda: p.merge(mart, name)
 
-    build_concurrently({name: step(name, mart) for name, mart in _marts(p, trades, transfers, trades, transfers, as_of).items()})
+    build_concurrently({name: step(name, mart) for name, mart in compute_marts(p, trades, transfers, trades, transfers, as_of).items()})
     return _summary(p, ["fact_trades", "fact_p2p", *MARTS])

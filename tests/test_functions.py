@@ -50,9 +50,9 @@ def expected_number(text):
 def _times(seed, n=3000):
     rng = random.Random(seed)
     pieces = ["2024-05-01", "2025-02-29", "2024-02-29", "2024-13-01", "1999-12-31", "2024-5-01", "+024-05-01", "20245-05-01"]
-    clocks = ["10:00:00", "23:59:59", "24:00:00", "10:00", "1:00:00", "10:0a:00", "00:00:60"]
+    clocks = ["10:00:00", "23:59:59", "24:00:00", "10:00", "1:00:00", "10:0a:00", "00:00:60", "10:00:5", "10:00:5 "]
     fracs = ["", ".1", ".123456", ".1234567", ".", ".x"]
-    zones = ["", "Z", "+07:00", "-05:30", "+0700", "UTC", " ", "z", "+7:00"]
+    zones = ["", "Z", "+07:00", "-05:30", "+0700", "UTC", " ", "z", "+7:00", "\n", "Z\n", "+07:00\n", "\t"]
     out = [None, "", "N/A", "yesterday", "31/12/2024 10:00", "2024-05-01", " 2024-05-01 10:00:00", "2024-05-01  10:00:00"]
     for _ in range(n):
         out.append(rng.choice(pieces) + rng.choice([" ", "T", "t", "_"]) + rng.choice(clocks) + rng.choice(fracs) + rng.choice(zones))

@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerline.operators import concentration, summaries
+from ledgerline.operators import cohorts, concentration, quality, summaries
 from ledgerline.operators.facts import latest_trades
 from ledgerline.plans import jobs, pipeline
 from ledgerline.plans.project import Project
@@ -58,3 +58,13 @@ def test_incremental_run_twice_changes_nothing(spark, sf0001, warehouse):
     pipeline.incremental_run(spark, sf0001, warehouse, AS_OF)
     for name, df in first.items():
         _same(p.store.read(name), df)
+
+
+def test_full_refresh_of_the_incremental_run_is_a_clean_rebuild(spark, sf0001, warehouse):
+    pipeline.incremental_run(spark, sf0001, warehouse, AS_OF, full_refresh=True)
+    p = Project(spark, sf0001, warehouse)
+    trades, transfers, users = p.store.read("fact_trades"), p.store.read("fact_p2p"), p.users()
+    _same(p.store.read("user_retention"), cohorts.user_retention(trades, transfers, users, p.tokens()))
+    _same(p.store.read("cross_product_funnel"), cohorts.cross_product_funnel(trades, transfers, users))
+    _same(p.store.read("user_summary_daily"), summaries.user_summary(trades, "daily"))
+    _same(p.store.read("data_quality_check").filter("check_name = 'failed_trades'"), quality.data_quality_report(trades, transfers, AS_OF).filter("check_name = 'failed_trades'"))
