@@ -18,8 +18,8 @@ from ledgerline.sources.store import new_run_folder
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without letters; any other is kept, also in a language that the corpus has no label for."""
-    found = docs.withColumn("_found", predict_language(F.col("text"), learn_prototypes(docs)))
-    return found.where((F.col("_found.language") != UNKNOWN) & (F.col("_found.score") > 0)).select(docs.columns)
+    language = predict_language(F.col("text"), learn_prototypes(docs))["language"]
+    return docs.where(~language.eqNullSafe(F.lit(UNKNOWN)))
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

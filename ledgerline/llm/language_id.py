@@ -8,7 +8,7 @@ nothing apart, is taken off both first.
 
 Runs of characters that are no letters count as one space, and letters are lower-cased. A null text or one
 without letters is ``und`` with score 0. The score is the cosine, with negative ones as 0. Equal cosines go
-to the language that sorts first.
+to the language that sorts first. If no language was learnt, texts with letters have a null language and score 0.
 """
 
 from __future__ import annotations
@@ -29,6 +29,8 @@ TEXTS_PER_LANGUAGE = 1000
 UNKNOWN = "und"
 # Texts whose trigrams are turned into vectors together.
 _BLOCK = 64
+# Trigrams whose vectors are in memory together.
+_SLICE = 4096
 _SPACE = 32
 
 
@@ -71,7 +73,9 @@ def profiles(texts: list[str | None]) -> np.ndarray:
     rows = np.repeat(np.arange(len(texts)), [len(c) for c, _ in counted])
     counts = np.zeros((len(texts), len(codes)), np.float32)
     counts[rows, where] = np.concatenate([n for _, n in counted])
-    bundled = counts @ trigram_vectors(codes).astype(np.float32)
+    bundled = np.zeros((len(texts), DIMENSIONS), np.float32)
+    for at in range(0, len(codes), _SLICE):
+        bundled += counts[:, at : at + _SLICE] @ trigram_vectors(codes[at : at + _SLICE]).astype(np.float32)
     return bundled / np.maximum(np.linalg.norm(bundled, axis=1, keepdims=True), 1e-9)
 
 
@@ -119,17 +123,17 @@ def predict_language(text: Column, prototypes: dict[str, list[float]]) -> Column
 
     @F.arrow_udf(T.StructType([T.StructField("language", T.StringType()), T.StructField("score", T.DoubleType())]))
     def predict(texts: pa.Array) -> pa.Array:
-        found: list[str] = []
+        found: list[str | None] = []
         scores: list[float] = []
         for at in range(0, len(texts), _BLOCK):
             own = profiles(texts[at : at + _BLOCK].to_pylist())
-            known = own.any(axis=1) & bool(names)
+            letters = own.any(axis=1)
             own = own - common
             own /= np.maximum(np.linalg.norm(own, axis=1, keepdims=True), 1e-9)
             cosines = own @ vectors.T if names else np.zeros((len(own), 1))
             best = cosines.argmax(axis=1)
-            found += [names[b] if k else UNKNOWN for b, k in zip(best, known)]
-            scores += np.where(known, np.clip(cosines.max(axis=1), 0, 1), 0).astype(float).tolist()
+            found += [(names[b] if names else None) if any_letter else UNKNOWN for b, any_letter in zip(best, letters)]
+            scores += np.where(letters, np.clip(cosines.max(axis=1), 0, 1), 0).astype(float).tolist()
         return pa.StructArray.from_arrays([pa.array(found, pa.string()), pa.array(scores, pa.float64())], fields=list(kind))
 
     return predict(text)
