@@ -51,6 +51,9 @@ BROADCAST_BYTES = 32 << 20
 # Estimated similarities from which a pair may be linked, and from which it is sure to be.
 POSSIBLE, SURE = 0.55, 0.92
 
+# Texts whose sets are in memory together.
+_TOGETHER = 256
+
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -86,11 +89,18 @@ def minwise_tokens(hashes: np.ndarray, factors: np.ndarray = _FACTORS) -> np.nda
     return (least >> np.uint64(32)).astype("<u4")
 
 
+def _few(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in small batches, as the sets of many long texts would take much memory."""
+    for batch in batches:
+        for at in range(0, len(batch), _TOGETHER):
+            yield batch.slice(at, _TOGETHER)
+
+
 def _signed(documents: DataFrame, key: str, text: str) -> DataFrame:
     """Size, fingerprint and minwise tokens of every document's set."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _few(batches):
             sets = [shingles(t.as_py()) for t in batch.column(1)]
             yield pa.RecordBatch.from_pydict(
                 {
@@ -266,21 +276,26 @@ def _candidates(sets: DataFrame, documents: DataFrame, key: str, text: str, fold
     return unique, reduce(DataFrame.union, firsts)
 
 
+def _texts_of(documents: DataFrame, wanted: DataFrame, key: str, text: str) -> DataFrame:
+    """The texts (doc, text) of the documents in ``wanted``."""
+    texts = documents.select(F.col(key).alias("doc"), F.col(text).cast("binary").alias("text"))
+    keys = wanted.select("doc").distinct()
+    size = keys.agg(F.sum(F.octet_length(F.col("doc").cast("string")) + 16)).first()[0] or 0
+    if size <= BROADCAST_BYTES:  # texts then stay where they are read; otherwise they are shuffled
+        keys = F.broadcast(keys)
+    return texts.join(keys, "doc", "left_semi")
+
+
 def _full_sets(documents: DataFrame, wanted: DataFrame, key: str, text: str) -> DataFrame:
     """The full sets (doc, hashes) of the documents in ``wanted``."""
-    kind = documents.schema[key].dataType.simpleString()
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _few(batches):
             found = [shingles(t.as_py()).view(np.int64) for t in batch.column(1)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.list_(pa.int64()))], ["doc", "hashes"])
 
-    texts = documents.select(F.col(key).alias("doc"), F.col(text).cast("binary").alias("text"))
-    keys = wanted.select("doc").distinct()
-    size = keys.agg(F.sum(F.octet_length(F.col("doc").cast("string")) + 16)).first()[0] or 0
-    if size <= BROADCAST_BYTES:  # texts then stay where they are read; otherwise they are shuffled
-        keys = F.broadcast(keys)
-    return texts.join(keys, "doc", "left_semi").mapInArrow(sets, f"doc {kind}, hashes array<bigint>")
+    kind = documents.schema[key].dataType.simpleString()
+    return _texts_of(documents, wanted, key, text).mapInArrow(sets, f"doc {kind}, hashes array<bigint>")
 
 
 def _new_tokens(documents: DataFrame, wanted: DataFrame, group: int, key: str, text: str) -> DataFrame:
@@ -288,12 +303,12 @@ def _new_tokens(documents: DataFrame, wanted: DataFrame, group: int, key: str, t
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         factors = _factors(group)
-        for batch in batches:
-            tokens = [minwise_tokens(hashes.values.to_numpy().view(np.uint64), factors).tobytes() for hashes in batch.column(1)]
+        for batch in _few(batches):
+            tokens = [minwise_tokens(shingles(t.as_py()), factors).tobytes() for t in batch.column(1)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(tokens, pa.binary())], ["doc", "tokens"])
 
     kind = documents.schema[key].dataType.simpleString()
-    return _full_sets(documents, wanted, key, text).mapInArrow(sign, f"doc {kind}, tokens binary")
+    return _texts_of(documents, wanted, key, text).mapInArrow(sign, f"doc {kind}, tokens binary")
 
 
 def _confirmed(pairs: DataFrame, documents: DataFrame, key: str, text: str, threshold: float) -> DataFrame:
