@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from ledgerline.functions.times import month_id, timestamp_literal
 from ledgerline.operators.cohorts import daily_activity, user_activity
 
+# Counts of active users, and how many dates each looks at.
+ROLLING_SPANS = {"dau": 1, "wau": 7, "mau": 30}
 CHURN_DAYS = 30
 TEST_SHARE = 0.2
 # Spans before the cutoff, in days, whose active days and events are features.
@@ -52,6 +54,49 @@ def user_growth(trades: DataFrame, transfers: DataFrame) -> DataFrame:
     return rows.select(month_id(F.col("month")).alias("month_id"), "active_users", "new_users", "retained_users", "returning_users", "lost_users")
 
 
+def rolling_active_users(trades: DataFrame, transfers: DataFrame, spans: dict[str, int] = ROLLING_SPANS) -> DataFrame:
+    """For every date, the users active on it or in the days before it that each span reaches back.
+
+    An active day makes its user count from that day until the span ends or the user's next active day takes over.
+    So each active day adds one user on a date and takes one off on another, and running sums over the dates give
+    all counts; no day's users are ever compared with another's.
+    """
+    days = _active_days(trades, transfers).select("user_id", F.col("event_date").alias("date")).distinct()
+    following = F.lead("date").over(Window.partitionBy("user_id").orderBy("date"))
+    days = days.withColumn("following", following)
+    steps = [F.struct(F.col("date").alias("date"), *[F.lit(1).alias(name) for name in spans])]
+    for name, span in spans.items():
+        end = F.least(F.date_add("date", span), "following")
+        steps.append(F.struct(end.alias("date"), *[F.lit(-1 if other == name else 0).alias(other) for other in spans]))
+    changes = days.select(F.explode(F.array(*steps)).alias("step")).select("step.*").groupBy("date").agg(*[F.sum(name).alias(name) for name in spans])
+    ends = days.agg(F.min("date").alias("first"), F.max("date").alias("last")).where("first is not null")
+    calendar = ends.select(F.explode(F.sequence("first", "last")).alias("date"))
+    # One short row for each date.
+    running = Window.orderBy("date").rowsBetween(Window.unboundedPreceding, 0)
+    counted = calendar.join(changes, "date", "left").select("date", *[F.sum(F.coalesce(name, F.lit(0))).over(running).alias(name) for name in spans])
+    return counted.select(F.col("date").alias("activity_date"), *spans, F.try_divide("dau", "mau").alias("stickiness"))
+
+
+def signup_activation(first: DataFrame, users: DataFrame) -> DataFrame:
+    """How soon users of each signup month and region become active, from their first activities.
+
+    A user signed up on the earliest readable date in their rows, and counts once for each region listed.
+    """
+    written = F.col("signup_date_raw")
+    date = F.when(written.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), F.try_to_date(written, "yyyy-MM-dd"))
+    date = F.coalesce(date, F.when(written.rlike(r"^[0-9]{2}/[0-9]{2}/[0-9]{4}\z"), F.try_to_date(written, "dd/MM/yyyy")))
+    known = users.where("user_id is not null").groupBy("user_id").agg(F.min(date).alias("signup"), F.collect_set(F.struct("region")).alias("regions"))
+    days = F.datediff(F.to_date(F.least("first_p2p_ts", "first_trade_ts")), "signup")
+    told = known.join(first, "user_id", "left").select(month_id(F.col("signup")).alias("signup_month"), F.explode("regions").alias("in"), days.alias("days"))
+    return told.groupBy("signup_month", F.col("in.region").alias("region")).agg(
+        F.count("*").alias("users"),
+        F.count_if(F.col("days") < 0).alias("active_before_signup"),
+        F.count_if(F.col("days").between(0, 7)).alias("active_7d"),
+        F.count_if(F.col("days").between(0, 30)).alias("active_30d"),
+        F.avg(F.when(F.col("days") >= 0, F.col("days"))).alias("avg_days_to_activity"),
+    )
+
+
 def churn_scores(trades: DataFrame, transfers: DataFrame, cutoff: dt.datetime, days: int = CHURN_DAYS, fitted: int = FITTED_USERS) -> DataFrame:
     """How likely each user active before ``cutoff`` is to do nothing for ``days`` from then on.
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.functions.times import run_time, timestamp_literal
+from ledgerline.operators.accounts import succeeded
 from ledgerline.operators.quantiles import approx_quantile, discrete_quantile
 
 CHECK_NAMES = ("duplicate_trades", "failed_trades", "high_value_trades", "high_p2p_transfers")
@@ -125,3 +126,14 @@ def data_quality_report(
         .agg(F.sum("cnt").cast("long").alias("cnt"))
         .withColumn("loaded_at", loaded)
     )
+
+
+def transfer_quality_report(p2p: DataFrame) -> DataFrame:
+    """Daily counts of surplus rows of repeated transfer ids, and of transfers that did not succeed.
+
+    Surplus rows count on the earliest date of their id. ``p2p`` still holds repeats.
+    """
+    copies = p2p.groupBy("transfer_id").agg((F.count("*") - 1).alias("surplus"), F.to_date(F.min("event_ts_utc")).alias("date"))
+    duplicates = copies.where("surplus > 0").groupBy("date").agg(F.sum("surplus").alias("cnt"))
+    failed = p2p.where(~F.coalesce(succeeded(), F.lit(False))).groupBy(F.to_date("event_ts_utc").alias("date")).agg(F.count("*").alias("cnt"))
+    return _report(duplicates, F.col("date"), "duplicate_transfers", F.col("cnt")).unionByName(_report(failed, F.col("date"), "failed_transfers", F.col("cnt")))

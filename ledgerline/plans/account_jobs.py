@@ -9,7 +9,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerline.operators import accounts, growth
+from ledgerline.operators import accounts, cohorts, growth, quality
 from ledgerline.operators.facts import latest_trades, latest_transfers
 from ledgerline.plans.project import Project
 
@@ -55,6 +55,23 @@ def user_growth_monthly(spark: SparkSession, location: str) -> DataFrame:
     return growth.user_growth(p.trades(), p.p2p())
 
 
+def active_users_rolling(spark: SparkSession, location: str) -> DataFrame:
+    """Daily, weekly and monthly active users for every date."""
+    p = Project(spark, location)
+    return growth.rolling_active_users(p.trades(), p.p2p())
+
+
+def signup_activation(spark: SparkSession, location: str) -> DataFrame:
+    """How soon new users become active, by signup month and region."""
+    p = Project(spark, location)
+    return growth.signup_activation(cohorts.first_activity(p.trades(), p.p2p()), p.users())
+
+
+def p2p_quality_report(spark: SparkSession, location: str) -> DataFrame:
+    """Daily counts of repeated transfer ids and of transfers that did not succeed."""
+    return quality.transfer_quality_report(Project(spark, location).p2p())
+
+
 def churn_scores(spark: SparkSession, location: str) -> DataFrame:
     """Every user's probability of being inactive in June 2025, learnt from four fifths of them."""
     p = Project(spark, location)

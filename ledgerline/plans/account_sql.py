@@ -65,6 +65,29 @@ FROM (SELECT m,
   (SELECT count(*) FROM active x JOIN active y USING (user_id) WHERE x.m = months.m AND y.m = months.m - INTERVAL 1 MONTH) AS r
   FROM months)"""
 
+_EVENTS = f"(SELECT user_id, event_ts_utc FROM ({R.FACT_TRADES_SQL}) UNION ALL SELECT sender_id, event_ts_utc FROM ({R.FACT_P2P_SQL}))"
+
+ACTIVE_USERS_ROLLING_SQL = f"""WITH active AS MATERIALIZED (SELECT DISTINCT user_id, event_ts_utc::DATE AS d FROM {_EVENTS}
+    WHERE user_id IS NOT NULL AND event_ts_utc IS NOT NULL),
+  dates AS (SELECT unnest(generate_series(min(d), max(d), INTERVAL 1 DAY))::DATE AS d FROM active)
+SELECT x.d AS activity_date, count(DISTINCT user_id) FILTER (a.d = x.d) AS dau, count(DISTINCT user_id) FILTER (a.d > x.d - 7) AS wau,
+  count(DISTINCT user_id) AS mau, count(DISTINCT user_id) FILTER (a.d = x.d) / nullif(count(DISTINCT user_id), 0) AS stickiness
+FROM dates x LEFT JOIN active a ON a.d <= x.d AND a.d > x.d - 30 GROUP BY x.d"""
+
+SIGNUP_ACTIVATION_SQL = f"""WITH dated AS (SELECT user_id, region, CASE WHEN regexp_full_match(signup_date, '\\d{{4}}-\\d\\d-\\d\\d') THEN try_strptime(signup_date, '%Y-%m-%d')
+      WHEN regexp_full_match(signup_date, '\\d\\d/\\d\\d/\\d{{4}}') THEN try_strptime(signup_date, '%d/%m/%Y') END::DATE AS d FROM raw_users WHERE user_id IS NOT NULL),
+  signups AS (SELECT user_id, min(d) AS d FROM dated GROUP BY ALL),
+  firsts AS (SELECT user_id, min(event_ts_utc)::DATE AS f FROM {_EVENTS} GROUP BY ALL),
+  told AS (SELECT r.region, s.d, f.f - s.d AS days FROM (SELECT DISTINCT user_id, region FROM dated) r JOIN signups s USING (user_id) LEFT JOIN firsts f USING (user_id))
+SELECT strftime(d, '%Y-%m') AS signup_month, region, count(*) AS users, count(*) FILTER (days < 0) AS active_before_signup,
+  count(*) FILTER (days BETWEEN 0 AND 7) AS active_7d, count(*) FILTER (days BETWEEN 0 AND 30) AS active_30d, avg(days) FILTER (days >= 0) AS avg_days_to_activity
+FROM told GROUP BY signup_month, region"""
+
+TRANSFER_QUALITY_SQL = f"""WITH transfers AS MATERIALIZED ({R.FACT_P2P_SQL})
+SELECT d AS snapshot_date, 'duplicate_transfers' AS check_name, sum(n - 1)::BIGINT AS cnt
+FROM (SELECT min(event_ts_utc)::DATE AS d, count(*) AS n FROM transfers GROUP BY transfer_id) WHERE n > 1 GROUP BY d
+UNION ALL SELECT event_ts_utc::DATE, 'failed_transfers', count(*) FROM transfers WHERE ({_SUCCESS}) IS NOT TRUE GROUP BY ALL"""
+
 _NEXT = f"next AS MATERIALIZED ({R.LATEST_TRADES_SQL.replace('raw_trades', 'raw_trades_next')})"
 
 STATUS_SNAPSHOTS_SQL = f"""WITH {_TRADES}, {_NEXT},

@@ -19,6 +19,9 @@ CASES = {
     account_jobs.account_concentration_monthly: S.ACCOUNT_CONCENTRATION_SQL,
     account_jobs.token_price_bars_hourly: S.PRICE_BARS_SQL,
     account_jobs.user_growth_monthly: S.USER_GROWTH_SQL,
+    account_jobs.active_users_rolling: S.ACTIVE_USERS_ROLLING_SQL,
+    account_jobs.signup_activation: S.SIGNUP_ACTIVATION_SQL,
+    account_jobs.p2p_quality_report: S.TRANSFER_QUALITY_SQL,
     warehouse_jobs.trade_status_snapshots: S.STATUS_SNAPSHOTS_SQL,
     warehouse_jobs.trade_merge_by_month: S.MERGE_BY_MONTH_SQL,
 }
@@ -137,6 +140,16 @@ def test_growth_has_a_row_for_a_month_without_activity(spark):
     assert [tuple(r) for r in found] == [("2024-01", 2, 2, 0, 0, 0), ("2024-02", 2, 1, 1, 0, 1), ("2024-03", 0, 0, 0, 0, 2), ("2024-04", 1, 0, 0, 1, 0)]
 
 
+def test_rolling_counts_reach_back_over_empty_dates(spark):
+    day = lambda d: dt.datetime(2024, 5, 1) + dt.timedelta(days=d)
+    trades = spark.createDataFrame([("a", day(0)), ("a", day(0)), ("b", day(1)), ("a", day(3)), ("b", day(32)), (None, day(50))], "user_id string, event_ts_utc timestamp_ntz").withColumn("token_id", F.lit("A"))
+    none = spark.createDataFrame([], "sender_id string, event_ts_utc timestamp_ntz, token_id string")
+    found = growth.rolling_active_users(trades, none).orderBy("activity_date").collect()
+    counts = [tuple(r)[1:4] for r in found]
+    assert len(counts) == 33 and counts[:4] == [(1, 1, 1), (1, 2, 2), (0, 2, 2), (1, 2, 2)]
+    assert counts[7:11] == [(0, 2, 2), (0, 1, 2), (0, 1, 2), (0, 0, 2)] and counts[30:] == [(0, 0, 2), (0, 0, 1), (1, 1, 2)]
+
+
 def test_churn_is_ranked_and_calibrated_on_users_kept_out(spark, sf001):
     rows = account_jobs.churn_scores(spark, sf001).toPandas()
     assert not rows["user_id"].duplicated().any() and rows["churn_score"].between(0, 1).all()
