@@ -29,8 +29,10 @@ PIECES = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
     r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
 )
-# Most pieces a task remembers; beyond that it starts afresh.
-REMEMBERED_PIECES = 500_000
+# About the most bytes of pieces and their ids that a task remembers; beyond that it starts afresh.
+REMEMBERED_BYTES = 32 << 20
+# What Python needs for a remembered piece besides its letters and ids.
+_PIECE_BYTES = 140
 
 
 def byte_letters() -> str:
@@ -48,6 +50,7 @@ class BytePairs(dict):
 
     def __init__(self, vocabulary_json: str):
         super().__init__()
+        self.remembered = 0
         rules = json.loads(vocabulary_json)
         letters = byte_letters()
         self.letters = str.maketrans(dict(enumerate(letters)))
@@ -72,13 +75,15 @@ class BytePairs(dict):
         letters = piece.encode().decode("latin-1").translate(self.letters)
         ids = [token.id for fragment in self.fragments(letters) for token in self.merges.tokenize(fragment)]
         self[piece] = packed = struct.pack(f"<{len(ids)}I", *ids)
+        self.remembered += len(piece) + len(packed) + _PIECE_BYTES
         return packed
 
     def encode(self, text: str | None) -> bytes:
         if not text:
             return b""
-        if len(self) > REMEMBERED_PIECES:
+        if self.remembered > REMEMBERED_BYTES:
             self.clear()
+            self.remembered = 0
         if self.specials is None or not self.specials.search(text):
             return b"".join(map(self.__getitem__, PIECES.findall(text)))
         return b"".join(
