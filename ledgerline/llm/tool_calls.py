@@ -73,7 +73,8 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, parameters: DataFrame)
     """
     first = results.groupBy(*_KEY).agg(F.min(F.struct("position", "content")).alias("result"))
     tools = parameters.groupBy("tool").agg(F.array_sort(F.collect_list(F.struct("name", "type", "required"))).alias("parameters"))
-    checked = calls.join(tools, "tool", "left").withColumn("faults", argument_faults(F.col("arguments"), F.col("parameters")))
+    known = calls.select(*_KEY, "position", "tool", "arguments", F.lit(True).alias("called"))
+    checked = known.join(tools, "tool", "left").withColumn("faults", argument_faults(F.col("arguments"), F.col("parameters")))
     linked = checked.join(steps(calls), _KEY, "left").join(first.hint("shuffle_hash"), _KEY, "full")
     parsed = F.coalesce(F.try_parse_json("arguments"), F.to_variant_object(F.struct(F.col("arguments").alias("text"))))
     message = F.struct(parsed.alias("arguments"), F.col("call_id").alias("id"), F.col("tool").alias("name"), F.col("result.content").alias("result"))
@@ -83,7 +84,7 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, parameters: DataFrame)
         "position",
         "tool",
         F.col("result.position").alias("result_position"),
-        F.when(F.col("position").isNull(), "no call").when(F.col("result").isNull(), "no result").otherwise("linked").alias("link"),
+        F.when(F.col("called").isNull(), "no call").when(F.col("result").isNull(), "no result").otherwise("linked").alias("link"),
         "faults",
         F.to_json(message).alias("message"),
     )

@@ -69,7 +69,8 @@ def test_neighbours_reach_the_recall_of_brute_force(spark):
 def test_calls_are_linked_ordered_and_checked(spark):
     calls = [("c", f"k{i}", i, "add", json.dumps({"b": i, "a": "x"}), f"k{i - 1}" if i else None) for i in range(9)]
     calls += [("c", "loop1", 20, "add", "[1]", "loop2"), ("c", "loop2", 21, "other", "{", "loop1"), ("c", "free", 22, "add", '{"a": 1, "z": 2}', "gone")]
-    results = [("c", "k1", 30, "second"), ("c", "k1", 29, "first"), ("c", "lost", 31, "?")]
+    calls += [("c", "unplaced", None, "add", "{}", None)]
+    results = [("c", "k1", 30, "second"), ("c", "k1", 29, "first"), ("c", "lost", 31, "?"), ("c", "unplaced", 32, "!")]
     parameters = [("add", "a", "string", True), ("add", "b", "integer", True)]
     linked = link_tool_calls(
         spark.createDataFrame(calls, "conversation string, call_id string, position int, tool string, arguments string, after string"),
@@ -80,5 +81,6 @@ def test_calls_are_linked_ordered_and_checked(spark):
     assert [found[f"k{i}"]["step"] for i in range(9)] == list(range(9))
     assert found["k1"]["message"] == '{"arguments":{"a":"x","b":1},"id":"k1","name":"add","result":"first"}'
     assert found["loop1"]["step"] is None and found["free"]["step"] == 0 and found["lost"]["link"] == "no call"
+    assert found["unplaced"]["link"] == "linked" and found["unplaced"]["position"] is None
     assert found["free"]["faults"] == ["missing b", "not string a", "unknown z"]
     assert found["loop1"]["faults"] == ["not an object"] and found["loop2"]["faults"] == ["unknown tool"]
