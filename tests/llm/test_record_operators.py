@@ -2,12 +2,13 @@
 
 import hashlib
 import json
+import random
 
 import numpy as np
 from pyspark.sql import functions as F
 
 from ledgerline.llm.sharding import shard_of, with_slots
-from ledgerline.llm.tool_calls import link_tool_calls
+from ledgerline.llm.tool_calls import link_tool_calls, plain_numbers, steps
 from ledgerline.llm.url_filter import ALLOW, BLOCK, Rule, judge_urls, train_url_model
 from ledgerline.llm.vector_search import nearest_vectors
 from ledgerline.llm.warc import read_archives, write_archives
@@ -77,10 +78,50 @@ def test_calls_are_linked_ordered_and_checked(spark):
         spark.createDataFrame(results, "conversation string, call_id string, position int, content string"),
         spark.createDataFrame(parameters, "tool string, name string, type string, required boolean"),
     )
-    found = {r["call_id"]: r for r in linked.collect()}
+    rows = linked.collect()
+    assert [r["result_position"] for r in rows if r["link"] == "further result"] == [30]
+    found = {r["call_id"]: r for r in rows if r["link"] != "further result"}
     assert [found[f"k{i}"]["step"] for i in range(9)] == list(range(9))
     assert found["k1"]["message"] == '{"arguments":{"a":"x","b":1},"id":"k1","name":"add","result":"first"}'
     assert found["loop1"]["step"] is None and found["free"]["step"] == 0 and found["lost"]["link"] == "no call"
+    assert found["k2"]["message"] == '{"arguments":{"a":"x","b":2},"id":"k2","name":"add","result":null}'
     assert found["unplaced"]["link"] == "linked" and found["unplaced"]["position"] is None
     assert found["free"]["faults"] == ["missing b", "not string a", "unknown z"]
     assert found["loop1"]["faults"] == ["not an object"] and found["loop2"]["faults"] == ["unknown tool"]
+
+
+def slow_steps(waits):
+    """The longest chain before every call, by going round until nothing changes; None in or behind a circle."""
+    found = {call: 0 for call, before in waits.items() if not before & waits.keys()}
+    while ready := [c for c in waits if c not in found and waits[c] & waits.keys() <= found.keys()]:
+        found |= {c: 1 + max(found[b] for b in waits[c] & waits.keys()) for c in ready}
+    return {call: found.get(call) for call in waits}
+
+
+def test_calls_wait_for_several_others(spark):
+    choose = random.Random(8)
+    conversations = {"none": {"a": set()}, "circle": {"a": {"b", "c"}, "b": {"a"}, "c": set(), "d": {"a", "c"}, "e": {"c", "gone"}}, "self": {"a": {"a"}}}
+    conversations["chain"] = {f"{i}": {f"{i - 1}"} for i in range(60)}
+    for n in range(25):
+        size = choose.randint(1, 14)
+        ahead = 2 if n % 5 == 0 else 0  # some wait for later calls, which may close circles
+        conversations[f"{n}"] = {f"{i}": {f"{choose.randrange(i + ahead)}" for _ in range(choose.randint(0, 3)) if i + ahead} for i in range(size)}
+    rows = [(name, call, b) for name, waits in conversations.items() for call, before in waits.items() for b in before or {None}]
+    found = {(r["conversation"], r["call_id"]): r["step"] for r in steps(spark.createDataFrame(rows, "conversation string, call_id string, after string")).collect()}
+    assert found == {(name, call): step for name, waits in conversations.items() for call, step in slow_steps(waits).items()}
+
+
+def test_equal_numbers_are_written_alike(spark):
+    alike = {
+        "100": ["100", "1e2", "100.0", "1.0E+2", "1000e-1", "0.1e3"],
+        "-0.015": ["-0.015", "-1.5e-2", "-0.01500", "-15E-3"],
+        "0": ["0", "0.0", "0e5"],
+        "12345678901234567890123": ["12345678901234567890123", "1.2345678901234567890123e22"],
+        "7": ["7", "7.000"],
+    }
+    rows = [(f'{{"s": "1e2, \\\\\\" 2.0", "n": [{n}, {{"1.0":{n} }},{n}]}}', plain) for plain, ways in alike.items() for n in ways]
+    table = spark.createDataFrame(rows, "text string, plain string")
+    for row in table.select("plain", F.to_json(F.parse_json(plain_numbers(F.col("text")))).alias("json")).collect():
+        assert row["json"] == f'{{"n":[{row["plain"]},{{"1.0":{row["plain"]}}},{row["plain"]}],"s":"1e2, \\\\\\" 2.0"}}'
+    huge = spark.createDataFrame([("[1e50]",), ("[10e49]",), (f"[1{'0' * 50}]",)], "text string")
+    assert huge.select(F.to_json(F.parse_json(plain_numbers(F.col("text"))))).distinct().count() == 1
