@@ -61,6 +61,23 @@ def _thresholds(values: DataFrame, value: str, groups: list[str], q: float, exac
     return approx_quantile(values, value, groups, q=q, accuracy=accuracy)
 
 
+def _token_thresholds(p2p: DataFrame, as_of: dt.datetime, days: int, q: float, exact: bool, accuracy: int) -> DataFrame:
+    recent = _recent(p2p.filter(F.col("token_id").isNotNull()), as_of, days).select("token_id", "amount")
+    return _thresholds(recent, "amount", ["token_id"], q, exact, accuracy)
+
+
+def high_values(trades: DataFrame, as_of: dt.datetime, days: int = 30, q: float = 0.999, exact: bool = False, accuracy: int = 10_000) -> DataFrame:
+    """The trades of any time whose value exceeds the q-quantile of values in the last ``days``."""
+    recent = _recent(trades, as_of, days).select("trade_value_usd")
+    threshold = _thresholds(recent, "trade_value_usd", [], q, exact, accuracy).agg(F.max("threshold")).scalar()
+    return trades.where(F.col("trade_value_usd") > threshold)
+
+
+def high_transfers(p2p: DataFrame, as_of: dt.datetime, days: int = 30, q: float = 0.999, exact: bool = False, accuracy: int = 10_000) -> DataFrame:
+    """The transfers of any time whose amount exceeds their token's q-quantile of the last ``days``."""
+    return p2p.join(_token_thresholds(p2p, as_of, days, q, exact, accuracy), "token_id").where(F.col("amount") > F.col("threshold"))
+
+
 def high_value_trades(
     trades: DataFrame,
     as_of: dt.datetime,
@@ -75,9 +92,7 @@ def high_value_trades(
     with strict ``>``. One row dated ``as_of``, with 0 when there is no recent value. The
     threshold is a one-row scalar subquery, so the count is a plain filtered aggregation.
     """
-    recent = _recent(trades, as_of, days).select("trade_value_usd")
-    threshold = _thresholds(recent, "trade_value_usd", [], q, exact, accuracy).agg(F.max("threshold")).scalar()
-    counted = trades.agg(F.count_if(F.col("trade_value_usd") > threshold).alias("c"))
+    counted = high_values(trades, as_of, days, q, exact, accuracy).agg(F.count("*").alias("c"))
     return _report(counted, F.lit(as_of.date()), "high_value_trades", F.col("c"))
 
 
@@ -95,8 +110,7 @@ def high_p2p_transfers(
     NULL tokens are never flagged. The transfers are first counted per token and amount, so a token
     holding most transfers brings only its distinct amounts to the join. One row dated ``as_of``.
     """
-    recent = _recent(p2p.filter(F.col("token_id").isNotNull()), as_of, days).select("token_id", "amount")
-    thresholds = _thresholds(recent, "amount", ["token_id"], q, exact, accuracy)
+    thresholds = _token_thresholds(p2p, as_of, days, q, exact, accuracy)
     amounts = p2p.groupBy("token_id", "amount").agg(F.count(F.lit(1)).alias("n"))
     flagged = amounts.join(thresholds, on="token_id", how="inner").filter(F.col("amount") > F.col("threshold"))
     counted = flagged.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("c"))

@@ -9,12 +9,16 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerline.operators import accounts, cohorts, growth, quality
+from ledgerline.operators import accounts, cohorts, gains, growth, quality, screening
 from ledgerline.operators.facts import latest_trades, latest_transfers
 from ledgerline.plans.project import Project
 
 # Churn is told for the last 30 days of the landing tables' activity.
 CHURN_FROM = dt.datetime(2025, 6, 1)
+# The landing tables' last day ends here.
+SCREENED_AT = dt.datetime(2025, 7, 1)
+# The account under investigation.
+TRACED_ACCOUNT = "U0000000101"
 
 
 def p2p_transfers_usd(spark: SparkSession, location: str) -> DataFrame:
@@ -76,3 +80,26 @@ def churn_scores(spark: SparkSession, location: str) -> DataFrame:
     """Every user's probability of being inactive in June 2025, learnt from four fifths of them."""
     p = Project(spark, location)
     return growth.churn_scores(p.trades(), p.p2p(), CHURN_FROM)
+
+
+def unregistered_accounts(spark: SparkSession, location: str) -> DataFrame:
+    """Accounts that trade or transfer without being registered, and which of them are misspelt ids."""
+    p = Project(spark, location)
+    return screening.unregistered_accounts(latest_trades(p.trades()), latest_transfers(p.p2p()), p.raw("raw_users"))
+
+
+def traced_funds(spark: SparkSession, location: str) -> DataFrame:
+    """Every account that funds from the account under investigation can have reached, how soon and over how many hops."""
+    return screening.traced_funds(latest_transfers(Project(spark, location).p2p()), TRACED_ACCOUNT)
+
+
+def account_screening_report(spark: SparkSession, location: str) -> DataFrame:
+    """Which accounts failed which compliance check, and how often. Raw text is read once and its rows stored."""
+    p = Project(spark, location)
+    trades, transfers = p.write(p.trades(), "screened_trades"), p.write(p.p2p(), "screened_transfers")
+    return screening.screening_report(trades, transfers, p.raw("raw_users"), SCREENED_AT)
+
+
+def realized_gains_yearly(spark: SparkSession, location: str) -> DataFrame:
+    """What each account earned or lost each year on the tokens it sold, first in, first out."""
+    return gains.realized_gains(latest_trades(Project(spark, location).trades()))

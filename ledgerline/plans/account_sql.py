@@ -105,3 +105,21 @@ MERGE_BY_MONTH_SQL = f"""WITH {_TRADES}, {_NEXT},
       (was AND old IS DISTINCT FROM new)::INT, 0 FROM pairs)
 SELECT month_id, sum(b) AS rows_before, sum(a) AS rows_after, sum(i) AS inserted, sum(r) AS replaced, sum(mi) AS moved_in, sum(mo) AS moved_out,
   sum(i + r + mi + mo) > 0 AS rewritten FROM ends GROUP BY month_id"""
+
+_CODE = r"upper(regexp_replace(user_id, '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g'))"
+UNREGISTERED_ACCOUNTS_SQL = f"""WITH {_TRADES}, {_TRANSFERS},
+  seen AS (SELECT user_id, 1 AS t, 0 AS s, 0 AS r, trade_value_usd AS v FROM trades
+    UNION ALL SELECT sender_id, 0, 1, 0, NULL FROM transfers UNION ALL SELECT receiver_id, 0, 0, 1, NULL FROM transfers),
+  spelt AS (SELECT {_CODE} AS code, min(user_id) AS id FROM raw_users WHERE user_id IS NOT NULL GROUP BY 1 HAVING min(user_id) = max(user_id))
+SELECT user_id, sum(t) AS trades, sum(s) AS sent, sum(r) AS received, sum(v) AS volume_usd, any_value(id) AS registered_as
+FROM seen LEFT JOIN spelt ON code = {_CODE} WHERE user_id NOT IN (SELECT user_id FROM raw_users WHERE user_id IS NOT NULL) GROUP BY user_id"""
+
+SCREENING_SQL = f"""WITH t AS MATERIALIZED ({R.FACT_TRADES_SQL}), p AS MATERIALIZED ({R.FACT_P2P_SQL}),
+  value AS (SELECT quantile_disc(trade_value_usd, 0.999) AS bar FROM t WHERE event_ts_utc >= TIMESTAMP '2025-06-01'),
+  amounts AS (SELECT token_id, quantile_disc(amount, 0.999) AS bar FROM p WHERE event_ts_utc >= TIMESTAMP '2025-06-01' GROUP BY token_id),
+  found AS (SELECT user_id, 'reversed_trades' AS check_name, reversed_trades AS n FROM ({REVERSED_TRADES_SQL})
+    UNION ALL SELECT user_id, 'negative_positions', 1 FROM ({ACCOUNT_POSITIONS_SQL}) WHERE net_quantity < -1e-9 * greatest(bought, sold, received, sent)
+    UNION ALL SELECT user_id, 'high_value_trades', 1 FROM t, value WHERE trade_value_usd > bar
+    UNION ALL SELECT sender_id, 'high_p2p_transfers', 1 FROM p JOIN amounts USING (token_id) WHERE amount > bar
+    UNION ALL SELECT user_id, 'unregistered_account', trades + sent + received FROM ({UNREGISTERED_ACCOUNTS_SQL}) WHERE registered_as IS NULL)
+SELECT user_id, check_name, sum(n) AS cnt FROM found WHERE user_id IS NOT NULL GROUP BY ALL"""

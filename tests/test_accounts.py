@@ -22,6 +22,8 @@ CASES = {
     account_jobs.active_users_rolling: S.ACTIVE_USERS_ROLLING_SQL,
     account_jobs.signup_activation: S.SIGNUP_ACTIVATION_SQL,
     account_jobs.p2p_quality_report: S.TRANSFER_QUALITY_SQL,
+    account_jobs.unregistered_accounts: S.UNREGISTERED_ACCOUNTS_SQL,
+    account_jobs.account_screening_report: S.SCREENING_SQL,
     warehouse_jobs.trade_status_snapshots: S.STATUS_SNAPSHOTS_SQL,
     warehouse_jobs.trade_merge_by_month: S.MERGE_BY_MONTH_SQL,
 }
