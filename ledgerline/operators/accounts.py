@@ -90,21 +90,37 @@ def linked_accounts(transfers: DataFrame) -> DataFrame:
     return groups.join(sizes, "group_id").select("user_id", "group_id", "group_size")
 
 
-def account_positions(trades: DataFrame, transfers: DataFrame) -> DataFrame:
-    """What each account bought, sold, received and sent of each token, and what that leaves it with.
+POSITION = ["bought", "sold", "received", "sent"]
+# A position this small a part of what was moved is a rounding error.
+NEGLIGIBLE = 1e-9
+NET_QUANTITY = "bought - sold + received - sent"
+
+
+def movements(trades: DataFrame, transfers: DataFrame) -> DataFrame:
+    """What accounts bought, sold, received and sent: (user_id, token_id, event_ts_utc, kind, units).
 
     Filled trades and successful transfers between different accounts count, with a finite quantity above 0.
-    ``trades`` and ``transfers`` have one row for each id.
     """
     traded = trades.where((F.col("status") == "FILLED") & F.col("side").isin("BUY", "SELL") & finite_positive("quantity"))
-    traded = traded.select("user_id", "token_id", F.when(F.col("side") == "BUY", "bought").otherwise("sold").alias("kind"), F.col("quantity").alias("units"))
+    kind = F.when(F.col("side") == "BUY", "bought").otherwise("sold")
+    traded = traded.select("user_id", "token_id", "event_ts_utc", kind.alias("kind"), F.col("quantity").alias("units"))
     oneself = F.coalesce(F.col("sender_id") == F.col("receiver_id"), F.lit(False))
     sent = transfers.where(succeeded() & ~oneself & finite_positive("amount"))
     ends = F.explode(F.array(F.struct(F.col("sender_id").alias("user_id"), F.lit("sent").alias("kind")), F.struct(F.col("receiver_id").alias("user_id"), F.lit("received").alias("kind"))))
-    moved = sent.select("token_id", F.col("amount").alias("units"), ends.alias("end")).select("end.user_id", "token_id", "end.kind", "units")
-    held = traded.unionByName(moved).where("user_id is not null and token_id is not null").groupBy("user_id", "token_id")
-    sums = held.agg(*[F.sum(F.when(F.col("kind") == k, F.col("units")).otherwise(0.0)).alias(k) for k in ("bought", "sold", "received", "sent")])
-    return sums.withColumn("net_quantity", F.expr("bought - sold + received - sent"))
+    moved = sent.select("token_id", "event_ts_utc", F.col("amount").alias("units"), ends.alias("end")).select("end.user_id", "token_id", "event_ts_utc", "end.kind", "units")
+    return traded.unionByName(moved).where("user_id is not null and token_id is not null")
+
+
+def units_of_each_kind() -> list[Column]:
+    return [F.sum(F.when(F.col("kind") == k, F.col("units")).otherwise(0.0)).alias(k) for k in POSITION]
+
+
+def account_positions(trades: DataFrame, transfers: DataFrame) -> DataFrame:
+    """What each account bought, sold, received and sent of each token, and what that leaves it with.
+
+    ``trades`` and ``transfers`` have one row for each id; see :func:`movements` for those that count.
+    """
+    return movements(trades, transfers).groupBy("user_id", "token_id").agg(*units_of_each_kind()).withColumn("net_quantity", F.expr(NET_QUANTITY))
 
 
 def account_concentration(trades: DataFrame, largest: int = LARGEST_ACCOUNTS) -> DataFrame:

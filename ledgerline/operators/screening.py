@@ -8,14 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.functions.text import clean_code
-from ledgerline.operators.accounts import account_positions, reversed_trades, succeeded
+from ledgerline.operators.accounts import NEGLIGIBLE, POSITION, account_positions, reversed_trades, succeeded
 from ledgerline.operators.facts import latest_trades, latest_transfers
 from ledgerline.operators.quality import high_transfers, high_values
 from ledgerline.sources.store import shared_folder
 
-# A position this small a part of what was moved is a rounding error.
-NEGLIGIBLE = 1e-9
-
 
 def unregistered_accounts(trades: DataFrame, transfers: DataFrame, users: DataFrame) -> DataFrame:
     """Accounts that trade or transfer but aren't in ``users``, with the registered id they are probably a misspelling of.
@@ -73,8 +70,7 @@ def screening_report(trades: DataFrame, transfers: DataFrame, users: DataFrame,
     the others take the latest row of each id.
     """
     current, sent = latest_trades(trades), latest_transfers(transfers)
-    largest = F.greatest("bought", "sold", "received", "sent")
-    overdrawn = account_positions(current, sent).where(F.col("net_quantity") < -NEGLIGIBLE * largest)
+    overdrawn = account_positions(current, sent).where(F.col("net_quantity") < -NEGLIGIBLE * F.greatest(*POSITION))
     unknown = unregistered_accounts(current, sent, users).where("registered_as is null")
     findings = {
         "reversed_trades": reversed_trades(current).select("user_id", F.col("reversed_trades").alias("n")),

@@ -9,7 +9,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerline.operators import accounts, cohorts, gains, growth, quality, screening
+from ledgerline.operators import accounts, cohorts, gains, growth, holdings, quality, screening
 from ledgerline.operators.facts import latest_trades, latest_transfers
 from ledgerline.plans.project import Project
 
@@ -17,6 +17,7 @@ from ledgerline.plans.project import Project
 CHURN_FROM = dt.datetime(2025, 6, 1)
 # The landing tables' last day ends here.
 SCREENED_AT = dt.datetime(2025, 7, 1)
+LAST_DAY = dt.date(2025, 6, 30)
 # The account under investigation.
 TRACED_ACCOUNT = "U0000000101"
 
@@ -103,3 +104,15 @@ def account_screening_report(spark: SparkSession, location: str) -> DataFrame:
 def realized_gains_yearly(spark: SparkSession, location: str) -> DataFrame:
     """What each account earned or lost each year on the tokens it sold, first in, first out."""
     return gains.realized_gains(latest_trades(Project(spark, location).trades()))
+
+
+def token_holders_monthly(spark: SparkSession, location: str) -> DataFrame:
+    """At each month's end, how many accounts hold a token and how much of it the largest holders own."""
+    p = Project(spark, location)
+    return holdings.monthly_holders(latest_trades(p.trades()), latest_transfers(p.p2p()))
+
+
+def account_value_at_risk(spark: SparkSession, location: str) -> DataFrame:
+    """What each account's tokens are worth, and the daily loss it exceeds on only one day in a hundred."""
+    p = Project(spark, location)
+    return holdings.value_at_risk(latest_trades(p.trades()), latest_transfers(p.p2p()), LAST_DAY)

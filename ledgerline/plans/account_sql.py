@@ -123,3 +123,33 @@ SCREENING_SQL = f"""WITH t AS MATERIALIZED ({R.FACT_TRADES_SQL}), p AS MATERIALI
     UNION ALL SELECT sender_id, 'high_p2p_transfers', 1 FROM p JOIN amounts USING (token_id) WHERE amount > bar
     UNION ALL SELECT user_id, 'unregistered_account', trades + sent + received FROM ({UNREGISTERED_ACCOUNTS_SQL}) WHERE registered_as IS NULL)
 SELECT user_id, check_name, sum(n) AS cnt FROM found WHERE user_id IS NOT NULL GROUP BY ALL"""
+
+_POSITIONS = f"({ACCOUNT_POSITIONS_SQL})"
+TOKEN_HOLDERS_SQL = f"""WITH {_TRADES}, {_TRANSFERS},
+  good AS (SELECT * FROM transfers WHERE {_SUCCESS} AND sender_id IS DISTINCT FROM receiver_id AND amount > 0 AND isfinite(amount)),
+  moves AS (SELECT user_id, token_id, event_ts_utc, if(side = 'BUY', quantity, 0) AS b, if(side = 'SELL', quantity, 0) AS s, 0 AS r, 0 AS o
+      FROM trades WHERE status = 'FILLED' AND side IN ('BUY', 'SELL') AND quantity > 0 AND isfinite(quantity)
+    UNION ALL SELECT receiver_id, token_id, event_ts_utc, 0, 0, amount, 0 FROM good
+    UNION ALL SELECT sender_id, token_id, event_ts_utc, 0, 0, 0, amount FROM good),
+  usable AS (SELECT *, date_trunc('month', event_ts_utc)::DATE AS m FROM moves WHERE user_id IS NOT NULL AND token_id IS NOT NULL AND event_ts_utc IS NOT NULL),
+  months AS (SELECT unnest(generate_series(min(m), max(m), INTERVAL 1 MONTH))::DATE AS month FROM usable),
+  held AS (SELECT month, token_id, user_id, sum(b) - sum(s) + sum(r) - sum(o) AS q FROM months JOIN usable ON m <= month GROUP BY ALL
+    HAVING sum(b) - sum(s) + sum(r) - sum(o) > 1e-9 * greatest(sum(b), sum(s), sum(r), sum(o))),
+  ranked AS (SELECT *, row_number() OVER w AS n, sum(q) OVER (PARTITION BY month, token_id) AS total FROM held
+    WINDOW w AS (PARTITION BY month, token_id ORDER BY q DESC, user_id))
+SELECT strftime(month, '%Y-%m') AS month_id, token_id, count(*) AS holders, sum(q) AS held_quantity, max(user_id) FILTER (n = 1) AS top_user_id,
+  max(q / total) AS top_share, sum(q / total) FILTER (n <= 10) AS top10_share, sum((q / total) ** 2) AS hhi FROM ranked GROUP BY month, token_id"""
+
+VALUE_AT_RISK_SQL = f"""WITH {_TRADES},
+  prices AS (SELECT token_id, event_ts_utc::DATE AS d, arg_max(price_usd, (event_ts_utc, trade_id)) AS price FROM trades
+    WHERE status = 'FILLED' AND price_usd > 0 AND isfinite(price_usd) AND token_id IS NOT NULL AND event_ts_utc IS NOT NULL GROUP BY ALL),
+  dates AS (SELECT unnest(generate_series(DATE '2025-06-30' - 250, DATE '2025-06-30', INTERVAL 1 DAY))::DATE AS day),
+  wanted AS (SELECT day, token_id FROM dates, (SELECT DISTINCT token_id FROM prices)),
+  daily AS (SELECT w.token_id, day, price, lag(price) OVER (PARTITION BY w.token_id ORDER BY day) AS before
+    FROM wanted w ASOF LEFT JOIN prices p ON w.token_id = p.token_id AND w.day >= p.d),
+  held AS (SELECT user_id, token_id, net_quantity * price AS v FROM {_POSITIONS} JOIN daily USING (token_id)
+    WHERE day = DATE '2025-06-30' AND price IS NOT NULL AND net_quantity > 1e-9 * greatest(bought, sold, received, sent)),
+  losses AS (SELECT user_id, day, sum(v * coalesce(1 - price / before, 0)) AS loss FROM held JOIN daily USING (token_id)
+    WHERE day > DATE '2025-06-30' - 250 GROUP BY ALL),
+  third AS (SELECT user_id, greatest(list_sort(list(loss), 'DESC')[3], 0) AS var_99_usd FROM losses GROUP BY ALL)
+SELECT user_id, sum(v) AS value_usd, max(v) / sum(v) AS largest_token_share, any_value(var_99_usd) AS var_99_usd FROM held JOIN third USING (user_id) GROUP BY user_id"""

@@ -6,7 +6,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerline.operators import accounts, growth
+from ledgerline.operators import accounts, growth, holdings
 from ledgerline.operators.asof import latest_before
 from ledgerline.plans import account_jobs, warehouse_jobs
 from ledgerline.plans import account_sql as S
@@ -24,6 +24,8 @@ CASES = {
     account_jobs.p2p_quality_report: S.TRANSFER_QUALITY_SQL,
     account_jobs.unregistered_accounts: S.UNREGISTERED_ACCOUNTS_SQL,
     account_jobs.account_screening_report: S.SCREENING_SQL,
+    account_jobs.token_holders_monthly: S.TOKEN_HOLDERS_SQL,
+    account_jobs.account_value_at_risk: S.VALUE_AT_RISK_SQL,
     warehouse_jobs.trade_status_snapshots: S.STATUS_SNAPSHOTS_SQL,
     warehouse_jobs.trade_merge_by_month: S.MERGE_BY_MONTH_SQL,
 }
@@ -173,3 +175,27 @@ def test_later_activity_of_test_users_changes_no_score(spark):
     without = trades.where(~F.col("user_id").isin(test) | (F.col("event_ts_utc") < F.lit(cutoff).cast("timestamp_ntz")))
     again = {r["user_id"]: r["churn_score"] for r in growth.churn_scores(without, none, cutoff).collect()}
     assert len(test) > 40 and again == {u: pytest.approx(r["churn_score"], abs=1e-9) for u, r in scores.items()}
+
+
+def test_holdings_last_until_they_move_again(spark):
+    trades = [
+        trade("1", "05 10:00:00", "u", quantity=30.0),
+        trade("2", "06 10:00:00", "v", quantity=10.0),
+        trade("3", "07 10:00:00", "w", quantity=5.0, side="SELL"),  # sold without having any: no holder
+        ("4", "u", "A", "SELL", 1.0, 30.0, 30.0, "FILLED", dt.datetime(2024, 8, 1)),
+        ("5", "x", "B", "BUY", 1.0, 1.0, 1.0, "FILLED", dt.datetime(2024, 9, 1)),
+    ]
+    found = holdings.monthly_holders(spark.createDataFrame(trades, TRADE), spark.createDataFrame([], TRANSFER)).collect()
+    both = ("A", 2, 40.0, "u", 0.75, 1.0, 0.625)
+    one = ("A", 1, 10.0, "v", 1.0, 1.0, 1.0)
+    assert sorted(tuple(r) for r in found) == [("2024-05", *both), ("2024-06", *both), ("2024-07", *both), ("2024-08", *one), ("2024-09", *one), ("2024-09", "B", 1, 1.0, "x", 1.0, 1.0, 1.0)]
+
+
+def test_the_third_largest_daily_loss(spark):
+    prices = [100.0, 50.0, 50.0, 40.0, 36.0, 72.0]  # losses of 50, 0, 20 and 10 %, then a gain
+    trades = [trade(f"{i}", f"{i + 1:02d} 10:00:00", None, price=p) for i, p in enumerate(prices)]
+    trades += [trade("u1", "06 09:00:00", "u", price=1.0, quantity=2.0), trade("u2", "06 09:00:00", "u", "never priced", price=None)]
+    trades += [trade("v1", "06 09:00:00", "v", "C", price=3.0)]
+    found = holdings.value_at_risk(spark.createDataFrame(trades, TRADE), spark.createDataFrame([], TRANSFER), dt.date(2024, 5, 6), days=5)
+    got = {r["user_id"]: (r["value_usd"], r["largest_token_share"], round(r["var_99_usd"], 9)) for r in found.collect()}
+    assert got == {"u": (144.0, 1.0, 14.4), "v": (3.0, 1.0, 0.0)}
