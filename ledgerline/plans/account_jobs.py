@@ -6,15 +6,18 @@ Like the other jobs they take ``(spark, location)`` and read the raw landing tab
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerline.operators import accounts, cohorts, gains, growth, holdings, quality, screening
+from ledgerline.operators import accounts, cohorts, gains, growth, holdings, quality, recommendations, screening
 from ledgerline.operators.facts import latest_trades, latest_transfers
 from ledgerline.plans.project import Project
 
 # Churn is told for the last 30 days of the landing tables' activity.
 CHURN_FROM = dt.datetime(2025, 6, 1)
+# Tokens are recommended for the same month.
+RECOMMENDED_AT = CHURN_FROM
 # The landing tables' last day ends here.
 SCREENED_AT = dt.datetime(2025, 7, 1)
 LAST_DAY = dt.date(2025, 6, 30)
@@ -116,3 +119,18 @@ def account_value_at_risk(spark: SparkSession, location: str) -> DataFrame:
     """What each account's tokens are worth, and the daily loss it exceeds on only one day in a hundred."""
     p = Project(spark, location)
     return holdings.value_at_risk(latest_trades(p.trades()), latest_transfers(p.p2p()), LAST_DAY)
+
+
+def token_recommendations(spark: SparkSession, location: str) -> DataFrame:
+    """Five tokens that each user may take up in June 2025.
+
+    The log tells how many users were offered one that they took up, and how many the most popular tokens would reach.
+    """
+    p = Project(spark, location)
+    trades = p.write(latest_trades(p.trades()).select("user_id", "token_id", "status", "event_ts_utc"), "traded_tokens")
+    offered = p.write(recommendations.recommend_tokens(trades, RECOMMENDED_AT), "token_recommendations")
+    popular = recommendations.recommend_tokens(trades, RECOMMENDED_AT, personal=False)
+    for name, offer in {"recommended": offered, "most popular": popular}.items():
+        judged, hit = recommendations.hit_share(offer, trades, RECOMMENDED_AT, SCREENED_AT).first()
+        logging.getLogger(__name__).info("%s tokens: %d of %d users took one up", name, hit, judged)
+    return offered
