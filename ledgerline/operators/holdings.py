@@ -3,7 +3,11 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,6 +16,10 @@ from ledgerline.operators.accounts import LARGEST_ACCOUNTS, NEGLIGIBLE, NET_QUAN
 RISK_DAYS = 250
 # Of so many days, this loss, counted from the largest, is exceeded on one in a hundred.
 RISK_PLACE = 3
+# Accounts whose daily losses are held in memory together.
+ACCOUNTS_AT_ONCE = 100
+RISKS = "user_id string, value_usd double, largest_token_share double, var_99_usd double"
+RISKS_ARROW = pa.schema([("user_id", pa.string()), ("value_usd", pa.float64()), ("largest_token_share", pa.float64()), ("var_99_usd", pa.float64())])
 
 
 def monthly_holders(trades: DataFrame, transfers: DataFrame, largest: int = LARGEST_ACCOUNTS) -> DataFrame:
@@ -68,19 +76,48 @@ def value_at_risk(trades: DataFrame, transfers: DataFrame, last: dt.date, days:
 
     That loss is the ``place``-th largest if the last ``days`` days' price changes came again, or 0 if it is a gain.
     Tokens never traded up to ``last`` are left out. ``trades`` and ``transfers`` have one row for each id.
+
+    Only an account's holdings are shuffled. The price history has ``days`` numbers for each token; every task gets it
+    whole and adds up the losses of its own accounts, so no row for an account and day is ever stored.
     """
-    prices = daily_prices(trades, last - dt.timedelta(days), last)
-    # For each token its last price, and how much of it was lost on each day that changed the price.
+    first = last - dt.timedelta(days)
     before = F.lag("price").over(Window.partitionBy("token_id").orderBy("date"))
-    changes = prices.withColumn("lost", 1 - F.col("price") / before)
-    lost = F.collect_list(F.when(F.col("lost") != 0, F.struct("date", "lost")))
-    tokens = changes.groupBy("token_id").agg(F.max_by("price", "date").alias("price"), lost.alias("changes"))
+    changes = daily_prices(trades, first, last).withColumn("lost", 1 - F.col("price") / before)
+    lost = F.collect_list(F.when(F.col("lost") != 0, F.struct(F.datediff("date", F.lit(first)).alias("day"), "lost")))
+    tokens = changes.groupBy("token_id").agg(F.max_by("price", "date").alias("price"), lost.alias("changes")).collect()
+    prices = {t["token_id"]: t["price"] for t in tokens}
+    # What one unit of each token lost on each day.
+    losses = np.zeros((len(tokens), max(days, place)))
+    for row, token in zip(losses, tokens):
+        for day, share in token["changes"]:
+            row[day - 1] = share * token["price"]
+    known = trades.sparkSession.sparkContext.broadcast((pa.array(list(prices), pa.string()), np.array(list(prices.values()), dtype=float), losses))
+
+    def assess(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names, price, lost = known.value
+        for batch in batches:
+            for start in range(0, len(batch), ACCOUNTS_AT_ONCE):
+                yield _risks(batch.slice(start, ACCOUNTS_AT_ONCE), names, price, lost, place)
 
     positions = account_positions(trades, transfers).where(F.col("net_quantity") > NEGLIGIBLE * F.greatest(*POSITION))
-    held = positions.join(tokens, "token_id").select("user_id", (F.col("net_quantity") * F.col("price")).alias("value"), "changes")
-    worth = held.groupBy("user_id").agg(F.sum("value").alias("value_usd"), (F.max("value") / F.sum("value")).alias("largest_token_share"))
-    losses = held.select("user_id", "value", F.explode("changes").alias("change")).groupBy("user_id", "change.date").agg(F.sum(F.col("value") * F.col("change.lost")).alias("loss"))
-    # Days without a change lose nothing, so only losses above 0 can stand in the place asked for.
-    rank = F.row_number().over(Window.partitionBy("user_id").orderBy(F.desc("loss")))
-    rare = losses.where("loss > 0").withColumn("place", rank).where(F.col("place") == place).select("user_id", F.col("loss").alias("var_99_usd"))
-    return worth.join(rare, "user_id", "left").withColumn("var_99_usd", F.coalesce("var_99_usd", F.lit(0.0)))
+    held = positions.groupBy("user_id").agg(F.collect_list(F.struct("token_id", "net_quantity")).alias("held"))
+    return held.select("user_id", "held.token_id", "held.net_quantity").mapInArrow(assess, RISKS)
+
+
+def _risks(accounts: pa.RecordBatch, names: pa.Array, price: np.ndarray, lost: np.ndarray, place: int) -> pa.RecordBatch:
+    """The risks of some accounts, each with lists of its tokens and quantities. Accounts without a priced token are left out."""
+    held = accounts.column("token_id")
+    token = pc.index_in(held.flatten(), value_set=names)
+    priced = token.is_valid().to_numpy(zero_copy_only=False)
+    account = pc.list_parent_indices(held).to_numpy()[priced]
+    token, units = token.drop_null().to_numpy(), accounts.column("net_quantity").flatten().to_numpy()[priced]
+    # An account's holdings stand together.
+    account, starts = np.unique(account, return_index=True)
+    if not len(account):
+        return pa.RecordBatch.from_pylist([], RISKS_ARROW)
+    value = units * price[token]
+    worth = np.add.reduceat(value, starts)
+    losses = np.add.reduceat(units[:, None] * lost[token], starts)
+    rare = np.partition(losses, -place, axis=1)[:, -place]
+    columns = [accounts.column("user_id").take(pa.array(account)), worth, np.maximum.reduceat(value, starts) / worth, np.maximum(rare, 0.0)]
+    return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], schema=RISKS_ARROW)

@@ -199,3 +199,12 @@ def test_the_third_largest_daily_loss(spark):
     found = holdings.value_at_risk(spark.createDataFrame(trades, TRADE), spark.createDataFrame([], TRANSFER), dt.date(2024, 5, 6), days=5)
     got = {r["user_id"]: (r["value_usd"], r["largest_token_share"], round(r["var_99_usd"], 9)) for r in found.collect()}
     assert got == {"u": (144.0, 1.0, 14.4), "v": (3.0, 1.0, 0.0)}
+
+
+def test_risk_shuffles_no_row_for_each_day(spark):
+    trades = [trade(f"p{i}", f"{i + 1:02d} 10:00:00", None, price=100.0 - i) for i in range(20)]
+    trades += [trade(f"u{i}", "20 09:00:00", f"u{i}", price=None) for i in range(10)]
+    found = holdings.value_at_risk(spark.createDataFrame(trades, TRADE), spark.createDataFrame([], TRANSFER), dt.date(2024, 5, 20), days=19)
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "Generate explode(changes" not in plan
+    assert [r["var_99_usd"] for r in found.collect()] == [pytest.approx(81 * (1 - 83 / 84))] * 10
