@@ -44,15 +44,16 @@ def token_concentration_all_grains(
 ) -> DataFrame:
     """Every concentration grain from one scan: ``grain``, ``period`` (text id), token, volume, share.
 
-    Each row is expanded into one row per grain before the aggregation, so the facts are read
+    Volumes are added up by day first, and the days into longer periods, so the facts are read
     once for all grains; :func:`split_grain` turns the result back into one mart per grain.
     """
     loaded = timestamp_literal(loaded_at or run_time())
-    periods = F.array(*[F.struct(F.lit(g).alias("g"), period_key(g)[1].cast("string").alias("p")) for g in grains])
+    periods = F.array(*[F.struct(F.lit(g).alias("g"), period_key(g, "day")[1].cast("string").alias("p")) for g in grains])
+    days = trades.groupBy("token_id", F.to_date("event_ts_utc").alias("day")).agg(F.sum("trade_value_usd").alias("volume"), F.count("trade_value_usd").alias("values"))
     volumes = (
-        trades.select("token_id", "trade_value_usd", F.explode(periods).alias("x"))
+        days.select("token_id", "volume", "values", F.explode(periods).alias("x"))
         .groupBy(F.col("x.g").alias("grain"), F.col("x.p").alias("period"), "token_id")
-        .agg(F.sum("trade_value_usd").alias("total_volume_usd"), F.count("trade_value_usd").alias("__values"))
+        .agg(F.sum("volume").alias("total_volume_usd"), F.sum("values").alias("__values"))
         .filter(F.when(F.col("period").isNotNull(), F.col("__values") > 0).otherwise(F.lit(False)))
     )
     market = F.sum("total_volume_usd").over(Window.partitionBy("grain", "period"))

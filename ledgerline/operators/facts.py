@@ -11,6 +11,10 @@ from ledgerline.functions.numbers import parse_decimal
 from ledgerline.functions.times import run_time, timestamp_literal, to_utc_timestamp_ntz
 from ledgerline.sources.incremental import latest_per_key
 
+# The latest version of a row has the greatest of these.
+TRADE_VERSION = ["trade_updated_ts_utc", "status"]
+TRANSFER_VERSION = ["updated_at_utc", "status"]
+
 # Jakarta time, for every date: UTC and so many hours.
 JAKARTA_HOURS = 7
 
@@ -136,9 +140,9 @@ def fact_p2p(stg: DataFrame, loaded_at: dt.datetime | Column | None = None) -> D
 
 def latest_trades(trades: DataFrame) -> DataFrame:
     """One row per ``trade_id``: the latest update wins, then the greatest status, then the rest."""
-    return latest_per_key(trades, "trade_id", ["trade_updated_ts_utc", "status"], exclude=["loaded_at_utc"])
+    return latest_per_key(trades, "trade_id", TRADE_VERSION, exclude=["loaded_at_utc"])
 
 
 def latest_transfers(p2p: DataFrame) -> DataFrame:
     """One row per ``transfer_id``: the latest update wins, then the greatest status, then the rest."""
-    return latest_per_key(p2p, "transfer_id", ["updated_at_utc", "status"], exclude=["loaded_at_utc"])
+    return latest_per_key(p2p, "transfer_id", TRANSFER_VERSION, exclude=["loaded_at_utc"])

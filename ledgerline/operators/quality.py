@@ -126,11 +126,15 @@ def data_quality_report(
     exact: bool = False,
     duplicate_mode: str = "surplus",
     loaded_at: dt.datetime | None = None,
+    repeats: DataFrame | None = None,
 ) -> DataFrame:
-    """The four checks in one long table, summed per (snapshot_date, check_name)."""
+    """The four checks in one long table, summed per (snapshot_date, check_name).
+
+    Where all rows of repeated trade ids are known already, ``repeats`` has them and surplus rows are counted there.
+    """
     loaded = timestamp_literal(loaded_at or run_time())
     parts = (
-        duplicate_trades(trades, duplicate_mode)
+        duplicate_trades(trades if repeats is None or duplicate_mode != "surplus" else repeats, duplicate_mode)
         .unionByName(failed_trades(trades))
         .unionByName(high_value_trades(trades, as_of, days, q, exact))
         .unionByName(high_p2p_transfers(p2p, as_of, days, q, exact))

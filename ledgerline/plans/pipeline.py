@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.times import run_time
 from ledgerline.operators import cohorts, concentration, quality, summaries
-from ledgerline.operators.facts import latest_trades, latest_transfers
 from ledgerline.plans.project import TRADES, TRADES_NEXT, TRANSFERS, TRANSFERS_NEXT, Project, build_concurrently
 from ledgerline.sources.incremental import since_high_water_mark
 from ledgerline.sources.raw import publish_view
@@ -52,10 +51,21 @@ def _publish_staging(p: Project, trades_table: str, transfers_table: str) -> Non
 
 
 def compute_marts(
-    p: Project, trades: DataFrame, transfers: DataFrame, raw_trades: DataFrame, raw_p2p: DataFrame, as_of: dt.datetime, exact: bool = False
+    p: Project,
+    trades: DataFrame,
+    transfers: DataFrame,
+    raw_trades: DataFrame,
+    raw_p2p: DataFrame,
+    as_of: dt.datetime,
+    exact: bool = False,
+    repeats: DataFrame | None = None,
+    raw_repeats: DataFrame | None = None,
 ) -> dict[str, DataFrame]:
     """The ten marts. Concentration and summary grains are each computed in one pass over the
-    facts and stored once as a working table; each grain's mart is then a filter of it."""
+    facts and stored once as a working table; each grain's mart is then a filter of it.
+
+    ``repeats`` has all rows of those ids that ``trades`` holds more than once (none by default), ``raw_repeats`` those
+    of ``raw_trades`` (searched for by default)."""
     loaded = run_time()
     users, tokens = p.users(), p.tokens()
     shared = build_concurrently(
@@ -64,7 +74,7 @@ def compute_marts(
                 concentration.token_concentration_all_grains(trades, loaded_at=loaded), "concentration_all_grains"
             ),
             "user_summary_all_periods": lambda: p.write(
-                summaries.user_summary_all_periods(trades), "user_summary_all_periods"
+                summaries.summaries_of_days(trades, repeats), "user_summary_all_periods"
             ),
         }
     )
@@ -75,7 +85,7 @@ def compute_marts(
         out[f"user_summary_{grain}"] = shared["user_summary_all_periods"].filter(F.col("period_type") == grain)
     out["user_retention"] = cohorts.user_retention(trades, transfers, users, tokens, loaded)
     out["cross_product_funnel"] = cohorts.cross_product_funnel(trades, transfers, users, loaded_at=loaded)
-    out["data_quality_check"] = quality.data_quality_report(raw_trades, raw_p2p, as_of, exact=exact, loaded_at=loaded)
+    out["data_quality_check"] = quality.data_quality_report(raw_trades, raw_p2p, as_of, exact=exact, loaded_at=loaded, repeats=raw_repeats)
     return out
 
 
@@ -101,21 +111,9 @@ def full_refresh_run(spark: SparkSession, location: str, warehouse: str | None =
     p = Project(spark, location, warehouse)
     as_of = as_of or run_time()
     _publish_staging(p, TRADES, TRANSFERS)
-    # Typed once and stored, repeats included: the facts and the quality checks all read these.
-    typed = build_concurrently(
-        {
-            "trades": lambda: p.write(p.trades(TRADES, run_time()), "typed_trades"),
-            "transfers": lambda: p.write(p.p2p(TRANSFERS, run_time()), "typed_transfers"),
-        }
-    )
-    raw_trades, raw_p2p = typed["trades"], typed["transfers"]
-    facts = build_concurrently(
-        {
-            "fact_trades": lambda: p.write(latest_trades(raw_trades), "fact_trades"),
-            "fact_p2p": lambda: p.write(latest_transfers(raw_p2p), "fact_p2p"),
-        }
-    )
-    marts = compute_marts(p, facts["fact_trades"], facts["fact_p2p"], raw_trades, raw_p2p, as_of)
+    trades, transfers = p.store_first_loads()
+    # The quality checks see repeated rows too.
+    marts = compute_marts(p, trades.facts, transfers.facts, trades.rows(), transfers.rows(), as_of, raw_repeats=trades.repeats)
     build_concurrently({name: (lambda n=name, m=mart: p.write(m, n)) for name, mart in marts.items()})
     return _summary(p, ["fact_trades", "fact_p2p", *MARTS])
 

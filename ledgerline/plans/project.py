@@ -5,13 +5,16 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerline.functions.times import run_time
-from ledgerline.operators.facts import fact_p2p, fact_trades, latest_trades, latest_transfers
+from ledgerline.operators.facts import TRADE_VERSION, TRANSFER_VERSION, fact_p2p, fact_trades, latest_trades, latest_transfers
 from ledgerline.operators.staging import stage_p2p, stage_tokens, stage_trades, stage_users
-from ledgerline.sources.incremental import upsert
+from ledgerline.sources.incremental import number_per_key
 from ledgerline.sources.raw import read_raw
 from ledgerline.sources.store import TableStore, new_run_folder
 
@@ -39,17 +42,30 @@ KEYS: dict[str, list[str]] = {
 
 # Independent tables built at the same time, as concurrent Spark jobs sharing the cluster.
 CONCURRENT_MODELS = 4
+Stored = TypeVar("Stored")
 
 
 def build_concurrently(
-    steps: dict[str, Callable[[], DataFrame]], workers: int = CONCURRENT_MODELS
-) -> dict[str, DataFrame]:
-    """Run independent build steps as concurrent Spark jobs; returns each step's stored rows."""
+    steps: dict[str, Callable[[], Stored]], workers: int = CONCURRENT_MODELS
+) -> dict[str, Stored]:
+    """Run independent build steps as concurrent Spark jobs; returns what each step stored."""
     with ThreadPoolExecutor(max_workers=workers) as pool:
         futures = {name: pool.submit(step) for name, step in steps.items()}
         return {name: f.result() for name, f in futures.items()}
 
 
+@dataclass(frozen=True)
+class Load:
+    """A stored load: ``facts`` has one row for each id, ``repeats`` all rows of the ids that came more than once."""
+
+    facts: DataFrame
+    repeats: DataFrame
+
+    def rows(self) -> DataFrame:
+        """Every row of the load that has an id."""
+        return self.facts.unionByName(self.repeats.where("place > 1").select(self.facts.columns))
+
+
 class Project:
     """Raw inputs at ``location`` and a :class:`TableStore` at ``warehouse``.
 
@@ -97,10 +113,29 @@ class Project:
 
     def merge(self, df: DataFrame, name: str, keys: list[str] | None = None) -> DataFrame:
         """Upsert ``df`` into table ``name`` on its keys (NULL-safe); returns the stored rows."""
-        keys = keys or KEYS[name]
-        target = self.store.read_or_none(name)
-        merged = df if target is None else upsert(target, df, keys)
-        return self.store.write(merged, name)
+        return self.store.merge(df, name, keys or KEYS[name])
+
+    def store_first_loads(self) -> tuple[Load, Load]:
+        """Store the first loads of trades and transfers as the keyed facts, latest version per id."""
+        loaded = run_time()
+        loads = build_concurrently(
+            {
+                "fact_trades": lambda: self._store_load(self.staged_trades(), lambda rows: fact_trades(rows, loaded), TRADE_VERSION, "fact_trades"),
+                "fact_p2p": lambda: self._store_load(self.staged_p2p(), lambda rows: fact_p2p(rows, loaded), TRANSFER_VERSION, "fact_p2p"),
+            }
+        )
+        return loads["fact_trades"], loads["fact_p2p"]
+
+    def _store_load(self, staged: DataFrame, typed: Callable[[DataFrame], DataFrame], version: list[str], name: str) -> Load:
+        """Only hashes of ids are shuffled to find the repeated ones; rows whose id comes once are stored as they are read."""
+        key = KEYS[name][0]
+        hashes = staged.where(F.col(key).isNotNull()).groupBy(F.xxhash64(key).alias("id_hash")).agg(F.count("*").alias("rows"))
+        repeated = self.write(hashes.where("rows > 1").select("id_hash"), f"{name}_repeated_ids")
+        same = F.xxhash64(staged[key]) == repeated["id_hash"]
+        copies = typed(staged.join(repeated, same, "left_semi"))
+        repeats = self.write(number_per_key(copies, key, version, exclude=["loaded_at_utc"]), f"{name}_repeats")
+        once = typed(staged.join(repeated, same, "left_anti"))
+        return Load(self.write(once.unionByName(repeats.where("place = 1").drop("place")), name), repeats)
 
     def store_first_trades(self) -> DataFrame:
         """Store the first trade load as the keyed fact table, latest version per id."""

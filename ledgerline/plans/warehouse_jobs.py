@@ -13,12 +13,12 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.times import month_id, run_time
 from ledgerline.operators.comparison import table_drift
-from ledgerline.operators.facts import latest_trades, latest_transfers
+from ledgerline.operators.facts import latest_trades
 from ledgerline.operators.history import apply_load, first_snapshot
 from ledgerline.operators.quarantine import with_faults
 from ledgerline.plans.jobs import REPORT_AS_OF
 from ledgerline.plans.pipeline import HIGH_WATER_MARKS, MARTS, compute_marts
-from ledgerline.plans.project import KEYS, TRADES, TRADES_NEXT, TRANSFERS, Project, build_concurrently
+from ledgerline.plans.project import KEYS, TRADES, TRADES_NEXT, Project, build_concurrently
 from ledgerline.sources.incremental import since_high_water_mark
 from ledgerline.sources.monthly import MonthlyTable
 
@@ -66,10 +66,9 @@ def first_build(p: Project, exact: bool = False) -> None:
 
     Facts have one row for each id; the marts see repeated rows too.
     """
-    typed = build_concurrently({"trades": lambda: p.write(p.trades(TRADES, run_time()), "typed_trades"), "transfers": lambda: p.write(p.p2p(TRANSFERS, run_time()), "typed_transfers")})
-    trades, transfers = typed["trades"], typed["transfers"]
-    tables = compute_marts(p, trades, transfers, trades, transfers, REPORT_AS_OF, exact)
-    tables |= {"fact_trades": latest_trades(trades), "fact_p2p": latest_transfers(transfers)}
+    stored, sent = p.store_first_loads()
+    trades, transfers = stored.rows(), sent.rows()
+    tables = compute_marts(p, trades, transfers, trades, transfers, REPORT_AS_OF, exact, stored.repeats, stored.repeats)
     build_concurrently({name: (lambda n=name, t=table: p.write(t, n)) for name, table in tables.items()})
 
 

@@ -25,12 +25,17 @@ def latest_per_key(
     ``exclude`` (such as a load time) take no part in the choice. Spark plans the
     ``row_number() = 1`` filter as a per-partition group limit before the shuffle.
     """
+    return number_per_key(df, keys, order_by, exclude, "__rank").filter(F.col("__rank") == 1).drop("__rank")
+
+
+def number_per_key(df: DataFrame, keys: Sequence[str] | str, order_by: Sequence[str], exclude: Sequence[str] = (), name: str = "place") -> DataFrame:
+    """Number each key's rows from 1 in the column ``name``; the first is the one that :func:`latest_per_key` keeps."""
     key_cols = _cols(keys)
     used = set(key_cols) | set(order_by) | set(exclude)
     ranking: list[Column] = [F.col(c).desc_nulls_last() for c in order_by]
     ranking += [F.col(c).desc_nulls_last() for c in df.columns if c not in used]
     w = Window.partitionBy(*key_cols).orderBy(*ranking)
-    return df.withColumn("__rank", F.row_number().over(w)).filter(F.col("__rank") == 1).drop("__rank")
+    return df.withColumn(name, F.row_number().over(w))
 
 
 def upsert(
@@ -53,11 +58,16 @@ def upsert(
     if latest_by is not None:
         source = latest_per_key(source, key_cols, latest_by, exclude)
     source = source.select(*target.columns)
+    return unmatched(target, source, key_cols).unionByName(source)
+
+
+def unmatched(target: DataFrame, source: DataFrame, keys: Sequence[str] | str) -> DataFrame:
+    """The target rows whose key is absent from the source, NULL equal to NULL."""
+    key_cols = _cols(keys)
     source_keys = source.select(*[F.col(k).alias(f"__key_{i}") for i, k in enumerate(key_cols)])
     t = target.alias("__target")
     cond = [F.col(f"__target.{k}").eqNullSafe(source_keys[f"__key_{i}"]) for i, k in enumerate(key_cols)]
-    kept = t.join(source_keys, on=cond, how="left_anti").select(*[F.col(f"__target.{c}").alias(c) for c in target.columns])
-    return kept.unionByName(source)
+    return t.join(source_keys, on=cond, how="left_anti").select(*[F.col(f"__target.{c}").alias(c) for c in target.columns])
 
 
 def since_high_water_mark(source: DataFrame, target: DataFrame | None, column: str) -> DataFrame:

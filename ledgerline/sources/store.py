@@ -24,6 +24,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerline.sources.incremental import unmatched
+
 _COMMITS = "_commits"
 
 
@@ -106,11 +108,30 @@ class TableStore:
         since every version has its own folder.
         """
         version = self._next_version(name)
-        folder = f"{self.table_folder(name)}/{version}"
-        writer = df.write.mode("errorifexists")
+        writer = df.write.mode("errorifexists").option("compression", "zstd")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.parquet(folder)
+        writer.parquet(f"{self.table_folder(name)}/{version}")
+        return self._commit(name, version)
+
+    def merge(self, df: DataFrame, name: str, keys: list[str]) -> DataFrame:
+        """Upsert ``df`` into ``name`` on ``keys``, NULL equal to NULL, and return the stored rows.
+
+        The rows of ``df`` are stored first, so that they are computed once; those of the previous version that they
+        don't replace follow, and then the commit marker.
+        """
+        target = self.read_or_none(name)
+        if target is None:
+            return self.write(df, name)
+        version = self._next_version(name)
+        folder = f"{self.table_folder(name)}/{version}"
+        df.select(*target.columns).write.mode("errorifexists").option("compression", "zstd").parquet(folder)
+        kept = unmatched(target, self.spark.read.schema(target.schema).parquet(folder), keys)
+        kept.write.mode("append").option("compression", "zstd").parquet(folder)
+        return self._commit(name, version)
+
+    def _commit(self, name: str, version: str) -> DataFrame:
+        folder = f"{self.table_folder(name)}/{version}"
         marker = self._Path(f"{self.table_folder(name)}/{_COMMITS}/{version}")
         self._fs.create(marker, False).close()
         return self.spark.read.parquet(folder)

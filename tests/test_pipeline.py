@@ -6,9 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerline.operators import cohorts, concentration, quality, summaries
-from ledgerline.operators.facts import latest_trades
+from ledgerline.operators.facts import latest_trades, latest_transfers
 from ledgerline.plans import jobs, pipeline
 from ledgerline.plans.project import Project
+from ledgerline.sources.store import TableStore
 from tests.compare import LOAD_TIME_COLUMNS, assert_same_rows, spark_rows
 
 AS_OF = dt.datetime(2025, 7, 1)
@@ -68,3 +69,43 @@ def test_full_refresh_of_the_incremental_run_is_a_clean_rebuild(spark, sf0001, w
     _same(p.store.read("cross_product_funnel"), cohorts.cross_product_funnel(trades, transfers, users))
     _same(p.store.read("user_summary_daily"), summaries.user_summary(trades, "daily"))
     _same(p.store.read("data_quality_check").filter("check_name = 'failed_trades'"), quality.data_quality_report(trades, transfers, AS_OF).filter("check_name = 'failed_trades'"))
+
+
+@pytest.fixture(scope="module")
+def first_loads(spark, sf0001, tmp_path_factory):
+    return Project(spark, sf0001, str(tmp_path_factory.mktemp("loads"))).store_first_loads()
+
+
+def test_a_stored_load_keeps_every_row_and_one_for_each_id(spark, sf0001, first_loads):
+    p = Project(spark, sf0001)
+    for load, typed, latest in zip(first_loads, (p.trades(), p.p2p()), (latest_trades, latest_transfers)):
+        _same(load.rows(), typed)
+        _same(load.facts, latest(typed))
+        assert not load.repeats.isEmpty() and load.repeats.count() < typed.count() / 10
+
+
+def test_summaries_of_days_count_repeated_trades_once_in_each_period(spark, first_loads):
+    trades = first_loads[0]
+    _same(summaries.summaries_of_days(trades.rows(), trades.repeats), summaries.user_summary_all_periods(trades.rows()))
+    times = ["2024-05-01 10:00", "2024-05-01 12:00", "2024-05-02 10:00", "2024-05-07 10:00", "2024-06-01 10:00", None, None]
+    rows = [("t", "u", 1.0, "SUCCESS", time and dt.datetime.fromisoformat(time)) for time in times]
+    copies = spark.createDataFrame(rows, "trade_id string, user_id string, trade_value_usd double, status string, event_ts_utc timestamp_ntz")
+    found = summaries.summaries_of_days(copies, copies)
+    assert {r["total_trades"] for r in found.collect()} == {1}
+    _same(found, summaries.user_summary_all_periods(copies))
+
+
+def test_a_merge_computes_its_rows_once(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path))
+    store.write(spark.createDataFrame([(None, 1), ("a", 1), ("b", 1)], "k string, v int"), "t")
+    seen = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    fresh = spark.createDataFrame([(None, 2), ("b", 2), ("c", 2)], "k string, v int").mapInArrow(count, "k string, v int")
+    merged = store.merge(fresh, "t", ["k"])
+    assert {tuple(r) for r in merged.collect()} == {(None, 2), ("a", 1), ("b", 2), ("c", 2)} and merged.count() == 4
+    assert seen.value == 3
