@@ -55,11 +55,7 @@ class BytePairs(dict):
         letters = byte_letters()
         self.letters = str.maketrans(dict(enumerate(letters)))
         self.merges = Tokenizer.from_str(vocabulary_json).model  # the merge rules alone, without any splitting
-        byte_of = {letter: byte for byte, letter in enumerate(letters)}
         self.special = {t["content"]: t["id"] for t in rules["added_tokens"]}
-        tokens = {i: bytes(byte_of[c] for c in token) for token, i in rules["model"]["vocab"].items() if token not in self.special}
-        tokens |= {i: content.encode() for content, i in self.special.items()}
-        self.tokens = [tokens.get(i, b"") for i in range(max(tokens) + 1)]
         self.joined = {token[i : i + 2] for token in rules["model"]["vocab"] for i in range(len(token) - 1)}
         # Longer special tokens first, so that none hides another that begins with it.
         specials = sorted(self.special, key=len, reverse=True)
@@ -91,15 +87,35 @@ class BytePairs(dict):
             for part in self.specials.split(text)
         )
 
-    def decode(self, packed: bytes | None) -> str:
-        ids = np.frombuffer(packed or b"", "<u4").tolist()
-        return b"".join(map(self.tokens.__getitem__, ids)).decode("utf-8", "replace")
 
+def token_bytes(vocabulary_json: str) -> list[bytes]:
+    """What each token id stands for."""
+    rules = json.loads(vocabulary_json)
+    byte_of = {letter: byte for byte, letter in enumerate(byte_letters())}
+    special = {t["content"]: t["id"] for t in rules["added_tokens"]}
+    tokens = {i: bytes(byte_of[c] for c in token) for token, i in rules["model"]["vocab"].items() if token not in special}
+    tokens |= {i: content.encode() for content, i in special.items()}
+    return [tokens.get(i, b"") for i in range(max(tokens) + 1)]
 
+
+def _decode(packed: bytes, tokens: list[bytes]) -> str:
+    return b"".join(map(tokens.__getitem__, np.frombuffer(packed, "<u4").tolist())).decode("utf-8", "replace")
+
+
+def _read_shipped(file_name: str) -> str:
+    with open(SparkFiles.get(file_name), encoding="utf-8") as f:
+        return f.read()
+
+
+# A Python worker keeps these from task to task. One that only decodes needs no merge rules.
 @lru_cache(maxsize=1)
 def _codec(file_name: str) -> BytePairs:
-    with open(SparkFiles.get(file_name), encoding="utf-8") as f:
-        return BytePairs(f.read())
+    return BytePairs(_read_shipped(file_name))
+
+
+@lru_cache(maxsize=1)
+def _tokens(file_name: str) -> list[bytes]:
+    return token_bytes(_read_shipped(file_name))
 
 
 def _shipped(spark: SparkSession, vocabulary: str) -> str:
@@ -126,7 +142,8 @@ def decode_tokens(spark: SparkSession, token_ids: Column, vocabulary: str) -> Co
 
     @F.arrow_udf("string")
     def decode(packed: pa.Array) -> pa.Array:
-        codec = _codec(name)
-        return pa.array([codec.decode(p.as_py()) for p in packed], pa.string())
+        tokens = _tokens(name)
+        return pa.array([_decode(p.as_py(), tokens) for p in packed], pa.string())
 
-    return decode(token_ids)
+    # Given the result of another Python function as it is, Spark would run that function again just for this one.
+    return decode(F.coalesce(token_ids, F.lit(b"")))

@@ -43,6 +43,14 @@ def test_token_ids_match_the_tokenizers_library_and_decode_back(spark):
         assert row["back"] == (row["text"] or "")
 
 
+def test_texts_are_encoded_once_where_their_tokens_are_kept_and_decoded(spark, capsys):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    encoded = table(spark, ODD).select("doc_id", encode_text(spark, F.col("text"), path).alias("ids"))
+    encoded.withColumn("back", decode_tokens(spark, F.col("ids"), path)).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("ArrowEvalPython [encode(") == 1 and "decode(encode(" not in plan
+
+
 def test_benchmark_passages_match_brute_force(spark):
     items = [(1, sentence(30)), (2, sentence(13)), (3, "w1 w2 w3"), (4, None), (5, "!!"), (6, sentence(20))]
     benchmark = spark.createDataFrame(items, "item_id long, text string")
