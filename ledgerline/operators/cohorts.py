@@ -1,8 +1,8 @@
 """First activity, cohorts, retention and the cross-product funnel.
 
-Trades and sent transfers are one activity stream. Each operator first reduces that stream to at
-most one row per user, day and product (or category) with map-side combining, so a user who owns
-a large share of all events costs one small group per day, not one huge join partition.
+Trades and sent transfers are one activity stream. Retention and the funnel first reduce that stream to
+one row per user, combined before the shuffle, so a user who owns a large share of all events costs a
+few entries per day, not one huge join partition. Both can be computed from the same reduced rows.
 """
 
 from __future__ import annotations
@@ -10,7 +10,7 @@ from __future__ import annotations
 import datetime as dt
 from math import ceil, log2
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.functions.times import run_time, timestamp_literal
@@ -121,142 +121,134 @@ def funnel_cohorts(first: DataFrame, users: DataFrame, anchor: str = "p2p_then_t
     )
 
 
-def _with_first_times(daily: DataFrame) -> DataFrame:
-    """Attach each user's first transfer and first trade to every reduced row of that user.
+def active_users(trades: DataFrame, p2p: DataFrame, users: DataFrame, tokens: DataFrame | None = None) -> DataFrame:
+    """One row for each active user and region that ``users`` lists, with what retention and the funnel need.
 
-    A window over the per-day rows of one user (at most a few rows per day) replaces a second
-    aggregation and join, and leaves the rows partitioned by user for the joins that follow.
+    ``listed`` counts the user's rows there. ``active`` has each distinct combination of day, product and token
+    category (``unknown`` without ``tokens``) once, and whether the event came exactly at midnight. Events are combined by user before and after a
+    single shuffle, so a user brings at most a few entries for each day.
     """
-    w = Window.partitionBy("user_id")
-    return daily.select(
-        "*",
-        F.min(F.when(F.col("activity") == "p2p", F.col("first_ts"))).over(w).alias("first_p2p_ts"),
-        F.min(F.when(F.col("activity") == "trade", F.col("first_ts"))).over(w).alias("first_trade_ts"),
+    ts = F.col("event_ts_utc")
+    day = F.to_date(ts)
+    entry = F.struct(day.alias("day"), (F.col("activity") == "trade").alias("trade"), (ts == day.cast("timestamp_ntz")).alias("midnight"), "token_category")
+    events = user_activity(trades, p2p)
+    events = events.withColumn("token_category", F.lit("unknown")) if tokens is None else _with_category(events, tokens)
+    found = events.groupBy("user_id").agg(
+        F.min(F.when(F.col("activity") == "p2p", ts)).alias("first_p2p_ts"),
+        F.min(F.when(F.col("activity") == "trade", ts)).alias("first_trade_ts"),
+        F.collect_set(F.when(ts.isNotNull(), entry)).alias("active"),
     )
+    return found.join(users.groupBy("user_id", "region").agg(F.count("*").alias("listed")), "user_id")
 
 
-def user_retention(
-    trades: DataFrame,
-    p2p: DataFrame,
-    users: DataFrame,
-    tokens: DataFrame,
-    loaded_at: dt.datetime | None = None,
-    approx_rsd: float | None = None,
-) -> DataFrame:
-    """Distinct active users per cohort date, cohort type, region, token category and day offset.
-
-    Events are first reduced to (user, day, category, product) with map-side combining. A window
-    over each user's reduced rows gives the first times that define the cohort, so the raw events
-    are scanned once and the join with users reuses the window's partitioning by user. Counts are
-    exact unless ``approx_rsd`` asks for HyperLogLog estimates with that relative standard
-    deviation.
-    """
-    loaded = timestamp_literal(loaded_at or run_time())
-    daily = daily_activity(_with_category(user_activity(trades, p2p), tokens), "token_category")
-    events = _with_first_times(daily).filter(F.col("event_date").isNotNull())
-    pairs = events.join(users.select("user_id", "region"), on="user_id", how="inner").select(
+def retention_of_users(active: DataFrame, loaded_at: dt.datetime | None = None, approx_rsd: float | None = None) -> DataFrame:
+    """:func:`user_retention` from the rows of :func:`active_users`."""
+    cohorts = active.select(
         "user_id",
         _cohort_date("first_activity").alias("cohort_date"),
         F.when(_p2p_first(), F.lit("p2p_first")).otherwise(F.lit("trade_first")).alias("cohort_type"),
         "region",
-        "token_category",
-        "event_date",
+        "active",
     )
+    # As text, since Spark finds repeated structs in an array by comparing each with each.
+    period = lambda x: F.concat(F.datediff(x["day"], F.col("cohort_date")).cast("string"), F.lit(" "), x["token_category"])
+    periods = cohorts.select("*", F.explode(F.array_distinct(F.transform("active", period))).alias("period")).drop("active")
     users_active = (
-        F.count_distinct("user_id")
+        # Each user has one row in a group.
+        F.count("*")
         if approx_rsd is None
         # A sketch of few users is small; hashing first lets an empty id count too.
         else F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64("user_id"), ceil(2 * log2(1.04 / approx_rsd))))
     )
     return (
-        pairs.select(
-            "user_id",
-            "cohort_date",
-            "cohort_type",
-            "region",
-            "token_category",
-            F.datediff("event_date", "cohort_date").cast("long").alias("period_offset"),
-        )
-        .filter(F.col("period_offset") >= 0)
-        .groupBy("cohort_date", "cohort_type", "region", "token_category", "period_offset")
+        periods.groupBy("cohort_date", "cohort_type", "region", "period")
         .agg(users_active.alias("users_active_in_period"))
         .select(
             "cohort_date",
             "cohort_type",
             "region",
-            "token_category",
-            "period_offset",
+            F.expr("substring(period, locate(' ', period) + 1)").alias("token_category"),
+            F.substring_index("period", " ", 1).cast("long").alias("period_offset"),
             "users_active_in_period",
-            loaded.alias("loaded_at"),
+            timestamp_literal(loaded_at or run_time()).alias("loaded_at"),
         )
     )
 
 
-def cross_product_funnel(
+def user_retention(
     trades: DataFrame,
     p2p: DataFrame,
     users: DataFrame,
-    p2p_days: int = 7,
-    trade_days: int = 30,
-    anchor: str = "p2p_then_trade",
+    tokens: DataFrame,
     loaded_at: dt.datetime | None = None,
+    approx_rsd: float | None = None,
 ) -> DataFrame:
-    """Cohort size, P2P and trade adoption within a window, and mean days to first trade.
+    """Distinct active users per cohort date, cohort type, region, token category and day offset.
 
-    Windows run from UTC midnight of the cohort date to exactly ``p2p_days`` / ``trade_days``
-    later, both ends included. A user adopts within a window when some day on or after the cohort
-    date has its first event of that product at or before the window's end, so per-user daily
-    first times answer the question exactly without joining raw events. Each cohort row adds 0 or
-    1; ``avg_days_to_trade`` averages first-trade date minus cohort date, with no cap.
-
-    Plan: one scan reduced to (user, day, product); a window by user adds the first times; one
-    aggregation per user (on the window's partitioning) yields the flags; then a join with users
-    and the cohort aggregation.
+    Counts are exact unless ``approx_rsd`` asks for HyperLogLog estimates with that relative standard deviation.
     """
-    loaded = timestamp_literal(loaded_at or run_time())
-    rows = _with_first_times(daily_activity(user_activity(trades, p2p))).withColumn(
-        "cohort_date", _cohort_date(anchor)
-    )
-    start = F.col("cohort_date").cast("timestamp_ntz")
-    in_range = (
-        F.col("event_date").isNotNull()
-        & (F.col("event_date") >= F.col("cohort_date"))
-        & (F.col("event_date") <= F.date_add("cohort_date", max(p2p_days, trade_days)))
-    )
+    return retention_of_users(active_users(trades, p2p, users, tokens), loaded_at, approx_rsd)
 
-    def hit(product: str, days: int):
-        cond = in_range & (F.col("activity") == product) & (F.col("first_ts") <= F.timestamp_add("DAY", F.lit(days), start))
-        return F.max(F.when(cond, 1).otherwise(0))
 
-    per_user = rows.groupBy("user_id").agg(
-        F.min("first_p2p_ts").alias("first_p2p_ts"),
-        F.min("first_trade_ts").alias("first_trade_ts"),
-        F.min("cohort_date").alias("cohort_date"),
-        hit("p2p", p2p_days).alias("p2p_hit"),
-        hit("trade", trade_days).alias("trade_hit"),
-    )
+def funnel_of_users(
+    active: DataFrame,
+    p2p_days: int = 7,
+    trade_days: int = 30,
+    anchor: str = "p2p_then_trade",
+    loaded_at: dt.datetime | None = None,
+) -> DataFrame:
+    """:func:`cross_product_funnel` from the rows of :func:`active_users`."""
     cohort_type = (
         F.when(_p2p_first(), F.lit("p2p_first"))
         .when(F.col("first_trade_ts").isNotNull(), F.lit("trade_first"))
         .otherwise(F.lit("unknown"))
     )
-    days_to_trade = F.when(
-        F.col("first_trade_ts").isNotNull() & F.col("cohort_date").isNotNull(),
-        F.datediff(F.to_date("first_trade_ts"), F.col("cohort_date")),
+    date = F.col("cohort_date")
+
+    def hit(trade: bool, days: int) -> Column:
+        within = lambda x: (x["day"] < F.date_add(date, days)) | ((x["day"] == F.date_add(date, days)) & x["midnight"])
+        found = F.exists("active", lambda x: (x["trade"] == F.lit(trade)) & (x["day"] >= date) & within(x))
+        return F.when(found, F.col("listed")).otherwise(0)
+
+    rows = active.withColumn("cohort_date", _cohort_date(anchor)).select(
+        "cohort_date",
+        cohort_type.alias("cohort_type"),
+        "region",
+        hit(False, p2p_days).alias("p2p_hits"),
+        hit(True, trade_days).alias("trade_hits"),
+        F.datediff(F.to_date("first_trade_ts"), date).alias("days_to_trade"),
+        "listed",
     )
     return (
-        per_user.join(users.select("user_id", "region"), on="user_id", how="inner")
-        .groupBy("cohort_date", cohort_type.alias("cohort_type"), "region")
+        rows.groupBy("cohort_date", "cohort_type", "region")
         .agg(
-            F.count_distinct("user_id").alias("cohort_size"),
-            F.sum("p2p_hit").cast("long").alias("did_p2p_7d"),
-            F.sum("trade_hit").cast("long").alias("did_trade_30d"),
-            F.avg(days_to_trade).alias("avg_days_to_trade"),
+            F.count("*").alias("cohort_size"),
+            F.sum("p2p_hits").alias("did_p2p_7d"),
+            F.sum("trade_hits").alias("did_trade_30d"),
+            F.try_divide(F.sum(F.col("days_to_trade") * F.col("listed")), F.sum(F.when(F.col("days_to_trade").isNotNull(), F.col("listed")))).alias("avg_days_to_trade"),
         )
-        .withColumn("loaded_at_utc", loaded)
+        .withColumn("loaded_at_utc", timestamp_literal(loaded_at or run_time()))
     )
 
 
+def cross_product_funnel(
+    trades: DataFrame,
+    p2p: DataFrame,
+    users: DataFrame,
+    p2p_days: int = 7,
+    trade_days: int = 30,
+    anchor: str = "p2p_then_trade",
+    loaded_at: dt.datetime | None = None,
+) -> DataFrame:
+    """Cohort size, P2P and trade adoption within a window, and mean days to first trade.
+
+    Windows run from UTC midnight of the cohort date to exactly ``p2p_days`` / ``trade_days``
+    later, both ends included. Each row of ``users`` adds 0 or 1; ``avg_days_to_trade`` averages
+    first-trade date minus cohort date, with no cap.
+    """
+    return funnel_of_users(active_users(trades, p2p, users), p2p_days, trade_days, anchor, loaded_at)
+
+
 def funnel_conversion_by_region(funnel: DataFrame) -> DataFrame:
     """Funnel adoption per region and cohort type across all cohort dates.
 

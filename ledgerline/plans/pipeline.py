@@ -62,7 +62,8 @@ def compute_marts(
     raw_repeats: DataFrame | None = None,
 ) -> dict[str, DataFrame]:
     """The ten marts. Concentration and summary grains are each computed in one pass over the
-    facts and stored once as a working table; each grain's mart is then a filter of it.
+    facts and stored once as a working table; each grain's mart is then a filter of it. Retention and
+    the funnel share a working table of active users.
 
     ``repeats`` has all rows of those ids that ``trades`` holds more than once (none by default), ``raw_repeats`` those
     of ``raw_trades`` (searched for by default)."""
@@ -76,6 +77,7 @@ def compute_marts(
             "user_summary_all_periods": lambda: p.write(
                 summaries.summaries_of_days(trades, repeats), "user_summary_all_periods"
             ),
+            "active_users": lambda: p.write(cohorts.active_users(trades, transfers, users, tokens), "active_users"),
         }
     )
     out: dict[str, DataFrame] = {}
@@ -83,8 +85,8 @@ def compute_marts(
         out[f"token_concentration_{grain}"] = concentration.split_grain(shared["concentration_all_grains"], grain)
     for grain in ("daily", "weekly", "monthly", "lifetime"):
         out[f"user_summary_{grain}"] = shared["user_summary_all_periods"].filter(F.col("period_type") == grain)
-    out["user_retention"] = cohorts.user_retention(trades, transfers, users, tokens, loaded)
-    out["cross_product_funnel"] = cohorts.cross_product_funnel(trades, transfers, users, loaded_at=loaded)
+    out["user_retention"] = cohorts.retention_of_users(shared["active_users"], loaded)
+    out["cross_product_funnel"] = cohorts.funnel_of_users(shared["active_users"], loaded_at=loaded)
     out["data_quality_check"] = quality.data_quality_report(raw_trades, raw_p2p, as_of, exact=exact, loaded_at=loaded, repeats=raw_repeats)
     return out
 
@@ -145,6 +147,9 @@ def incremental_run(
     )
     trades, transfers = facts["fact_trades"], facts["fact_p2p"]
 
+    # Merged facts have one row for each id.
+    marts = compute_marts(p, trades, transfers, trades, transfers, as_of, raw_repeats=trades.limit(0))
+
     def step(name: str, mart: DataFrame) -> Callable[[], DataFrame]:
         if full_refresh:
             return lambda: p.write(mart, name)
@@ -153,5 +158,5 @@ def incremental_run(
             mart = since_high_water_mark(mart, p.store.read_or_none(name), column)
         return lambda: p.merge(mart, name)
 
-    build_concurrently({name: step(name, mart) for name, mart in compute_marts(p, trades, transfers, trades, transfers, as_of).items()})
+    build_concurrently({name: step(name, mart) for name, mart in marts.items()})
     return _summary(p, ["fact_trades", "fact_p2p", *MARTS])

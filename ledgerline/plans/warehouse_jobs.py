@@ -76,7 +76,8 @@ def next_load(p: Project, exact: bool = False) -> dict[str, DataFrame]:
     """Merge the next loads into the stored facts and marts; returns the marts as a full rebuild would have them."""
     facts = build_concurrently({"trades": p.merge_next_trades, "transfers": p.merge_next_transfers})
     trades, transfers = facts["trades"], facts["transfers"]
-    rebuilt = compute_marts(p, trades, transfers, trades, transfers, REPORT_AS_OF, exact)
+    # Merged facts have one row for each id.
+    rebuilt = compute_marts(p, trades, transfers, trades, transfers, REPORT_AS_OF, exact, raw_repeats=trades.limit(0))
     # The other marts are parts of tables that are stored already.
     rebuilt |= build_concurrently({n: (lambda n=n: p.write(rebuilt[n], f"rebuilt_{n}")) for n in HIGH_WATER_MARKS})
 

@@ -63,6 +63,13 @@ def test_plans_have_no_python_or_cartesian_operators(project, name):
         assert banned not in plan
 
 
+@pytest.mark.parametrize("name", ["retention", "funnel"])
+def test_events_are_brought_together_by_user_in_one_shuffle(project, name):
+    shuffles = [line for line in _plan(_frames(project)[name]).splitlines() if "Exchange hashpartitioning(user_id" in line]
+    # The events, and the list of users.
+    assert len(shuffles) == 2 and all("_groupingexpression" not in line for line in shuffles)
+
+
 def test_scans_read_only_needed_columns(project):
     df = concentration.token_concentration(project.trades(), "daily")
     text = df._sc._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
