@@ -6,39 +6,51 @@ Leibler divergence must reach ``LEAST_GAIN``, in nats. That bar is the same for
 with what there is to learn from. A context's distribution is smoothed with that of its longest kept suffix, by
 the number of different bytes it has seen.
 
-The tree is never in one place. Every window of the texts, ``LONGEST`` bytes and the next, is a row; so is each
-of its shorter ends. Chances are worked out from the shortest ends to whole windows, each from the one before by a
-join in which no key has more than 256 rows.
+The tree is never in one place. A window is a byte of the texts and the ``LONGEST`` before it, nearest first. Texts
+travel in parts of a few megabytes. Each part asks once for the chance of every different window it has; windows whose
+nearest ``HEAD`` bytes are the same meet in one group, which has all that is needed to work out their chances, apart
+from those after fewer bytes: these are few and go to every task. The answers go back to the part's texts.
 
 Texts are lower-cased (A-Z) and read as words between single spaces, then one end. The plain model gives each
 token, the end included, the probability (c + 0.5) / (N + 0.5 (V + 1)), where c is the token's count in
 training, N all counts and V the number of different tokens. A null text is empty: only the end.
 
-All training texts are counted. The counts of the ``HEAD`` most frequent tokens and the chances of the
-``HEAD_WINDOWS`` most frequent windows go to every task; the others are looked up by joins, in which none is frequent.
+All training texts are counted. The counts of the ``FREQUENT_TOKENS`` most frequent tokens go to every task; the others
+are looked up by a join, in which none is frequent.
 """
 
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from math import log10
+from itertools import groupby, pairwise
+from math import ceil, log10
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow.compute as pc
+from pyspark import Broadcast, TaskContext
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgerline.sources.store import new_run_folder
 
 LONGEST = 7  # with the next byte, a window fills 64 bits
 LEAST_GAIN = 5.0
-HEAD, HEAD_WINDOWS = 200_000, 4_000_000
+FREQUENT_TOKENS = 200_000
+HEAD = 3
+# A group of window heads for every so many bytes of text.
+HEAD_WINDOWS = 4_000_000
 END = b"\n"
-# Different tokens, or bytes of text, that a task counts before it hands on what it has.
-_FLUSH_TOKENS, _FLUSH_BYTES = 300_000, 4 << 20
+# Different tokens, or bytes of text, that a task takes at once.
+_FLUSH_TOKENS, _FLUSH_BYTES = 300_000, 2 << 20
+# Texts that ask for their windows' chances together; the more, the fewer windows are asked for again.
+_PART_BYTES = 12 << 20
+# Answers are log10 chances in steps of this size.
+_STEP = 2.0**-24
+_MESSAGE = "part bigint, heads bigint, body binary, counts binary"
 
 
 def tokens_of(text: bytes | None) -> list[bytes]:
@@ -67,7 +79,7 @@ def count_tokens(texts: DataFrame) -> DataFrame:
 
 
 def _windows(bodies: list[bytes]) -> np.ndarray:
-    """Every byte of the texts, in order, packed into one number with the ``LONGEST`` before it."""
+    """Every byte of the texts, in order, as the last of a number that starts with the ``LONGEST`` before it, nearest first."""
     start = END * LONGEST + b" "
     data = np.frombuffer(b"".join(start + body for body in bodies), np.uint8)
     predicted = np.ones(len(data), bool)
@@ -75,60 +87,183 @@ def _windows(bodies: list[bytes]) -> np.ndarray:
     for k in range(len(start)):
         predicted[at + k] = False
     packed = np.zeros(len(data) - LONGEST, np.uint64)
-    for k in range(LONGEST + 1):
+    for k in (*reversed(range(LONGEST)), LONGEST):
         packed = (packed << np.uint64(8)) | data[k : len(data) - LONGEST + k]
-    return packed.view(np.int64)[predicted[LONGEST:]]
+    return packed[predicted[LONGEST:]]
 
 
-def count_windows(texts: DataFrame) -> DataFrame:
-    """(packed, n, met) over ``texts`` (text, learnt): how often each window is in learnt texts, and in all."""
+def _without_farthest(ends: np.ndarray) -> np.ndarray:
+    return (ends >> np.uint64(16) << np.uint64(8)) | (ends & np.uint64(255))
 
-    def counted(bodies: list[bytes], learnt: bool) -> pa.RecordBatch:
-        packed, met = np.unique(_windows(bodies), return_counts=True)
-        return pa.RecordBatch.from_arrays([pa.array(x) for x in (packed, met * learnt, met)], ["packed", "n", "met"])
+
+def _slices(batch: pa.RecordBatch, text: int, size: int) -> Iterator[pa.RecordBatch]:
+    """The rows in slices of about ``size`` bytes of text each."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(text)), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+    if len(ends):
+        even = ends[-1] // max(1, round(ends[-1] / size)) + 1
+        for start, end in pairwise([0, *(np.flatnonzero(np.diff(ends // even)) + 1).tolist(), len(ends)]):
+            yield batch.slice(start, end - start)
+
+
+def _bodies(texts: pa.Array) -> list[bytes]:
+    return [_body(tokens_of(text)) for text in texts.cast(pa.binary()).to_pylist()]
+
+
+def _distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different values in ascending order, and how often each occurs."""
+    values = np.sort(values)
+    starts = np.flatnonzero(np.diff(values, prepend=~values[:1]))
+    return values[starts], np.diff(starts, append=len(values))
+
+
+def _windows_of(part: pa.RecordBatch, text: int, learnt: int | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """The part's different windows in ascending order, and how often each is in texts that ``learnt`` marks."""
+    found, counts = [], []
+    for piece in _slices(part, text, _FLUSH_BYTES):
+        bodies = _bodies(piece.column(text))
+        windows = _windows(bodies)
+        own = np.zeros(len(windows), bool) if learnt is None else _by_byte(piece.column(learnt), bodies)
+        for marked in (False, True):
+            distinct, n = _distinct(windows[own == marked])
+            found.append(distinct)
+            counts.append((n * marked).astype(np.int32))
+    distinct, _ = _distinct(np.concatenate(found))
+    total = np.zeros(len(distinct), np.int64)
+    for windows, n in zip(found, counts):
+        # A window is in each of them once.
+        total[np.searchsorted(distinct, windows)] += n
+    return distinct, total
+
+
+def _by_byte(learnt: pa.Array, bodies: list[bytes]) -> np.ndarray:
+    return np.repeat(learnt.to_numpy(zero_copy_only=False), [len(body) for body in bodies])
+
+
+def count_ends(texts: DataFrame) -> DataFrame:
+    """(packed, n, met) over ``texts`` (text, learnt): how often each byte follows ``HEAD`` - 1 others in learnt texts, and in all."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bodies, size = {True: [], False: []}, {True: 0, False: 0}
         for batch in batches:
-            for text, learnt in zip(batch.column(0), batch.column(1).to_pylist()):
-                bodies[learnt].append(_body(tokens_of(text.as_py())))
-                size[learnt] += len(bodies[learnt][-1])
-                if size[learnt] >= _FLUSH_BYTES:
-                    yield counted(bodies[learnt], learnt)
-                    bodies[learnt], size[learnt] = [], 0
-        for learnt, rest in bodies.items():
-            if rest:
-                yield counted(rest, learnt)
+            for piece in _slices(batch, 0, _FLUSH_BYTES):
+                bodies = _bodies(piece.column(0))
+                windows = _windows(bodies)
+                ends = ((windows >> np.uint64(8 * (LONGEST - HEAD + 2)) << np.uint64(8)) | (windows & np.uint64(255))).astype(np.uint32)
+                for learnt in (False, True):
+                    packed, met = _distinct(ends[_by_byte(piece.column(1), bodies) == learnt])
+                    yield pa.RecordBatch.from_arrays([pa.array(x) for x in (packed.astype(np.int64), met * learnt, met)], ["packed", "n", "met"])
 
     found = texts.mapInArrow(count, "packed bigint, n bigint, met bigint")
     return found.groupBy("packed").agg(F.sum("n").alias("n"), F.sum("met").alias("met"))
 
 
-def window_chances(windows: DataFrame, least_gain: float, stored: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
-    """(packed, chance) of every window: the tree's probability of its last byte after the others.
+Known = tuple[np.ndarray, np.ndarray, np.ndarray]
+
 
-    ``stored`` keeps a table under a name and returns it.
+def chances_of(ends: np.ndarray, n: np.ndarray, size: int, least_gain: float, shorter: Known | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """The tree's probability of each end's last byte after its ``size`` others, and its plain share there.
+
+    ``ends`` are different and ascending, with all that follow the same bytes. ``shorter`` has ends of ``HEAD`` - 1
+    bytes and the next, with what this function returned for them; without it, ``ends`` must be complete.
     """
-    ends = {LONGEST: windows.select("packed", "n")}
-    for size in range(LONGEST - 1, -1, -1):
-        end = F.col("packed").bitwiseAND(F.lit((1 << 8 * (size + 1)) - 1))
-        ends[size] = stored(ends[size + 1].groupBy(end.alias("packed")).agg(F.sum("n").alias("n")), f"ends-{size}")
-    total = ends[0].agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-    share = F.try_divide(F.col("n"), F.lit(total))
-    chances = ends[0].select("packed", ((F.col("n") + 0.5) / (total + 128)).alias("chance"), share.alias("share"))
-    for size in range(1, LONGEST + 1):
-        suffix = F.col("packed").bitwiseAND(F.lit((1 << 8 * size) - 1))
-        shorter = chances.select(F.col("packed").alias("suffix"), F.col("chance").alias("before"), F.col("share").alias("expected"))
-        context = Window.partitionBy(F.shiftrightunsigned("packed", 8))
-        both = ends[size].withColumn("suffix", suffix).join(shorter, "suffix").withColumns(
-            {"total": F.sum("n").over(context), "kinds": F.count_if(F.col("n") > 0).over(context)}
-        )
-        share = F.try_divide("n", "total")
-        gain = F.sum(F.when(F.col("n") > 0, F.col("n") * F.log(share / F.col("expected")))).over(context)
-        smoothed = (F.col("n") + F.col("kinds") * F.col("before")) / (F.col("total") + F.col("kinds"))
-        chance = F.when(gain >= least_gain, smoothed).otherwise(F.col("before"))
-        chances = stored(both.select("packed", chance.alias("chance"), share.alias("share")), f"chances-{size}")
-    return chances.select("packed", "chance")
+    if size == 0:
+        return (n + 0.5) / (n.sum() + 128), n / max(n.sum(), 1)
+    if shorter is not None and size == HEAD - 1:
+        at = np.searchsorted(shorter[0], ends)
+        return shorter[1][at], shorter[2][at]
+    suffixes, suffix = np.unique(_without_farthest(ends), return_inverse=True)
+    before, expected = (x[suffix] for x in chances_of(suffixes, np.bincount(suffix, n), size - 1, least_gain, shorter))
+    starts = np.flatnonzero(np.diff(ends >> np.uint64(8), prepend=~ends[:1] >> np.uint64(8)))
+    lengths = np.diff(starts, append=len(ends))
+    over_context = lambda x: np.repeat(np.add.reduceat(x, starts), lengths)
+    total, kinds = over_context(n), over_context((n > 0).astype(np.int64))
+    share = n / np.maximum(total, 1)
+    gain = np.zeros(len(ends))
+    gain[n > 0] = n[n > 0] * np.log(share[n > 0] / expected[n > 0])
+    kept = (total > 0) & (over_context(gain) >= least_gain)
+    return np.where(kept, (n + kinds * before) / np.maximum(total + kinds, 1), before), share
+
+
+def _pack(values: np.ndarray) -> bytes:
+    """Whole numbers of 64 bits, compressed with equal places of all of them together."""
+    return pa.compress(values.view(np.uint8).reshape(-1, 8).T.tobytes(), "zstd", asbytes=True)
+
+
+def _unpack(packed: bytes, size: int) -> np.ndarray:
+    planes = np.frombuffer(pa.decompress(packed, 8 * size, "zstd", asbytes=True), np.uint8)
+    return np.ascontiguousarray(planes.reshape(8, -1).T).view(np.uint64).ravel()
+
+
+def _by_heads(windows: np.ndarray, groups: int) -> tuple[np.ndarray, np.ndarray]:
+    """The order that brings windows together by group, and each one's group in that order."""
+    heads = (windows >> np.uint64(8 * (LONGEST + 1 - HEAD))) * np.uint64(2_654_435_761) >> np.uint64(12)
+    group = (heads % np.uint64(groups)).astype(np.int64)
+    order = np.argsort(group, kind="stable")
+    return order, group[order]
+
+
+def _messages(rows: Iterable[tuple]) -> pa.RecordBatch:
+    kinds = {"part": pa.int64(), "heads": pa.int64(), "body": pa.binary(), "counts": pa.binary()}
+    return pa.RecordBatch.from_arrays([pa.array(x, k) for x, k in zip(zip(*rows), kinds.values())], list(kinds))
+
+
+def _together(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[tuple[int, Iterator[dict]]]:
+    rows = (row for batch in batches for at in range(len(batch)) for row in batch.slice(at, 1).to_pylist())
+    return groupby(rows, lambda row: row[key])
+
+
+def _asker(text: int, groups: int):
+    """Turns documents, whose last column says which are learnt from, into messages: a part's documents, and its windows by group."""
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        number = TaskContext.get().partitionId() << 32
+        for batch in batches:
+            for part in _slices(batch, text, _PART_BYTES):
+                windows, n = _windows_of(part, text, part.num_columns - 1)
+                order, group = _by_heads(windows, groups)
+                windows, n = windows[order], n[order]
+                sink = pa.BufferOutputStream()
+                with pa.ipc.new_stream(sink, part.schema, options=pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", 3))) as stream:
+                    stream.write_batch(part)
+                # Documents need no answer: theirs is a group of their own.
+                rows = [(number, -1 - number, sink.getvalue().to_pybytes(), None)]
+                for start, end in pairwise([*np.flatnonzero(np.diff(group, prepend=-1)).tolist(), len(group)]):
+                    steps = np.diff(windows[start:end], prepend=np.uint64(0))
+                    rows.append((number, int(group[start]), (end - start).to_bytes(8, "big") + _pack(steps), _pack(n[start:end])))
+                yield _messages(rows)
+                number += 1
+
+    return ask
+
+
+def _windows_in(row: dict) -> np.ndarray:
+    return np.cumsum(_unpack(row["body"][8:], int.from_bytes(row["body"][:8], "big")), dtype=np.uint64)
+
+
+def _answerer(shorter: Broadcast, least_gain: float):
+    """Answers each message of windows with the log10 of their chances."""
+
+    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for group, rows in _together(batches, "heads"):
+            if group < 0:
+                yield from (_messages([tuple(row.values())]) for row in rows)
+                continue
+            asked = list(rows)
+            known, n = np.zeros(0, np.uint64), np.zeros(0)
+            waiting, size = [], 0
+            for at, row in enumerate(asked, 1):
+                windows = _windows_in(row)
+                waiting.append((windows, _unpack(row["counts"], len(windows))))
+                size += len(windows)
+                if size >= _FLUSH_BYTES or at == len(asked):
+                    known, place = np.unique(np.concatenate([known, *(w for w, _ in waiting)]), return_inverse=True)
+                    n = np.bincount(place, np.concatenate([n, *(c for _, c in waiting)]))
+                    waiting, size = [], 0
+            chances = np.round(np.log10(chances_of(known, n, LONGEST, least_gain, shorter.value)[0]) / _STEP).astype(np.int32)
+            for row in asked:
+                answers = chances[np.searchsorted(known, _windows_in(row))]
+                yield _messages([(row["part"], group, pa.compress(answers.tobytes(), "zstd", asbytes=True), None)])
+
+    return answer
 
 
 class SuffixTree:
@@ -163,81 +298,78 @@ def score_texts(documents: DataFrame, training: Column, text: str = "text", leas
         table.write.parquet(f"{folder}/{name}")
         return spark.read.parquet(f"{folder}/{name}")
 
-    learnt = documents.where(training).select(F.col(text).cast("binary"))
-    vocabulary = stored(count_tokens(learnt), "vocabulary")
+    learnt = F.coalesce(training, F.lit(False))
+    vocabulary = stored(count_tokens(documents.where(training).select(F.col(text).cast("binary"))), "vocabulary")
     size, total = vocabulary.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
-    windows = stored(count_windows(documents.select(F.col(text).cast("binary"), F.coalesce(training, F.lit(False)))), "windows")
-    chances = window_chances(windows, least_gain, stored)
-    frequent = windows.orderBy(F.desc("met"), "packed").limit(HEAD_WINDOWS).select("packed")
-    known_windows = spark.sparkContext.broadcast(_sorted(chances.join(frequent, "packed").toArrow()))
-    head = spark.sparkContext.broadcast(vocabulary.orderBy(F.desc("n"), "token").limit(HEAD).toArrow())
-
+    head = spark.sparkContext.broadcast(vocabulary.orderBy(F.desc("n"), "token").limit(FREQUENT_TOKENS).toArrow())
     below = log10(total + 0.5 * (size + 1))
-    places = documents.withColumn("_row", F.monotonically_increasing_id())
-    scored = places.withColumn("_found", _scorer(known_windows, head, below)(F.col(text).cast("binary"))).drop(text)
-    scored = stored(scored, "scored")
+
+    # At most as many as there are different sequences of HEAD bytes.
+    short = count_ends(documents.select(F.col(text).cast("binary"), learnt)).orderBy("packed").toArrow()
+    ends, n = short["packed"].to_numpy().view(np.uint64), short["n"].to_numpy()
+    shorter = spark.sparkContext.broadcast((ends, *chances_of(ends, n, HEAD - 1, least_gain)) if len(ends) else None)
+    groups = max(1, ceil(short["met"].to_numpy().sum() / HEAD_WINDOWS))
+
+    at = documents.columns.index(text)
+    others = [field for field in documents.schema if field.name != text]
+    found = T.StructType([*others, T.StructField("_found", T.StructType.fromDDL(_FOUND))])
+    asked = documents.select("*", learnt).mapInArrow(_asker(at, groups), _MESSAGE)
+    answered = asked.repartition("heads").sortWithinPartitions("heads").mapInArrow(_answerer(shorter, least_gain), _MESSAGE)
+    scored = answered.repartition("part").sortWithinPartitions("part", "heads").mapInArrow(_scorer(at, groups, head, below), found)
+    scored = stored(scored.withColumn("_row", F.monotonically_increasing_id()), "scored")
     rare = scored.select("_row", F.explode("_found.rare").alias("token")).join(vocabulary, "token", "left")
     rare = rare.groupBy("_row").agg(
         F.count("n").alias("_known"), F.sum(F.log10(F.coalesce("n", F.lit(0)) + 0.5) - below).alias("_base")
     )
-    others = scored.select("_row", F.explode("_found.windows").alias("packed")).join(chances, "packed")
-    others = others.groupBy("_row").agg(F.sum(F.log10("chance")).alias("_score"))
-    whole = scored.join(rare, "_row", "left").join(others, "_row", "left")
     return (
-        whole.withColumn("n_tokens", F.col("_found.n_tokens"))
+        scored.join(rare, "_row", "left")
+        .withColumn("n_tokens", F.col("_found.n_tokens"))
         .withColumn("n_known", F.col("_found.n_known") + F.coalesce("_known", F.lit(0)))
         .withColumn("train_tokens", F.lit(total).cast("long"))
         .withColumn("base_score", F.col("_found.base") + F.coalesce("_base", F.lit(0.0)))
-        .withColumn("score", F.col("_found.score") + F.coalesce("_score", F.lit(0.0)))
-        .drop("_row", "_found", "_known", "_base", "_score")
+        .withColumn("score", F.col("_found.score"))
+        .drop("_row", "_found", "_known", "_base")
     )
 
 
-def _sorted(chances: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """Windows in ascending order and the log10 of their chances."""
-    packed = chances["packed"].to_numpy()
-    order = np.argsort(packed)
-    return packed[order], np.log10(chances["chance"].to_numpy()[order])
-
-
 # A Python worker keeps these from task to task.
 @lru_cache(maxsize=1)
 def _counts(head: Broadcast) -> dict[bytes, int]:
     return dict(zip(head.value["token"].to_pylist(), head.value["n"].to_pylist()))
 
 
-def _score_windows(bodies: list[bytes], known: np.ndarray, chances: np.ndarray) -> Iterator[tuple[float, np.ndarray]]:
-    """For each text, the sum over its known windows and the windows that are not known."""
-    windows = _windows(bodies)
-    distinct, inverse = np.unique(windows, return_inverse=True)
-    at = np.minimum(np.searchsorted(known, distinct), len(known) - 1)
-    found = known[at] == distinct
-    scores, missing = np.where(found, chances[at], 0.0)[inverse], ~found[inverse]
-    ends = np.cumsum([len(body) for body in bodies])
-    for start, end in zip([0, *ends[:-1]], ends):
-        yield float(scores[start:end].sum()), windows[start:end][missing[start:end]]
-
-
-def _scorer(known_windows: Broadcast, head: Broadcast, below: float):
-    kind = pa.struct(
-        [("n_tokens", pa.int64()), ("n_known", pa.int64()), ("base", pa.float64()), ("rare", pa.list_(pa.binary())), ("score", pa.float64()), ("windows", pa.list_(pa.int64()))]
-    )
-
-    @F.arrow_udf("struct<n_tokens:bigint,n_known:bigint,base:double,rare:array<binary>,score:double,windows:array<bigint>>")
-    def score(texts: pa.Array) -> pa.Array:
-        known, out, bodies, size = _counts(head), [], [], 0
-        for row, text in enumerate(texts, 1):
-            tokens = tokens_of(text.as_py())
-            counts = [known[t] for t in tokens if t in known]
-            rare = [t for t in tokens if t not in known]
-            base = float(np.log10(np.array(counts) + 0.5).sum()) - len(counts) * below
-            out.append({"n_tokens": len(tokens), "n_known": len(counts), "base": base, "rare": rare})
-            bodies.append(_body(tokens))
-            size += len(bodies[-1])
-            if size >= _FLUSH_BYTES or row == len(texts):
-                for found, (total, windows) in zip(out[-len(bodies) :], _score_windows(bodies, *known_windows.value)):
-                    found |= {"score": total, "windows": windows}
-                bodies, size = [], 0
-        return pa.array(out, kind)
+_FOUND = "n_tokens bigint, n_known bigint, base double, rare array<binary>, score double"
+
+
+def _scorer(text: int, groups: int, head: Broadcast, below: float):
+    """Turns each part's documents and the answers to its windows, in order of their groups, into scored documents."""
+    kind = pa.struct([("n_tokens", pa.int64()), ("n_known", pa.int64()), ("base", pa.float64()), ("rare", pa.list_(pa.binary())), ("score", pa.float64())])
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = _counts(head)
+        for _, rows in _together(batches, "part"):
+            part = pa.ipc.open_stream(next(rows)["body"]).read_next_batch()
+            windows, _ = _windows_of(part, text)
+            order, group = _by_heads(windows, groups)
+            sizes = np.diff(np.flatnonzero(np.diff(group, prepend=-1)), append=len(group)).tolist()
+            answers = b"".join(pa.decompress(row["body"], 4 * size, "zstd", asbytes=True) for row, size in zip(rows, sizes, strict=True))
+            chances = np.empty(len(windows))
+            chances[order] = np.frombuffer(answers, np.int32) * _STEP
+            for piece in _slices(part, text, _FLUSH_BYTES):
+                tokens = [tokens_of(t) for t in piece.column(text).cast(pa.binary()).to_pylist()]
+                bodies = [_body(own) for own in tokens]
+                asked = _windows(bodies)
+                order = np.argsort(asked)
+                of_bytes = np.empty(len(asked))
+                of_bytes[order] = chances[np.searchsorted(windows, asked[order])]
+                scores = np.add.reduceat(of_bytes, np.cumsum([0, *(len(body) for body in bodies[:-1])]))
+                out = []
+                for own, total in zip(tokens, scores.tolist()):
+                    counts = [known[t] for t in own if t in known]
+                    base = float(np.log10(np.array(counts) + 0.5).sum()) - len(counts) * below
+                    out.append({"n_tokens": len(own), "n_known": len(counts), "base": base, "rare": [t for t in own if t not in known], "score": total})
+                others = [k for k in range(part.num_columns - 1) if k != text]
+                names = [part.schema.names[k] for k in others]
+                yield pa.RecordBatch.from_arrays([*(piece.column(k) for k in others), pa.array(out, kind)], [*names, "_found"])
 
     return score

@@ -6,6 +6,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -157,3 +158,16 @@ def test_suffix_tree_keeps_every_context_with_enough_evidence(spark, monkeypatch
     for row in score_texts(table(spark, texts), F.col("doc_id") % 5 != 0, least_gain=4.001).collect():
         data = END * 7 + b" " + bodies[row["doc_id"]]
         assert row["score"] == pytest.approx(sum(np.log10(tree.chance(data[at - 7 : at], data[at])) for at in range(8, len(data))))
+
+
+def test_windows_travel_once_for_each_part_and_in_few_bytes():
+    """Equal windows of all of a part's texts are asked for together; each takes far less than its eight bytes."""
+    texts = [sentence(200).encode() for _ in range(400)]
+    part = pa.RecordBatch.from_arrays([pa.array(texts), pa.array([i % 5 != 0 for i in range(400)])], ["text", "learnt"])
+    windows, n = suffix_tree_lm._windows_of(part, 0, 1)
+    bodies = [b" ".join(t.split()) + END for t in texts]
+    assert len(set(windows.tolist())) == len(windows) and (np.diff(windows.astype(object)) > 0).all()
+    assert n.sum() == sum(len(body) for i, body in enumerate(bodies) if i % 5)
+    packed = suffix_tree_lm._pack(np.diff(windows, prepend=np.uint64(0)))
+    assert len(packed) < 4 * len(windows)
+    assert (np.cumsum(suffix_tree_lm._unpack(packed, len(windows)), dtype=np.uint64) == windows).all()
