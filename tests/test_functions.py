@@ -142,3 +142,10 @@ def test_instants_in_a_repeated_hour_keep_their_utc_time(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
     assert found == [dt.datetime(2024, 11, 3, 5, 30), dt.datetime(2024, 11, 3, 6, 30)]
+
+
+def test_codes_are_trimmed_without_a_pattern_for_each_row(spark):
+    spaced = "".join(map(chr, (9, 10, 11, 12, 13, 28, 31, 32, 133, 160, 5760, 8192, 8202, 8232, 8233, 8239, 8287, 12288)))
+    rows = spark.createDataFrame([(f"{spaced}a b{spaced}",), (spaced,), ("",), (None,)], "code string").select(clean_code("code").alias("code"))
+    assert [r["code"] for r in rows.collect()] == ["A B", "", "", None]
+    assert "regexp" not in rows._jdf.queryExecution().optimizedPlan().toString()
