@@ -21,11 +21,10 @@ are looked up by a join, in which none is frequent.
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from itertools import groupby, pairwise
-from math import ceil, log10
+from math import log10
 
 import numpy as np
 import pyarrow as pa
@@ -44,8 +43,10 @@ HEAD = 3
 # A group of window heads for every so many bytes of text.
 HEAD_WINDOWS = 4_000_000
 END = b"\n"
-# Different tokens, or bytes of text, that a task takes at once.
-_FLUSH_TOKENS, _FLUSH_BYTES = 300_000, 2 << 20
+# Bytes of text, or different windows, that a task takes at once.
+_FLUSH_BYTES, _FLUSH_WINDOWS = 1 << 20, 2 << 20
+# Bytes of text whose tokens are counted at once.
+_COUNTED_BYTES = 4 << 20
 # Texts that ask for their windows' chances together; the more, the fewer windows are asked for again.
 _PART_BYTES = 12 << 20
 # Answers are log10 chances in steps of this size.
@@ -53,43 +54,40 @@ _STEP = 2.0**-24
 _MESSAGE = "part bigint, heads bigint, body binary, counts binary"
 
 
-def tokens_of(text: bytes | None) -> list[bytes]:
-    return [*(text or b"").lower().split(), END]
+def _bodies(texts: pa.Array) -> list[bytes]:
+    return [b" ".join((text or b"").lower().split()) + END for text in texts.cast(pa.binary()).to_pylist()]
 
 
-def _body(tokens: list[bytes]) -> bytes:
-    return b" ".join(tokens[:-1]) + END
+def _tokens(bodies: list[bytes]) -> pa.ListArray:
+    """Each text's tokens, the end included."""
+    return pc.split_pattern(pa.array([body[:-1] + b" " + END if len(body) > 1 else END for body in bodies], pa.binary()), " ")
 
 
 def count_tokens(texts: DataFrame) -> DataFrame:
     """(token, n) over the only column of ``texts``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts: Counter = Counter()
-        handed_on = lambda: pa.RecordBatch.from_arrays([pa.array(counts.keys(), pa.binary()), pa.array(counts.values(), pa.int64())], ["token", "n"])
         for batch in batches:
-            for text in batch.column(0):
-                counts.update(tokens_of(text.as_py()))
-                if len(counts) >= _FLUSH_TOKENS:
-                    yield handed_on()
-                    counts.clear()
-        yield handed_on()
+            for piece in _slices(batch, 0, _COUNTED_BYTES):
+                found = _tokens(_bodies(piece.column(0))).flatten().value_counts()
+                yield pa.RecordBatch.from_arrays(found.flatten(), ["token", "n"])
 
     return texts.mapInArrow(count, "token binary, n bigint").groupBy("token").agg(F.sum("n").alias("n"))
 
 
-def _windows(bodies: list[bytes]) -> np.ndarray:
-    """Every byte of the texts, in order, as the last of a number that starts with the ``LONGEST`` before it, nearest first."""
-    start = END * LONGEST + b" "
+def _windows(bodies: list[bytes], longest: int = LONGEST) -> np.ndarray:
+    """Every byte of the texts, in order, as the last of a number that starts with the ``longest`` before it, nearest first."""
+    start = END * longest + b" "
     data = np.frombuffer(b"".join(start + body for body in bodies), np.uint8)
     predicted = np.ones(len(data), bool)
     at = np.cumsum([0, *(len(start) + len(body) for body in bodies)])[:-1]
     for k in range(len(start)):
         predicted[at + k] = False
-    packed = np.zeros(len(data) - LONGEST, np.uint64)
-    for k in (*reversed(range(LONGEST)), LONGEST):
-        packed = (packed << np.uint64(8)) | data[k : len(data) - LONGEST + k]
-    return packed[predicted[LONGEST:]]
+    packed = np.zeros(len(data) - longest, np.uint64 if longest > 3 else np.uint32)
+    for k in (*reversed(range(longest)), longest):
+        packed <<= 8
+        packed |= data[k : len(data) - longest + k]
+    return packed[predicted[longest:]]
 
 
 def _without_farthest(ends: np.ndarray) -> np.ndarray:
@@ -105,34 +103,38 @@ def _slices(batch: pa.RecordBatch, text: int, size: int) -> Iterator[pa.RecordBa
             yield batch.slice(start, end - start)
 
 
-def _bodies(texts: pa.Array) -> list[bytes]:
-    return [_body(tokens_of(text)) for text in texts.cast(pa.binary()).to_pylist()]
+def _runs(ascending: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different values, and how often each occurs."""
+    starts = np.flatnonzero(np.diff(ascending, prepend=~ascending[:1]))
+    return ascending[starts], np.diff(starts, append=len(ascending))
 
 
 def _distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The different values in ascending order, and how often each occurs."""
-    values = np.sort(values)
-    starts = np.flatnonzero(np.diff(values, prepend=~values[:1]))
-    return values[starts], np.diff(starts, append=len(values))
+    return _runs(np.sort(values))
+
+
+def _added(found: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The different values of all of ``found`` in ascending order with their summed counts; each array has a value once."""
+    distinct, _ = _distinct(np.concatenate(found))
+    total = np.zeros(len(distinct), np.int64)
+    for values, n in zip(found, counts):
+        total[np.searchsorted(distinct, values)] += n
+    return distinct, total
 
 
-def _windows_of(part: pa.RecordBatch, text: int, learnt: int | None = None) -> tuple[np.ndarray, np.ndarray]:
+def _windows_of(part: pa.RecordBatch, text: int, learnt: int) -> tuple[np.ndarray, np.ndarray]:
     """The part's different windows in ascending order, and how often each is in texts that ``learnt`` marks."""
     found, counts = [], []
     for piece in _slices(part, text, _FLUSH_BYTES):
         bodies = _bodies(piece.column(text))
         windows = _windows(bodies)
-        own = np.zeros(len(windows), bool) if learnt is None else _by_byte(piece.column(learnt), bodies)
+        own = _by_byte(piece.column(learnt), bodies)
         for marked in (False, True):
             distinct, n = _distinct(windows[own == marked])
             found.append(distinct)
             counts.append((n * marked).astype(np.int32))
-    distinct, _ = _distinct(np.concatenate(found))
-    total = np.zeros(len(distinct), np.int64)
-    for windows, n in zip(found, counts):
-        # A window is in each of them once.
-        total[np.searchsorted(distinct, windows)] += n
-    return distinct, total
+    return _added(found, counts)
 
 
 def _by_byte(learnt: pa.Array, bodies: list[bytes]) -> np.ndarray:
@@ -146,8 +148,7 @@ def count_ends(texts: DataFrame) -> DataFrame:
         for batch in batches:
             for piece in _slices(batch, 0, _FLUSH_BYTES):
                 bodies = _bodies(piece.column(0))
-                windows = _windows(bodies)
-                ends = ((windows >> np.uint64(8 * (LONGEST - HEAD + 2)) << np.uint64(8)) | (windows & np.uint64(255))).astype(np.uint32)
+                ends = _windows(bodies, HEAD - 1)
                 for learnt in (False, True):
                     packed, met = _distinct(ends[_by_byte(piece.column(1), bodies) == learnt])
                     yield pa.RecordBatch.from_arrays([pa.array(x) for x in (packed.astype(np.int64), met * learnt, met)], ["packed", "n", "met"])
@@ -170,7 +171,9 @@ def chances_of(ends: np.ndarray, n: np.ndarray, size: int, least_gain: float, sh
     if shorter is not None and size == HEAD - 1:
         at = np.searchsorted(shorter[0], ends)
         return shorter[1][at], shorter[2][at]
-    suffixes, suffix = np.unique(_without_farthest(ends), return_inverse=True)
+    nearer = _without_farthest(ends)
+    suffixes, _ = _distinct(nearer)
+    suffix = np.searchsorted(suffixes, nearer)
     before, expected = (x[suffix] for x in chances_of(suffixes, np.bincount(suffix, n), size - 1, least_gain, shorter))
     starts = np.flatnonzero(np.diff(ends >> np.uint64(8), prepend=~ends[:1] >> np.uint64(8)))
     lengths = np.diff(starts, append=len(ends))
@@ -193,12 +196,16 @@ def _unpack(packed: bytes, size: int) -> np.ndarray:
     return np.ascontiguousarray(planes.reshape(8, -1).T).view(np.uint64).ravel()
 
 
-def _by_heads(windows: np.ndarray, groups: int) -> tuple[np.ndarray, np.ndarray]:
-    """The order that brings windows together by group, and each one's group in that order."""
-    heads = (windows >> np.uint64(8 * (LONGEST + 1 - HEAD))) * np.uint64(2_654_435_761) >> np.uint64(12)
-    group = (heads % np.uint64(groups)).astype(np.int64)
-    order = np.argsort(group, kind="stable")
-    return order, group[order]
+def group_starts(ends: np.ndarray, met: np.ndarray) -> np.ndarray:
+    """The first window of each group but the first, for groups of about ``HEAD_WINDOWS`` windows.
+
+    ``ends`` and ``met`` tell how often any ``HEAD`` bytes follow each other. Windows with the same head share a group.
+    """
+    # The last of these bytes is the nearest to the byte that follows them.
+    heads = (ends & np.uint64(255)) << np.uint64(8 * (HEAD - 1)) | ends >> np.uint64(8)
+    order = np.argsort(heads)
+    before = np.cumsum(met[order]) - met[order]
+    return heads[order][np.flatnonzero(np.diff(before // HEAD_WINDOWS)) + 1] << np.uint64(8 * (LONGEST + 1 - HEAD))
 
 
 def _messages(rows: Iterable[tuple]) -> pa.RecordBatch:
@@ -211,7 +218,7 @@ def _together(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[tuple[int
     return groupby(rows, lambda row: row[key])
 
 
-def _asker(text: int, groups: int):
+def _asker(text: int, starts: np.ndarray):
     """Turns documents, whose last column says which are learnt from, into messages: a part's documents, and its windows by group."""
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -219,16 +226,15 @@ def _asker(text: int, groups: int):
         for batch in batches:
             for part in _slices(batch, text, _PART_BYTES):
                 windows, n = _windows_of(part, text, part.num_columns - 1)
-                order, group = _by_heads(windows, groups)
-                windows, n = windows[order], n[order]
                 sink = pa.BufferOutputStream()
                 with pa.ipc.new_stream(sink, part.schema, options=pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", 3))) as stream:
                     stream.write_batch(part)
                 # Documents need no answer: theirs is a group of their own.
                 rows = [(number, -1 - number, sink.getvalue().to_pybytes(), None)]
-                for start, end in pairwise([*np.flatnonzero(np.diff(group, prepend=-1)).tolist(), len(group)]):
-                    steps = np.diff(windows[start:end], prepend=np.uint64(0))
-                    rows.append((number, int(group[start]), (end - start).to_bytes(8, "big") + _pack(steps), _pack(n[start:end])))
+                for group, (start, end) in enumerate(pairwise([0, *np.searchsorted(windows, starts).tolist(), len(windows)])):
+                    if start < end:
+                        steps = np.diff(windows[start:end], prepend=np.uint64(0))
+                        rows.append((number, group, (end - start).to_bytes(8, "big") + _pack(steps), _pack(n[start:end])))
                 yield _messages(rows)
                 number += 1
 
@@ -248,20 +254,17 @@ def _answerer(shorter: Broadcast, least_gain: float):
                 yield from (_messages([tuple(row.values())]) for row in rows)
                 continue
             asked = list(rows)
-            known, n = np.zeros(0, np.uint64), np.zeros(0)
-            waiting, size = [], 0
+            found, counts = [], []
             for at, row in enumerate(asked, 1):
-                windows = _windows_in(row)
-                waiting.append((windows, _unpack(row["counts"], len(windows))))
-                size += len(windows)
-                if size >= _FLUSH_BYTES or at == len(asked):
-                    known, place = np.unique(np.concatenate([known, *(w for w, _ in waiting)]), return_inverse=True)
-                    n = np.bincount(place, np.concatenate([n, *(c for _, c in waiting)]))
-                    waiting, size = [], 0
-            chances = np.round(np.log10(chances_of(known, n, LONGEST, least_gain, shorter.value)[0]) / _STEP).astype(np.int32)
+                found.append(_windows_in(row))
+                counts.append(_unpack(row["counts"], len(found[-1])).view(np.int64))
+                if sum(map(len, found[1:])) >= _FLUSH_WINDOWS or at == len(asked):
+                    found, counts = ([x] for x in _added(found, counts))
+            known = found[0]
+            chances = np.round(np.log10(chances_of(known, counts[0], LONGEST, least_gain, shorter.value)[0]) / _STEP).astype(np.int32)
             for row in asked:
                 answers = chances[np.searchsorted(known, _windows_in(row))]
-                yield _messages([(row["part"], group, pa.compress(answers.tobytes(), "zstd", asbytes=True), None)])
+                yield _messages([(row["part"], group, row["body"][:8] + pa.compress(answers.tobytes(), "zstd", asbytes=True), None)])
 
     return answer
 
@@ -308,14 +311,14 @@ def score_texts(documents: DataFrame, training: Column, text: str = "text", leas
     short = count_ends(documents.select(F.col(text).cast("binary"), learnt)).orderBy("packed").toArrow()
     ends, n = short["packed"].to_numpy().view(np.uint64), short["n"].to_numpy()
     shorter = spark.sparkContext.broadcast((ends, *chances_of(ends, n, HEAD - 1, least_gain)) if len(ends) else None)
-    groups = max(1, ceil(short["met"].to_numpy().sum() / HEAD_WINDOWS))
+    starts = group_starts(ends, short["met"].to_numpy())
 
     at = documents.columns.index(text)
     others = [field for field in documents.schema if field.name != text]
     found = T.StructType([*others, T.StructField("_found", T.StructType.fromDDL(_FOUND))])
-    asked = documents.select("*", learnt).mapInArrow(_asker(at, groups), _MESSAGE)
+    asked = documents.select("*", learnt).mapInArrow(_asker(at, starts), _MESSAGE)
     answered = asked.repartition("heads").sortWithinPartitions("heads").mapInArrow(_answerer(shorter, least_gain), _MESSAGE)
-    scored = answered.repartition("part").sortWithinPartitions("part", "heads").mapInArrow(_scorer(at, groups, head, below), found)
+    scored = answered.repartition("part").sortWithinPartitions("part", "heads").mapInArrow(_scorer(at, head, below), found)
     scored = stored(scored.withColumn("_row", F.monotonically_increasing_id()), "scored")
     rare = scored.select("_row", F.explode("_found.rare").alias("token")).join(vocabulary, "token", "left")
     rare = rare.groupBy("_row").agg(
@@ -334,42 +337,50 @@ def score_texts(documents: DataFrame, training: Column, text: str = "text", leas
 
 # A Python worker keeps these from task to task.
 @lru_cache(maxsize=1)
-def _counts(head: Broadcast) -> dict[bytes, int]:
-    return dict(zip(head.value["token"].to_pylist(), head.value["n"].to_pylist()))
+def _counts(head: Broadcast) -> tuple[pa.Array, np.ndarray]:
+    return head.value["token"].combine_chunks(), head.value["n"].to_numpy()
 
 
 _FOUND = "n_tokens bigint, n_known bigint, base double, rare array<binary>, score double"
 
 
-def _scorer(text: int, groups: int, head: Broadcast, below: float):
+def _judged(bodies: list[bytes], scores: np.ndarray, head: Broadcast, below: float) -> pa.StructArray:
+    """The texts' tokens under the plain model, as far as they are frequent, beside their ``scores``."""
+    known, n = _counts(head)
+    tokens = _tokens(bodies)
+    starts, flat = tokens.offsets.to_numpy()[:-1] - tokens.offsets[0].as_py(), tokens.flatten()
+    place = pc.fill_null(pc.index_in(flat, value_set=known), -1).to_numpy()
+    frequent = place >= 0
+    chances = np.zeros(len(flat))
+    chances[frequent] = np.log10(n[place[frequent]] + 0.5) - below
+    n_tokens, n_known = np.diff(starts, append=len(flat)).astype(np.int64), np.add.reduceat(frequent, starts, dtype=np.int64)
+    rare = pa.ListArray.from_arrays(pa.array(np.cumsum([0, *(n_tokens - n_known)]), pa.int32()), flat.filter(pa.array(~frequent)))
+    columns = [pa.array(n_tokens), pa.array(n_known), pa.array(np.add.reduceat(chances, starts)), rare, pa.array(scores)]
+    return pa.StructArray.from_arrays(columns, ["n_tokens", "n_known", "base", "rare", "score"])
+
+
+def _scorer(text: int, head: Broadcast, below: float):
     """Turns each part's documents and the answers to its windows, in order of their groups, into scored documents."""
-    kind = pa.struct([("n_tokens", pa.int64()), ("n_known", pa.int64()), ("base", pa.float64()), ("rare", pa.list_(pa.binary())), ("score", pa.float64())])
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = _counts(head)
         for _, rows in _together(batches, "part"):
             part = pa.ipc.open_stream(next(rows)["body"]).read_next_batch()
-            windows, _ = _windows_of(part, text)
-            order, group = _by_heads(windows, groups)
-            sizes = np.diff(np.flatnonzero(np.diff(group, prepend=-1)), append=len(group)).tolist()
-            answers = b"".join(pa.decompress(row["body"], 4 * size, "zstd", asbytes=True) for row, size in zip(rows, sizes, strict=True))
-            chances = np.empty(len(windows))
-            chances[order] = np.frombuffer(answers, np.int32) * _STEP
+            answers = [pa.decompress(row["body"][8:], 4 * int.from_bytes(row["body"][:8], "big"), "zstd", asbytes=True) for row in rows]
+            chances = np.frombuffer(b"".join(answers), np.int32)
+            pieces = []
             for piece in _slices(part, text, _FLUSH_BYTES):
-                tokens = [tokens_of(t) for t in piece.column(text).cast(pa.binary()).to_pylist()]
-                bodies = [_body(own) for own in tokens]
-                asked = _windows(bodies)
-                order = np.argsort(asked)
-                of_bytes = np.empty(len(asked))
-                of_bytes[order] = chances[np.searchsorted(windows, asked[order])]
+                windows = _windows(_bodies(piece.column(text)))
+                order = np.argsort(windows)
+                pieces.append((piece, order.astype(np.int32), *_runs(windows[order])))
+            # In the order in which they were asked for.
+            asked, _ = _distinct(np.concatenate([distinct for _, _, distinct, _ in pieces]))
+            for piece, order, distinct, n in pieces:
+                of_bytes = np.empty(len(order))
+                of_bytes[order] = np.repeat(chances[np.searchsorted(asked, distinct)] * _STEP, n)
+                bodies = _bodies(piece.column(text))
                 scores = np.add.reduceat(of_bytes, np.cumsum([0, *(len(body) for body in bodies[:-1])]))
-                out = []
-                for own, total in zip(tokens, scores.tolist()):
-                    counts = [known[t] for t in own if t in known]
-                    base = float(np.log10(np.array(counts) + 0.5).sum()) - len(counts) * below
-                    out.append({"n_tokens": len(own), "n_known": len(counts), "base": base, "rare": [t for t in own if t not in known], "score": total})
                 others = [k for k in range(part.num_columns - 1) if k != text]
                 names = [part.schema.names[k] for k in others]
-                yield pa.RecordBatch.from_arrays([*(piece.column(k) for k in others), pa.array(out, kind)], [*names, "_found"])
+                yield pa.RecordBatch.from_arrays([*(piece.column(k) for k in others), _judged(bodies, scores, head, below)], [*names, "_found"])
 
     return score

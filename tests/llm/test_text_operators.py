@@ -171,3 +171,17 @@ def test_windows_travel_once_for_each_part_and_in_few_bytes():
     packed = suffix_tree_lm._pack(np.diff(windows, prepend=np.uint64(0)))
     assert len(packed) < 4 * len(windows)
     assert (np.cumsum(suffix_tree_lm._unpack(packed, len(windows)), dtype=np.uint64) == windows).all()
+
+
+def test_window_groups_are_ranges_of_even_size_that_keep_heads_whole(monkeypatch):
+    """Ascending windows need no other order to be asked for by group."""
+    monkeypatch.setattr(suffix_tree_lm, "HEAD_WINDOWS", 500)
+    bodies = [" ".join(sentence(300).split()).encode() + END for _ in range(20)]
+    windows = np.sort(suffix_tree_lm._windows(bodies))
+    ends, met = suffix_tree_lm._distinct(suffix_tree_lm._windows(bodies, 2).astype(np.uint64))
+    starts = suffix_tree_lm.group_starts(ends, met)
+    groups = np.searchsorted(starts, windows, "right")
+    heads = windows >> np.uint64(40)
+    assert len(starts) > 5 and (np.diff(starts.astype(object)) > 0).all()
+    assert len(set(zip(heads.tolist(), groups.tolist()))) == len(set(heads.tolist()))
+    assert np.bincount(groups).max() <= 500 + np.unique(heads, return_counts=True)[1].max() + len(bodies)
