@@ -3,10 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# A bitmap of Spark has so many bits. There are at most so many of them (32 MB), with 16 bits for each key as far as they go.
+BITMAP_BITS = 32_768
+MOST_BITMAPS = 8_192
+BITS_FOR_KEY = 16
+
 
 def _cols(names: Sequence[str] | str) -> list[str]:
     return [names] if isinstance(names, str) else list(names)
@@ -70,6 +76,23 @@ def unmatched(target: DataFrame, source: DataFrame, keys: Sequence[str] | str) -
     return t.join(source_keys, on=cond, how="left_anti").select(*[F.col(f"__target.{c}").alias(c) for c in target.columns])
 
 
+def unmatched_by_few(target: DataFrame, source: DataFrame, keys: Sequence[str] | str, size: int) -> DataFrame:
+    """The rows of :func:`unmatched` for a ``source`` of ``size`` rows, far fewer than ``target`` has.
+
+    Bitmaps of the source's hashed keys go to every task. Target rows whose bit isn't set have no match and stay where
+    they are; only the others are joined.
+    """
+    bitmaps = min(MOST_BITMAPS, max(1, ceil(size * BITS_FOR_KEY / BITMAP_BITS)))
+    place = F.pmod(F.xxhash64(*_cols(keys)), F.lit(bitmaps * BITMAP_BITS))
+    bitmap, bit = F.floor(place / BITMAP_BITS).alias("__bitmap"), place % BITMAP_BITS
+    found = source.groupBy(bitmap).agg(F.bitmap_construct_agg(bit).alias("__bits"))
+    byte = F.conv(F.hex(F.substring("__bits", (F.floor(bit / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    tested = target.withColumn("__bitmap", bitmap).join(F.broadcast(found), "__bitmap", "left")
+    tested = tested.withColumn("__maybe", F.coalesce(F.getbit(byte, (bit % 8).cast("int")) == 1, F.lit(False)))
+    apart, maybe = (tested.where(F.col("__maybe") == is_set).select(*target.columns) for is_set in (False, True))
+    return apart.unionByName(unmatched(maybe, source, keys))
+
+
 def since_high_water_mark(source: DataFrame, target: DataFrame | None, column: str) -> DataFrame:
     """Keep source rows dated on or after the target's latest ``column`` value.
 

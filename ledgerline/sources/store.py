@@ -24,9 +24,11 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerline.sources.incremental import unmatched
+from ledgerline.sources.incremental import unmatched, unmatched_by_few
 
 _COMMITS = "_commits"
+# A merge of at most this share of a table's rows leaves the others where they are.
+FEW = 0.25
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -126,7 +128,9 @@ class TableStore:
         version = self._next_version(name)
         folder = f"{self.table_folder(name)}/{version}"
         df.select(*target.columns).write.mode("errorifexists").option("compression", "zstd").parquet(folder)
-        kept = unmatched(target, self.spark.read.schema(target.schema).parquet(folder), keys)
+        source = self.spark.read.schema(target.schema).parquet(folder)
+        size = source.count()
+        kept = unmatched_by_few(target, source, keys, size) if size <= FEW * target.count() else unmatched(target, source, keys)
         kept.write.mode("append").option("compression", "zstd").parquet(folder)
         return self._commit(name, version)
 
